@@ -21,6 +21,9 @@ MESSAGE_KEY = ["topic_partition", "log_offset"]
 TOP_ADS = 3
 
 _INT = r"^[+-]?[0-9]+$"
+# Event times must fall in years 1 to 9999.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
 
 
 def _fields(value: Column) -> Column:
@@ -44,7 +47,7 @@ def with_parsed_fields(log: DataFrame) -> DataFrame:
         as_long(0).alias("__ms"), field(1).alias("province"), field(2).alias("city"),
         as_long(3).alias("user_id"), as_long(4).alias("ad_id"))
     reason = (F.when(F.col("value").isNull() | (F.size(parts) < 5), F.lit("too_few_fields"))
-              .when(F.col("__ms").isNull(), F.lit("bad_time"))
+              .when(F.col("__ms").isNull() | ~F.col("__ms").between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.lit("bad_time"))
               .when(F.col("user_id").isNull(), F.lit("bad_user"))
               .when(F.col("ad_id").isNull(), F.lit("bad_ad")))
     return staged.withColumn("reason", reason)

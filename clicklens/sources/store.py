@@ -98,9 +98,15 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> Dat
     return target.unionByName(new)
 
 
-def replace_groups(target: DataFrame, fresh: DataFrame, group_keys: list[str]) -> DataFrame:
-    """Every group present in ``fresh`` is replaced wholly; other groups stay."""
-    kept = target.join(fresh.select(*group_keys).distinct(), group_keys, "left_anti")
+def replace_groups(target: DataFrame, fresh: DataFrame, group_keys: list[str],
+                   touched: DataFrame | None = None) -> DataFrame:
+    """Every touched group is replaced wholly by its ``fresh`` rows; other groups stay.
+
+    ``touched`` defaults to the groups present in ``fresh``; pass it when a
+    touched group may have no fresh rows and must then vanish.
+    """
+    groups = fresh.select(*group_keys).distinct() if touched is None else touched.select(*group_keys).distinct()
+    kept = target.join(groups, group_keys, "left_anti")
     return kept.unionByName(fresh.select(*target.columns))
 
 
