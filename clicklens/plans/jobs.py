@@ -12,9 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.functions.buckets import SHARE_COLUMNS
-from clicklens.operators import categories, pages, products, sampling, sessions
+from clicklens.operators import categories, ingest, pages, products, sampling, sessions
 from clicklens.plans import reports
-from clicklens.schemas import COHORT_COLUMNS
+from clicklens.schemas import ACTION_COLUMNS, COHORT_COLUMNS
 from clicklens.session import checkpoint_root
 from clicklens.sources import tables
 from clicklens.sources.store import read_task_table, write_task_partitions
@@ -85,3 +85,16 @@ def hot_products_job(spark: SparkSession, root: str, task_id: int | None = None,
     top = products.area_top_products(reports._area_clicks(spark, root, filters), prods)
     write_task_partitions(products.hot_products(top, prods), f"{out}/hot_products")
     return read_task_table(spark, f"{out}/hot_products", HOT_PRODUCT_COLUMNS, [f.task_id for f in filters])
+
+
+def actions_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Type the raw actions, save them partitioned by arrival day, and quarantine bad times.
+
+    Returns the saved typed table.
+    """
+    out = results_root(spark, out)
+    raw = tables.raw_actions(spark, root)
+    typed = ingest.typed_actions(raw)
+    ingest.write_typed_actions(typed, f"{out}/user_visit_action")
+    ingest.action_rejects(raw).write.mode("overwrite").parquet(f"{out}/action_rejects")
+    return spark.read.schema(typed.schema).parquet(f"{out}/user_visit_action").select(*ACTION_COLUMNS)
