@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# `yyyy-MM-dd HH:mm:ss` with hours 00-23 and seconds 00-59; the calendar check
-# (no 30 February) is left to try_make_timestamp_ntz.
-ACTION_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-FULL_TIME_PATTERN = ACTION_TIME_PATTERN
 
+def parse_wall_clock(text: Column) -> Column:
+    """`yyyy-MM-dd HH:mm:ss` text → TIMESTAMP_NTZ, or null unless exact and a real calendar time.
 
-def parse_wall_clock(text: Column, pattern: str = ACTION_TIME_PATTERN) -> Column:
-    """`yyyy-MM-dd HH:mm:ss` text → TIMESTAMP_NTZ, or null unless exact and a real calendar time."""
-    parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*parts))
+    Spark's formatter is strict (two-digit fields, hours 00-23, seconds 00-59,
+    no 30 February, no blanks or fractions); the zone-free parse runs only on
+    text it accepted, so no zone shift can occur.
+    """
+    return F.when(is_wall_clock(text), wall_clock_of_valid(text))
+
+
+def is_wall_clock(text: Column) -> Column:
+    """True when ``text`` is exactly a real `yyyy-MM-dd HH:mm:ss` time (null text gives false)."""
+    return F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull()
+
+
+def wall_clock_of_valid(text: Column) -> Column:
+    """TIMESTAMP_NTZ of text already accepted by ``is_wall_clock``."""
+    return F.to_timestamp_ntz(text, F.lit(TIME_FORMAT))
 
 
 def hour_start(ts: Column) -> Column:

@@ -31,45 +31,50 @@ def _fields(value: Column) -> Column:
     return F.split(stripped, r"[ \t]+")
 
 
-def with_parsed_fields(log: DataFrame) -> DataFrame:
-    """Adds the typed fields and ``reason`` (null for an accepted line)."""
-    parts = F.col("__parts")
-    def field(i):
-        return F.get(parts, i)
+def _as_long(text: Column) -> Column:
+    return F.when(text.rlike(_INT), text.try_cast("long"))
+
 
-    def as_long(i):
-        text = field(i)
-        return F.when(text.rlike(_INT), text.try_cast("long"))
+def with_parsed_fields(log: DataFrame) -> DataFrame:
+    """Adds the struct ``__m`` of typed fields and ``reason`` (null for an accepted line).
 
-    staged = log.withColumn("__parts", _fields(F.col("value")))
-    staged = staged.select(
-        "*",
-        as_long(0).alias("__ms"), field(1).alias("province"), field(2).alias("city"),
-        as_long(3).alias("user_id"), as_long(4).alias("ad_id"))
-    reason = (F.when(F.col("value").isNull() | (F.size(parts) < 5), F.lit("too_few_fields"))
-              .when(F.col("__ms").isNull() | ~F.col("__ms").between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.lit("bad_time"))
-              .when(F.col("user_id").isNull(), F.lit("bad_user"))
-              .when(F.col("ad_id").isNull(), F.lit("bad_ad")))
-    return staged.withColumn("reason", reason)
+    The line is split once, by a one-row generator: filters on the fields stay
+    above it, so they read the split result instead of repeating the split.
+    """
+    split = log.select("*", F.inline(F.array(F.struct(_fields(F.col("value")).alias("__parts")))))
+    parts = F.col("__parts")
+    ms, user, ad = _as_long(F.get(parts, 0)), _as_long(F.get(parts, 3)), _as_long(F.get(parts, 4))
+    reason = (F.when(parts.isNull() | (F.size(parts) < 5), F.lit("too_few_fields"))
+              .when(ms.isNull() | ~ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.lit("bad_time"))
+              .when(user.isNull(), F.lit("bad_user"))
+              .when(ad.isNull(), F.lit("bad_ad")))
+    fields = F.struct(ms.alias("ms"), F.get(parts, 1).alias("province"), F.get(parts, 2).alias("city"),
+                      user.alias("user_id"), ad.alias("ad_id"), reason.alias("reason"))
+    return split.withColumn("__m", fields).drop("__parts")
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per (topic_partition, log_offset): redeliveries are identical copies."""
-    return log.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic_partition, log_offset).
+
+    Redeliveries are identical copies of the whole row, so a hash
+    de-duplication over all columns keeps exactly one per message key.
+    """
+    return log.distinct()
 
 
 def parsed_clicks(log: DataFrame, dedupe: bool = True) -> DataFrame:
     src = distinct_messages(log) if dedupe else log
-    staged = with_parsed_fields(src).where(F.col("reason").isNull())
+    staged = with_parsed_fields(src).where(F.col("__m.reason").isNull())
     return staged.select("topic_partition", "log_offset", "received_at",
-                         F.timestamp_millis(F.col("__ms")).alias("ts"),
-                         "province", "city", "user_id", "ad_id")
+                         F.timestamp_millis(F.col("__m.ms")).alias("ts"),
+                         F.col("__m.province").alias("province"), F.col("__m.city").alias("city"),
+                         F.col("__m.user_id").alias("user_id"), F.col("__m.ad_id").alias("ad_id"))
 
 
 def rejected_clicks(log: DataFrame, dedupe: bool = True) -> DataFrame:
     src = distinct_messages(log) if dedupe else log
-    return (with_parsed_fields(src).where(F.col("reason").isNotNull())
-            .select("topic_partition", "log_offset", "received_at", "value", "reason"))
+    return (with_parsed_fields(src).where(F.col("__m.reason").isNotNull())
+            .select("topic_partition", "log_offset", "received_at", "value", F.col("__m.reason").alias("reason")))
 
 
 def with_time_keys(clicks: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from clicklens.functions.times import parse_wall_clock
+from clicklens.functions.times import is_wall_clock, parse_wall_clock, wall_clock_of_valid
 from clicklens.schemas import ACTION_COLUMNS
 
 MISSING_TIME = "missing_time"
@@ -18,13 +18,10 @@ BAD_TIME = "bad_time"
 _TS = "__action_ts"
 
 
-def _with_parsed_time(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(_TS, parse_wall_clock(F.col("action_time")))
-
-
 def typed_actions(raw: DataFrame) -> DataFrame:
     """Rows with a valid time; ``date`` becomes a DATE and ``action_time`` a TIMESTAMP_NTZ."""
-    parsed = _with_parsed_time(raw).where(F.col(_TS).isNotNull())
+    parsed = raw.where(is_wall_clock(F.col("action_time"))) \
+        .withColumn(_TS, wall_clock_of_valid(F.col("action_time")))
     cols = []
     for name in ACTION_COLUMNS:
         if name == "date":
@@ -38,7 +35,7 @@ def typed_actions(raw: DataFrame) -> DataFrame:
 
 def action_rejects(raw: DataFrame) -> DataFrame:
     """Rows whose time is missing or malformed, unchanged, with the reason."""
-    parsed = _with_parsed_time(raw).where(F.col(_TS).isNull())
+    parsed = raw.where(~is_wall_clock(F.col("action_time")))
     reason = F.when(F.col("action_time").isNull(), F.lit(MISSING_TIME)).otherwise(F.lit(BAD_TIME))
     return parsed.select(*ACTION_COLUMNS, reason.alias("reason"))
 
