@@ -18,9 +18,14 @@ DEFAULT_SAMPLE_SIZE = 1000
 DEFAULT_BUCKET_ROWS = 100_000
 
 
+def hex60(digest: Column) -> Column:
+    """A non-negative 60-bit integer from the first 15 hex digits of a digest."""
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+
 def hash60(text: Column) -> Column:
     """A non-negative 60-bit integer from md5 of ``text``."""
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+    return hex60(F.md5(text))
 
 
 def hourly_action_share(cohort: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def sample_actions_with_replacement(cohort: DataFrame, n: int = DEFAULT_SAMPLE_S
         (F.call_function("div", F.col("rows") - 1, F.lit(bucket_rows)) + 1).alias("buckets"))
 
     bucketed = rows.join(hours.select("task_id", "hour", "buckets"), ["task_id", "hour"]) \
-        .withColumn("bucket", F.pmod(hash60(F.col("__key")), F.col("buckets")))
+        .withColumn("bucket", F.pmod(hex60(F.col("__key")), F.col("buckets")))
     sizes = bucketed.groupBy("task_id", "hour", "bucket").agg(F.count(F.lit(1)).alias("size"))
     in_hour = Window.partitionBy("task_id", "hour").orderBy("bucket")
     starts = sizes.select("task_id", "hour", "bucket",
