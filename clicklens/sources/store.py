@@ -49,16 +49,7 @@ class VersionedTable:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def latest_version(self) -> int:
-        fs, jpath = _fs(self.spark, f"{self.root}/{self.POINTER}")
-        if not fs.exists(jpath):
-            return 0
-        stream = fs.open(jpath)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        return _read_pointer(self.spark, f"{self.root}/{self.POINTER}") or 0
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -73,16 +64,7 @@ class VersionedTable:
         """Write ``df`` as the next version, then point readers at it."""
         version = self.latest_version() + 1
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.version_path(version))
-        fs, pointer = _fs(self.spark, f"{self.root}/{self.POINTER}")
-        _, staged = _fs(self.spark, f"{self.root}/_latest.{version}.tmp")
-        out = fs.create(staged, True)
-        try:
-            out.write(bytearray(f"{version}\n", "utf-8"))
-        finally:
-            out.close()
-        if fs.exists(pointer):
-            fs.delete(pointer, False)
-        fs.rename(staged, pointer)
+        _write_pointer(self.spark, f"{self.root}/{self.POINTER}", version)
         return version
 
 
@@ -110,6 +92,32 @@ def replace_groups(target: DataFrame, fresh: DataFrame, group_keys: list[str],
     return kept.unionByName(fresh.select(*target.columns))
 
 
+def _read_pointer(spark: SparkSession, path: str) -> int | None:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        jio = spark.sparkContext._jvm.java.io
+        return int(jio.BufferedReader(jio.InputStreamReader(stream)).readLine().strip())
+    finally:
+        stream.close()
+
+
+def _write_pointer(spark: SparkSession, path: str, value: int) -> None:
+    """Replace a one-number pointer file by writing a sibling and renaming it over."""
+    fs, pointer = _fs(spark, path)
+    _, staged = _fs(spark, f"{path}.{value}.tmp")
+    out = fs.create(staged, True)
+    try:
+        out.write(bytearray(f"{value}\n", "utf-8"))
+    finally:
+        out.close()
+    if fs.exists(pointer):
+        fs.delete(pointer, False)
+    fs.rename(staged, pointer)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Overwrite micro-batch ``batch_id``'s partition of a batch log (idempotent on replay)."""
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
@@ -121,3 +129,64 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(root)
+
+
+class BatchLog:
+    """A micro-batch log with periodic compaction.
+
+    Batch *b* is written to ``gen=<c>/batch_id=<b>/`` (partitioned further by
+    ``prune_col`` when given, so reads of a few days or hours skip the rest).
+    Compaction at cut *c* folds every batch before *c* into
+    ``_snapshots/cut=<c>/`` and only then moves the ``_cut`` pointer; later
+    batches go to the new generation folder, so reads touch one snapshot and
+    at most one generation of recent batches.  Snapshot rows keep the
+    ``batch_id`` that produced them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, prune_col: str | None = None):
+        self.spark, self.root, self.schema, self.prune_col = spark, root.rstrip("/"), schema, prune_col
+        self.full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def cut(self) -> int:
+        return _read_pointer(self.spark, f"{self.root}/_cut") or 0
+
+    def _writer(self, df: DataFrame):
+        w = df.write.mode("overwrite")
+        return w.partitionBy(self.prune_col) if self.prune_col else w
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in self.schema.fields]
+        self._writer(df.select(*cols)).parquet(f"{self.root}/gen={self.cut()}/batch_id={batch_id}")
+
+    def read(self, before: int | None = None, only: list | None = None, upto: int | None = None) -> DataFrame:
+        """Rows of batches before ``before`` (or up to ``upto``), snapshot included, with ``batch_id``.
+
+        ``only`` keeps the listed values of ``prune_col``, pruning folders.
+        """
+        cut = self.cut()
+        parts = []
+        snap = f"{self.root}/_snapshots/cut={cut}"
+        if cut > 0 and path_exists(self.spark, snap):
+            parts.append(self.spark.read.schema(self.full).parquet(snap))
+        gen = f"{self.root}/gen={cut}"
+        if path_exists(self.spark, gen):
+            recent = self.spark.read.schema(self.full).parquet(gen)
+            if before is not None:
+                recent = recent.where(F.col("batch_id") < before)
+            if upto is not None:
+                recent = recent.where(F.col("batch_id") <= upto)
+            parts.append(recent)
+        if not parts:
+            return self.spark.createDataFrame([], self.full)
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if only is not None and self.prune_col:
+            out = out.where(F.col(self.prune_col).isin(only))
+        return out
+
+    def compact(self, cut: int, fold) -> None:
+        """Fold batches before ``cut`` with ``fold`` (rows with ``batch_id`` in, rows with ``batch_id`` out)."""
+        if cut <= self.cut():
+            return
+        folded = fold(self.read(before=cut)).select(*[f.name for f in self.full.fields])
+        self._writer(folded).parquet(f"{self.root}/_snapshots/cut={cut}")
+        _write_pointer(self.spark, f"{self.root}/_cut", cut)

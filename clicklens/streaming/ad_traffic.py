@@ -20,6 +20,9 @@ own later input, which a static join cannot see, so it runs as one
 Every write overwrites batch *b*'s own partition and every read looks only at
 batches before *b* (or at *b* itself after it was written), so a replayed batch
 rewrites identical rows and a restart from the checkpoint never double counts.
+Reads of the totals are pruned to the days and hours the batch touched, and
+every ``COMPACT_EVERY`` batches the committed ones are folded into a snapshot,
+so a batch reads one snapshot plus a bounded tail of recent batches.
 """
 
 from __future__ import annotations
@@ -28,11 +31,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from clicklens.operators import ads
 from clicklens.session import checkpoint_root
-from clicklens.sources.store import read_batches, write_batch
+from clicklens.sources.store import BatchLog
 
 DEDUPE_HORIZON = "1 day"
 
@@ -79,94 +82,145 @@ def latest_totals(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(F.max_by("click_count", "batch_id").alias("click_count"))
 
 
+def _fold_totals(keys):
+    def fold(log):
+        return log.groupBy(*keys).agg(F.max_by("click_count", "batch_id").alias("click_count"),
+                                      F.max("batch_id").alias("batch_id"))
+    return fold
+
+
+def _fold_bans(log):
+    return log.groupBy("user_id").agg(F.min("banned_batch").alias("banned_batch"), F.min("batch_id").alias("batch_id"))
+
+
+def _latest_groups(log):
+    last = F.max("batch_id").over(Window.partitionBy("date", "province"))
+    return log.withColumn("__last", last).where(F.col("batch_id") == F.col("__last")).drop("__last")
+
+
 @dataclass(frozen=True)
 class AdTrafficStore:
-    """Folder layout of the job's batch logs, and readers of the current tables."""
+    """Batch logs of the job under ``root``, and readers of the current tables."""
 
     root: str
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def log(self, spark: SparkSession, name: str) -> BatchLog:
+        schema, prune = LOGS[name]
+        return BatchLog(spark, self.path(name), schema, prune)
+
     def parsed(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path("parsed"), PARSED_SCHEMA).drop("batch_id")
+        return self.log(spark, "parsed").read().drop("batch_id")
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path("rejects"), REJECT_SCHEMA).drop("batch_id")
+        return self.log(spark, "rejects").read().drop("batch_id")
 
     def user_click_count(self, spark: SparkSession) -> DataFrame:
-        return latest_totals(read_batches(spark, self.path("user_click_count"), USER_COUNT_SCHEMA), USER_COUNT_KEYS)
+        return latest_totals(self.log(spark, "user_click_count").read(), USER_COUNT_KEYS)
 
     def blacklist(self, spark: SparkSession) -> DataFrame:
-        bans = read_batches(spark, self.path("blacklist"), BAN_SCHEMA)
+        bans = self.log(spark, "blacklist").read()
         return bans.groupBy("user_id").agg(F.min("banned_batch").alias("banned_batch"))
 
     def ad_stat(self, spark: SparkSession) -> DataFrame:
-        return latest_totals(read_batches(spark, self.path("ad_stat"), AD_STAT_SCHEMA), AD_STAT_KEYS)
+        return latest_totals(self.log(spark, "ad_stat").read(), AD_STAT_KEYS)
 
     def click_trend(self, spark: SparkSession) -> DataFrame:
-        return latest_totals(read_batches(spark, self.path("click_trend"), TREND_SCHEMA), TREND_KEYS)
+        return latest_totals(self.log(spark, "click_trend").read(), TREND_KEYS)
 
     def province_top3(self, spark: SparkSession) -> DataFrame:
         """For each (date, province), the ranking written by the last batch that touched it."""
-        tops = read_batches(spark, self.path("province_top3"), TOP_SCHEMA)
-        last = tops.groupBy("date", "province").agg(F.max("batch_id").alias("batch_id"))
-        return tops.join(last, ["date", "province", "batch_id"]).drop("batch_id")
-
-
-def _add_to_latest(partial: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
-    prior = latest_totals(log.join(partial.select(*keys), keys, "left_semi"), keys) \
+        return _latest_groups(self.log(spark, "province_top3").read()).drop("batch_id")
+
+
+LOGS = {
+    "parsed": (PARSED_SCHEMA, None),
+    "rejects": (REJECT_SCHEMA, None),
+    "user_click_count": (USER_COUNT_SCHEMA, "date"),
+    "blacklist": (BAN_SCHEMA, None),
+    "ad_stat": (AD_STAT_SCHEMA, "date"),
+    "click_trend": (TREND_SCHEMA, "hour"),
+    "province_top3": (TOP_SCHEMA, "date"),
+}
+FOLDS = {
+    "user_click_count": _fold_totals(USER_COUNT_KEYS),
+    "blacklist": _fold_bans,
+    "ad_stat": _fold_totals(AD_STAT_KEYS),
+    "click_trend": _fold_totals(TREND_KEYS),
+    "province_top3": _latest_groups,
+}
+# Distinct days or hours a batch may touch before reads stop pruning by them.
+MAX_PRUNE_VALUES = 1000
+COMPACT_EVERY = 50
+
+
+def _values(df: DataFrame, col: str) -> list | None:
+    rows = df.select(col).distinct().limit(MAX_PRUNE_VALUES + 1).collect()
+    return None if len(rows) > MAX_PRUNE_VALUES else [r[0] for r in rows]
+
+
+def _add_to_latest(partial: DataFrame, prior_log: DataFrame, keys: list[str]) -> DataFrame:
+    prior = latest_totals(prior_log.join(partial.select(*keys), keys, "left_semi"), keys) \
         .withColumnRenamed("click_count", "__prior")
     return (partial.join(prior, keys, "left")
             .select(*keys, (F.col("click_count") + F.coalesce(F.col("__prior"), F.lit(0))).cast("long")
                     .alias("click_count")))
 
 
+def _compact(store: AdTrafficStore, spark: SparkSession, names, batch_id: int, every: int) -> None:
+    """Fold the committed batches (all before ``batch_id``) every ``every`` batches."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        for name in names:
+            store.log(spark, name).compact(batch_id, FOLDS[name])
+
+
 class AdTrafficSink:
     """``foreachBatch`` handler of the full ad traffic job."""
 
     def __init__(self, store: AdTrafficStore, threshold: int = ads.DEFAULT_THRESHOLD,
-                 zone: str = ads.DEFAULT_ZONE):
-        self.store, self.threshold, self.zone = store, threshold, zone
+                 zone: str = ads.DEFAULT_ZONE, compact_every: int = COMPACT_EVERY):
+        self.store, self.threshold, self.zone, self.compact_every = store, threshold, zone, compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, s = batch.sparkSession, self.store
+        _compact(s, spark, FOLDS, batch_id, self.compact_every)
+        logs = {name: s.log(spark, name) for name in LOGS}
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        keyed = None
         try:
+            logs["rejects"].write(ads.rejected_clicks(batch, dedupe=False), batch_id)
             parsed = ads.parsed_clicks(batch, dedupe=False)
-            write_batch(ads.rejected_clicks(batch, dedupe=False), s.path("rejects"), batch_id)
-            write_batch(parsed, s.path("parsed"), batch_id)
-            keyed = ads.with_time_keys(
-                read_batches(spark, s.path("parsed"), PARSED_SCHEMA).where(F.col("batch_id") == batch_id)
-                .drop("batch_id"), self.zone).persist(StorageLevel.MEMORY_AND_DISK)
-
-            def before(name, schema):
-                return read_batches(spark, s.path(name), schema).where(F.col("batch_id") < batch_id)
+            logs["parsed"].write(parsed, batch_id)
+            keyed = ads.with_time_keys(parsed, self.zone).persist(StorageLevel.MEMORY_AND_DISK)
+            days, hours = _values(keyed, "date"), _values(keyed, "hour")
 
-            users = _add_to_latest(ads.user_click_counts(keyed), before("user_click_count", USER_COUNT_SCHEMA),
-                                   USER_COUNT_KEYS)
-            write_batch(users, s.path("user_click_count"), batch_id)
+            users = _add_to_latest(ads.user_click_counts(keyed),
+                                   logs["user_click_count"].read(before=batch_id, only=days), USER_COUNT_KEYS)
+            logs["user_click_count"].write(users, batch_id)
 
-            banned = before("blacklist", BAN_SCHEMA).select("user_id").distinct()
-            stored_users = read_batches(spark, s.path("user_click_count"), USER_COUNT_SCHEMA) \
+            banned = logs["blacklist"].read(before=batch_id).select("user_id").distinct()
+            stored_users = logs["user_click_count"].read(upto=batch_id, only=days) \
                 .where(F.col("batch_id") == batch_id)
             new_bans = (ads.blacklist(stored_users, self.threshold).join(banned, "user_id", "left_anti")
                         .withColumn("banned_batch", F.lit(batch_id).cast("long")))
-            write_batch(new_bans, s.path("blacklist"), batch_id)
+            logs["blacklist"].write(new_bans, batch_id)
 
             clean = ads.without_blacklisted(keyed, banned)
-            stat = _add_to_latest(ads.ad_stat(clean), before("ad_stat", AD_STAT_SCHEMA), AD_STAT_KEYS)
-            write_batch(stat, s.path("ad_stat"), batch_id)
-            trend = _add_to_latest(ads.click_trend(clean), before("click_trend", TREND_SCHEMA), TREND_KEYS)
-            write_batch(trend, s.path("click_trend"), batch_id)
+            stat = _add_to_latest(ads.ad_stat(clean), logs["ad_stat"].read(before=batch_id, only=days), AD_STAT_KEYS)
+            logs["ad_stat"].write(stat, batch_id)
+            trend = _add_to_latest(ads.click_trend(clean), logs["click_trend"].read(before=batch_id, only=hours),
+                                   TREND_KEYS)
+            logs["click_trend"].write(trend, batch_id)
 
             touched = clean.select("date", "province").distinct()
-            current = latest_totals(
-                read_batches(spark, s.path("ad_stat"), AD_STAT_SCHEMA).where(F.col("batch_id") <= batch_id)
-                .join(touched, ["date", "province"], "left_semi"), AD_STAT_KEYS)
-            write_batch(ads.province_top(ads.province_rollup(current)), s.path("province_top3"), batch_id)
-            keyed.unpersist()
+            current = latest_totals(logs["ad_stat"].read(upto=batch_id, only=days)
+                                    .join(touched, ["date", "province"], "left_semi"), AD_STAT_KEYS)
+            logs["province_top3"].write(ads.province_top(ads.province_rollup(current)), batch_id)
         finally:
+            if keyed is not None:
+                keyed.unpersist()
             batch.unpersist()
 
 
@@ -176,10 +230,11 @@ def default_store(spark: SparkSession, name: str) -> str:
 
 def start_ad_traffic(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
                      threshold: int = ads.DEFAULT_THRESHOLD, zone: str = ads.DEFAULT_ZONE,
-                     trigger: dict | None = None, horizon: str = DEDUPE_HORIZON):
+                     trigger: dict | None = None, horizon: str = DEDUPE_HORIZON,
+                     compact_every: int = COMPACT_EVERY):
     """Start the full job; ``trigger`` defaults to a 2-second micro-batch."""
     writer = (deduplicated(stream, horizon).writeStream
-              .foreachBatch(AdTrafficSink(store, threshold, zone))
+              .foreachBatch(AdTrafficSink(store, threshold, zone, compact_every))
               .option("checkpointLocation", checkpoint)
               .queryName(f"ad_traffic_{uuid.uuid4().hex[:8]}"))
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
@@ -206,13 +261,24 @@ def running_user_counts(stream: DataFrame, zone: str = ads.DEFAULT_ZONE,
     return clicks.groupBy(*USER_COUNT_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
 
 
+class TotalsSink:
+    """Writes the update-mode rows (absolute totals of changed keys) of each micro-batch to a log."""
+
+    def __init__(self, store: AdTrafficStore, name: str, compact_every: int = COMPACT_EVERY):
+        self.store, self.name, self.compact_every = store, name, compact_every
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        _compact(self.store, spark, [self.name], batch_id, self.compact_every)
+        self.store.log(spark, self.name).write(updates, batch_id)
+
+
 def start_user_counts(stream: DataFrame, store: AdTrafficStore, checkpoint: str, zone: str = ads.DEFAULT_ZONE,
                       trigger: dict | None = None, horizon: str = DEDUPE_HORIZON):
     """Upsert absolute running totals each micro-batch; rejects go to their own file sink."""
     trigger = trigger or {"processingTime": "2 seconds"}
     counts = running_user_counts(stream, zone, horizon)
-    q1 = (counts.writeStream.outputMode("update")
-          .foreachBatch(lambda df, b: write_batch(df, store.path("user_click_count"), b))
+    q1 = (counts.writeStream.outputMode("update").foreachBatch(TotalsSink(store, "user_click_count"))
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
     q2 = (ads.rejected_clicks(deduplicated(stream, horizon), dedupe=False).writeStream.format("parquet")
           .option("path", store.path("rejects_files")).option("checkpointLocation", f"{checkpoint}/rejects")
@@ -223,16 +289,17 @@ def start_user_counts(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
 class BlacklistSink:
     """Inserts users whose updated count exceeds the threshold, once, with the batch that banned them."""
 
-    def __init__(self, store: AdTrafficStore, threshold: int):
-        self.store, self.threshold = store, threshold
+    def __init__(self, store: AdTrafficStore, threshold: int, compact_every: int = COMPACT_EVERY):
+        self.store, self.threshold, self.compact_every = store, threshold, compact_every
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        earlier = read_batches(spark, self.store.path("blacklist"), BAN_SCHEMA) \
-            .where(F.col("batch_id") < batch_id).select("user_id")
+        _compact(self.store, spark, ["blacklist"], batch_id, self.compact_every)
+        log = self.store.log(spark, "blacklist")
+        earlier = log.read(before=batch_id).select("user_id")
         fresh = ads.blacklist(updates, self.threshold).join(earlier, "user_id", "left_anti") \
             .withColumn("banned_batch", F.lit(batch_id).cast("long"))
-        write_batch(fresh, self.store.path("blacklist"), batch_id)
+        log.write(fresh, batch_id)
 
 
 def start_blacklist(stream: DataFrame, store: AdTrafficStore, checkpoint: str,

@@ -5,6 +5,7 @@ import os
 import time
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from clicklens.plans import streams
@@ -30,10 +31,10 @@ def _write_batches(folder, batches, first=0):
         os.utime(path, (stamp, stamp))
 
 
-def _run(spark, folder, store, threshold):
+def _run(spark, folder, store, threshold, compact_every=at.COMPACT_EVERY):
     s = at.AdTrafficStore(store)
     q = at.start_ad_traffic(streams.log_file_stream(spark, folder, 1), s, s.path("_checkpoint"), threshold,
-                            trigger={"availableNow": True})
+                            trigger={"availableNow": True}, compact_every=compact_every)
     at.run_to_end(q)
     return s
 
@@ -45,10 +46,11 @@ def _ban_case():
             [f"{MS + 4} p c 1 9", f"{MS + 5} p c 2 9"]]
 
 
-def test_ban_applies_from_next_batch(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_ban_applies_from_next_batch(spark, tmp_path, compact_every):
     folder, store = str(tmp_path / "src"), str(tmp_path / "store")
     _write_batches(folder, _ban_case())
-    s = _run(spark, folder, store, threshold=2)
+    s = _run(spark, folder, store, threshold=2, compact_every=compact_every)
     bans = {r.user_id: r.banned_batch for r in s.blacklist(spark).collect()}
     assert bans == {1: 1}
     counts = {(r.user_id, r.ad_id): r.click_count for r in s.user_click_count(spark).collect()}
@@ -67,10 +69,10 @@ def test_restart_from_checkpoint_changes_nothing(spark, tmp_path):
     expected = _run(spark, whole, str(tmp_path / "s1"), threshold=2)
     _write_batches(split, batches[:2])
     store = str(tmp_path / "s2")
-    _run(spark, split, store, threshold=2)
+    _run(spark, split, store, threshold=2, compact_every=2)
     _write_batches(split, batches, first=2)
-    again = _run(spark, split, store, threshold=2)
-    _run(spark, split, store, threshold=2)
+    again = _run(spark, split, store, threshold=2, compact_every=2)
+    _run(spark, split, store, threshold=2, compact_every=2)
     for reader in ("user_click_count", "blacklist", "ad_stat", "click_trend", "province_top3", "parsed"):
         assert sorted(getattr(again, reader)(spark).collect()) == sorted(getattr(expected, reader)(spark).collect())
 
