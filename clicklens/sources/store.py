@@ -155,8 +155,11 @@ class BatchLog:
         return w.partitionBy(self.prune_col) if self.prune_col else w
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        cols = [f.name for f in self.schema.fields]
-        self._writer(df.select(*cols)).parquet(f"{self.root}/gen={self.cut()}/batch_id={batch_id}")
+        """Write batch ``batch_id``, one file per ``prune_col`` value (a micro-batch touches few of them)."""
+        out = df.select(*[f.name for f in self.schema.fields])
+        if self.prune_col:
+            out = out.repartition(self.prune_col)
+        self._writer(out).parquet(f"{self.root}/gen={self.cut()}/batch_id={batch_id}")
 
     def read(self, before: int | None = None, only: list | None = None, upto: int | None = None) -> DataFrame:
         """Rows of batches before ``before`` (or up to ``upto``), snapshot included, with ``batch_id``.
