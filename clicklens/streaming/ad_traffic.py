@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from clicklens.functions.times import hour_key, minute_key, wall_clock_in_zone
 from clicklens.operators import ads
 from clicklens.session import checkpoint_root
 from clicklens.sources.store import BatchLog
@@ -311,6 +312,41 @@ def start_blacklist(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 
+def _clean_stream(stream: DataFrame, banned: DataFrame | None, zone: str, horizon: str) -> DataFrame:
+    clicks = ads.with_time_keys(ads.parsed_clicks(deduplicated(stream, horizon), dedupe=False), zone)
+    return clicks if banned is None else ads.without_blacklisted(clicks, F.broadcast(banned.select("user_id")))
+
+
+def running_ad_stat(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE,
+                    horizon: str = DEDUPE_HORIZON) -> DataFrame:
+    """Native stateful per-day city and ad counts; ``banned`` is a fixed list (e.g. the stored blacklist at start)."""
+    return ads.ad_stat(_clean_stream(stream, banned, zone, horizon))
+
+
+def running_click_trend(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE,
+                        lateness: str = "60 minutes") -> DataFrame:
+    """Native per-ad counts of event-time minutes; a minute's state is dropped once the watermark passes it.
+
+    One watermark on event time serves both the de-duplication and the window,
+    so clicks later than ``lateness`` behind the newest event time are not counted.
+    """
+    clicks = (ads.parsed_clicks(stream, dedupe=False).withWatermark("ts", lateness)
+              .dropDuplicatesWithinWatermark(ads.MESSAGE_KEY))
+    if banned is not None:
+        clicks = ads.without_blacklisted(clicks, F.broadcast(banned.select("user_id")))
+    minutes = clicks.groupBy(F.window("ts", "1 minute").alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    local = wall_clock_in_zone(F.col("w.start"), zone)
+    return minutes.select(hour_key(local).alias("hour"), minute_key(local).alias("minute"), "ad_id", "click_count")
+
+
+def start_running_totals(counts: DataFrame, store: AdTrafficStore, name: str, checkpoint: str,
+                         trigger: dict | None = None):
+    """Run a native running count in update mode, logging each batch's changed totals under ``name``."""
+    return (counts.writeStream.outputMode("update").foreachBatch(TotalsSink(store, name))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+
+
 def run_to_end(queries) -> None:
     """Wait for ``availableNow`` queries to finish, raising the first failure."""
     for q in queries if isinstance(queries, list) else [queries]:

@@ -92,3 +92,19 @@ def test_native_counts_ignore_redeliveries(spark, tmp_path):
                            trigger={"availableNow": True})
     at.run_to_end(q)
     assert [(r.user_id, r.banned_batch) for r in s.blacklist(spark).collect()] == [(1, 1)]
+
+
+def test_native_minute_trend_and_city_counts(spark, tmp_path):
+    folder = str(tmp_path / "src")
+    # made-up clicks at 10:00:01, 10:00:59 and 10:01:00, one batch each, and a banned user's click
+    _write_batches(folder, [[f"{MS + 1000} p c 1 4"], [f"{MS + 59000} p c 1 4"], [f"{MS + 60000} p c 1 4"],
+                            [f"{MS + 61000} p c 7 4"]])
+    s = at.AdTrafficStore(str(tmp_path / "store"))
+    banned = spark.createDataFrame([(7,)], "user_id bigint")
+    once = {"availableNow": True}
+    src = streams.log_file_stream(spark, folder, 1)
+    at.run_to_end(at.start_running_totals(at.running_click_trend(src, banned), s, "click_trend",
+                                          s.path("_ck_trend"), once))
+    at.run_to_end(at.start_running_totals(at.running_ad_stat(src, banned), s, "ad_stat", s.path("_ck_stat"), once))
+    assert {r.minute: r.click_count for r in s.click_trend(spark).collect()} == {"00": 2, "01": 1}
+    assert [r.click_count for r in s.ad_stat(spark).collect()] == [3]
