@@ -143,8 +143,11 @@ class BatchLog:
     ``batch_id`` that produced them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, prune_col: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, prune_col: str | None = None,
+                 derive=None):
+        """``derive`` adds ``prune_col`` to written rows when it is not one of their own columns."""
         self.spark, self.root, self.schema, self.prune_col = spark, root.rstrip("/"), schema, prune_col
+        self.derive = derive
         self.full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
     def cut(self) -> int:
@@ -156,7 +159,7 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write batch ``batch_id``, one file per ``prune_col`` value (a micro-batch touches few of them)."""
-        out = df.select(*[f.name for f in self.schema.fields])
+        out = (self.derive(df) if self.derive else df).select(*[f.name for f in self.schema.fields])
         if self.prune_col:
             out = out.repartition(self.prune_col)
         self._writer(out).parquet(f"{self.root}/gen={self.cut()}/batch_id={batch_id}")

@@ -64,6 +64,8 @@ USER_COUNT_SCHEMA = _count_schema({"date": T.StringType(), "user_id": T.LongType
 AD_STAT_SCHEMA = _count_schema({"date": T.StringType(), "province": T.StringType(), "city": T.StringType(),
                                 "ad_id": T.LongType()})
 TREND_SCHEMA = _count_schema({"hour": T.StringType(), "minute": T.StringType(), "ad_id": T.LongType()})
+# The trend log is partitioned by the day of its hour key, so reads prune to touched days.
+TREND_LOG_SCHEMA = T.StructType(TREND_SCHEMA.fields + [T.StructField("day", T.StringType())])
 BAN_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("banned_batch", T.LongType())])
 TOP_SCHEMA = T.StructType([T.StructField("date", T.StringType()), T.StructField("province", T.StringType()),
                            T.StructField("rank", T.IntegerType()), T.StructField("ad_id", T.LongType()),
@@ -109,8 +111,8 @@ class AdTrafficStore:
         return f"{self.root}/{name}"
 
     def log(self, spark: SparkSession, name: str) -> BatchLog:
-        schema, prune = LOGS[name]
-        return BatchLog(spark, self.path(name), schema, prune)
+        schema, prune, derive = LOGS[name]
+        return BatchLog(spark, self.path(name), schema, prune, derive)
 
     def parsed(self, spark: SparkSession) -> DataFrame:
         return self.log(spark, "parsed").read().drop("batch_id")
@@ -136,20 +138,24 @@ class AdTrafficStore:
         return _latest_groups(self.log(spark, "province_top3").read()).drop("batch_id")
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", F.substring("hour", 1, 8))
+
+
 LOGS = {
-    "parsed": (PARSED_SCHEMA, None),
-    "rejects": (REJECT_SCHEMA, None),
-    "user_click_count": (USER_COUNT_SCHEMA, "date"),
-    "blacklist": (BAN_SCHEMA, None),
-    "ad_stat": (AD_STAT_SCHEMA, "date"),
-    "click_trend": (TREND_SCHEMA, "hour"),
-    "province_top3": (TOP_SCHEMA, "date"),
+    "parsed": (PARSED_SCHEMA, None, None),
+    "rejects": (REJECT_SCHEMA, None, None),
+    "user_click_count": (USER_COUNT_SCHEMA, "date", None),
+    "blacklist": (BAN_SCHEMA, None, None),
+    "ad_stat": (AD_STAT_SCHEMA, "date", None),
+    "click_trend": (TREND_LOG_SCHEMA, "day", _with_day),
+    "province_top3": (TOP_SCHEMA, "date", None),
 }
 FOLDS = {
     "user_click_count": _fold_totals(USER_COUNT_KEYS),
     "blacklist": _fold_bans,
     "ad_stat": _fold_totals(AD_STAT_KEYS),
-    "click_trend": _fold_totals(TREND_KEYS),
+    "click_trend": _fold_totals(TREND_KEYS + ["day"]),
     "province_top3": _latest_groups,
 }
 # Distinct days or hours a batch may touch before reads stop pruning by them.
@@ -195,7 +201,8 @@ class AdTrafficSink:
             parsed = ads.parsed_clicks(batch, dedupe=False)
             logs["parsed"].write(parsed, batch_id)
             keyed = ads.with_time_keys(parsed, self.zone).persist(StorageLevel.MEMORY_AND_DISK)
-            days, hours = _values(keyed, "date"), _values(keyed, "hour")
+            days = _values(keyed, "date")
+            trend_days = _values(keyed.select(F.substring("hour", 1, 8).alias("day")), "day")
 
             users = _add_to_latest(ads.user_click_counts(keyed),
                                    logs["user_click_count"].read(before=batch_id, only=days), USER_COUNT_KEYS)
@@ -211,7 +218,7 @@ class AdTrafficSink:
             clean = ads.without_blacklisted(keyed, banned)
             stat = _add_to_latest(ads.ad_stat(clean), logs["ad_stat"].read(before=batch_id, only=days), AD_STAT_KEYS)
             logs["ad_stat"].write(stat, batch_id)
-            trend = _add_to_latest(ads.click_trend(clean), logs["click_trend"].read(before=batch_id, only=hours),
+            trend = _add_to_latest(ads.click_trend(clean), logs["click_trend"].read(before=batch_id, only=trend_days),
                                    TREND_KEYS)
             logs["click_trend"].write(trend, batch_id)
 
