@@ -119,8 +119,7 @@ def cohort_actions(actions: DataFrame, users: DataFrame, filters: list[TaskFilte
     return joined.select(*COHORT_COLUMNS, *carry)
 
 
-def cohort_sizes(users: DataFrame, cohort: DataFrame, filters: list[TaskFilter],
-                 matched: DataFrame) -> DataFrame:
+def cohort_sizes(cohort: DataFrame, filters: list[TaskFilter], matched: DataFrame) -> DataFrame:
     """Users matched, active users, sessions and action rows per task (0 for empty cohorts)."""
     spark = cohort.sparkSession
     ids = spark.createDataFrame([(f.task_id,) for f in filters], "task_id int")

@@ -37,10 +37,10 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
     ids = [f.task_id for f in filters]
     if not filters:
         return reports.session_aggr_stat(spark, root, task_type="session")
-    acts = reports._cohort(spark, root, filters).persist(StorageLevel.MEMORY_AND_DISK)
+    acts = reports.task_cohort(spark, root, filters).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = sessions.session_metrics(acts).persist(StorageLevel.MEMORY_AND_DISK)
-        stat = sessions.session_shares(metrics, key_rows=reports._task_ids(spark, filters))
+        stat = sessions.session_shares(metrics, key_rows=reports.task_id_rows(spark, filters))
         sample = sampling.session_sample(metrics, n, seed)
         sampled = sampling.rows_of_sessions(acts, sample)
         top = categories.top_categories(categories.category_funnel(acts))
@@ -62,7 +62,7 @@ def page_conversion_job(spark: SparkSession, root: str, task_id: int | None = No
     filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "page", need_flow=True)
     if not filters:
         return reports.page_conversion_all_tasks(spark, root)
-    acts = reports._cohort(spark, root, filters)
+    acts = reports.task_cohort(spark, root, filters)
     packed = pages.packed_convert_rate(pages.split_convert_rate(
         pages.page_views(acts, pages.flow_steps(spark, filters))))
     write_task_partitions(packed, f"{out}/page_split_convert_rate")
@@ -82,7 +82,7 @@ def hot_products_job(spark: SparkSession, root: str, task_id: int | None = None,
     if not filters:
         return reports.hot_products_all_tasks(spark, root)
     prods = tables.products(spark, root)
-    top = products.area_top_products(reports._area_clicks(spark, root, filters), prods)
+    top = products.area_top_products(reports.area_clicks(spark, root, filters), prods)
     write_task_partitions(products.hot_products(top, prods), f"{out}/hot_products")
     return read_task_table(spark, f"{out}/hot_products", HOT_PRODUCT_COLUMNS, [f.task_id for f in filters])
 

@@ -28,7 +28,8 @@ def task_filters(spark: SparkSession, root: str, task_id: int | None = None, tas
     return load_filters(decode_tasks(tables.tasks(spark, root)), task_id, task_type, need_flow)
 
 
-def _task_ids(spark: SparkSession, filters: list[TaskFilter]) -> DataFrame:
+def task_id_rows(spark: SparkSession, filters: list[TaskFilter]) -> DataFrame:
+    """The selected task ids as a small table, so empty cohorts still get their rows."""
     return spark.createDataFrame([(f.task_id,) for f in filters], "task_id int")
 
 
@@ -36,13 +37,15 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-def _cohort(spark: SparkSession, root: str, filters: list[TaskFilter], **kw) -> DataFrame:
+def task_cohort(spark: SparkSession, root: str, filters: list[TaskFilter], **kw) -> DataFrame:
+    """Cohort action rows of the given tasks, read from ``root``."""
     return cohort.cohort_actions(tables.raw_actions(spark, root), tables.users(spark, root), filters, **kw)
 
 
-def _cohort_for(spark, root, task_id):
+def cohort_of_task(spark: SparkSession, root: str, task_id: int | None):
+    """The selected tasks and their cohort rows."""
     filters = task_filters(spark, root, task_id)
-    return filters, _cohort(spark, root, filters)
+    return filters, task_cohort(spark, root, filters)
 
 
 # -- ingest and dimensions --------------------------------------------------
@@ -79,40 +82,40 @@ def user_cohort(spark: SparkSession, root: str, task_id: int | None = None) -> D
 
 
 def cohort_actions(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return _cohort_for(spark, root, task_id)[1]
+    return cohort_of_task(spark, root, task_id)[1]
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     filters = task_filters(spark, root)
     users = tables.users(spark, root)
     matched = cohort.user_cohort(users, filters)
-    acts = _cohort(spark, root, filters)
-    return cohort.cohort_sizes(users, acts, filters, matched)
+    acts = task_cohort(spark, root, filters)
+    return cohort.cohort_sizes(acts, filters, matched)
 
 
 # -- sessions ---------------------------------------------------------------
 
 def session_metrics(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return sessions.session_metrics(_cohort_for(spark, root, task_id)[1])
+    return sessions.session_metrics(cohort_of_task(spark, root, task_id)[1])
 
 
 def session_duration_buckets(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    filters, acts = _cohort_for(spark, root, task_id)
-    return sessions.duration_buckets(sessions.session_metrics(acts), _task_ids(spark, filters))
+    filters, acts = cohort_of_task(spark, root, task_id)
+    return sessions.duration_buckets(sessions.session_metrics(acts), task_id_rows(spark, filters))
 
 
 def session_step_buckets(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    filters, acts = _cohort_for(spark, root, task_id)
-    return sessions.step_buckets(sessions.session_metrics(acts), _task_ids(spark, filters))
+    filters, acts = cohort_of_task(spark, root, task_id)
+    return sessions.step_buckets(sessions.session_metrics(acts), task_id_rows(spark, filters))
 
 
 def session_aggr_stat(spark: SparkSession, root: str, task_id: int | None = None,
                       task_type: str | None = None) -> DataFrame:
     filters = task_filters(spark, root, task_id, task_type)
     if not filters:
-        return sessions.session_shares(_empty_metrics(spark), key_rows=_task_ids(spark, filters))
-    acts = _cohort(spark, root, filters)
-    return sessions.session_shares(sessions.session_metrics(acts), key_rows=_task_ids(spark, filters))
+        return sessions.session_shares(_empty_metrics(spark), key_rows=task_id_rows(spark, filters))
+    acts = task_cohort(spark, root, filters)
+    return sessions.session_shares(sessions.session_metrics(acts), key_rows=task_id_rows(spark, filters))
 
 
 def _empty_metrics(spark):
@@ -129,33 +132,33 @@ def daily_session_stat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return sessions.session_summary(_cohort_for(spark, root, task_id)[1])
+    return sessions.session_summary(cohort_of_task(spark, root, task_id)[1])
 
 
 def hourly_action_share(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return sampling.hourly_action_share(_cohort_for(spark, root, task_id)[1])
+    return sampling.hourly_action_share(cohort_of_task(spark, root, task_id)[1])
 
 
 def hourly_session_quota(spark: SparkSession, root: str, task_id: int | None = None,
                          n: int = sampling.DEFAULT_SAMPLE_SIZE) -> DataFrame:
-    return sampling.hourly_session_quota(sessions.session_metrics(_cohort_for(spark, root, task_id)[1]), n)
+    return sampling.hourly_session_quota(sessions.session_metrics(cohort_of_task(spark, root, task_id)[1]), n)
 
 
 def session_sample(spark: SparkSession, root: str, task_id: int | None = None,
                    n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.session_sample(sessions.session_metrics(_cohort_for(spark, root, task_id)[1]), n, seed)
+    return sampling.session_sample(sessions.session_metrics(cohort_of_task(spark, root, task_id)[1]), n, seed)
 
 
 def session_random_extract(spark: SparkSession, root: str, task_id: int | None = None,
                            n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    acts = _cohort_for(spark, root, task_id)[1]
+    acts = cohort_of_task(spark, root, task_id)[1]
     sample = sampling.session_sample(sessions.session_metrics(acts), n, seed)
     return sessions.session_summary(sampling.rows_of_sessions(acts, sample))
 
 
 def session_detail(spark: SparkSession, root: str, task_id: int | None = None,
                    n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    acts = _cohort_for(spark, root, task_id)[1]
+    acts = cohort_of_task(spark, root, task_id)[1]
     sample = sampling.session_sample(sessions.session_metrics(acts), n, seed)
     return sampling.rows_of_sessions(acts, sample).select(*COHORT_COLUMNS)
 
@@ -163,26 +166,26 @@ def session_detail(spark: SparkSession, root: str, task_id: int | None = None,
 def sample_actions_with_replacement(spark: SparkSession, root: str, task_id: int | None = None,
                                     n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED,
                                     bucket_rows: int = sampling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    acts = _cohort_for(spark, root, task_id)[1]
+    acts = cohort_of_task(spark, root, task_id)[1]
     return sampling.sample_actions_with_replacement(acts, n, seed, bucket_rows)
 
 
 # -- categories -------------------------------------------------------------
 
 def category_clicks(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.category_clicks(_cohort_for(spark, root, task_id)[1])
+    return categories.category_clicks(cohort_of_task(spark, root, task_id)[1])
 
 
 def category_funnel(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.category_funnel(_cohort_for(spark, root, task_id)[1])
+    return categories.category_funnel(cohort_of_task(spark, root, task_id)[1])
 
 
 def top10_category(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.top_categories(categories.category_funnel(_cohort_for(spark, root, task_id)[1]))
+    return categories.top_categories(categories.category_funnel(cohort_of_task(spark, root, task_id)[1]))
 
 
 def category_session_clicks(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.category_session_clicks(_cohort_for(spark, root, task_id)[1])
+    return categories.category_session_clicks(cohort_of_task(spark, root, task_id)[1])
 
 
 def _top_sessions(acts: DataFrame) -> DataFrame:
@@ -191,11 +194,11 @@ def _top_sessions(acts: DataFrame) -> DataFrame:
 
 
 def top10_category_session(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return _top_sessions(_cohort_for(spark, root, task_id)[1])
+    return _top_sessions(cohort_of_task(spark, root, task_id)[1])
 
 
 def top_session_detail(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    acts = _cohort_for(spark, root, task_id)[1]
+    acts = cohort_of_task(spark, root, task_id)[1]
     return sampling.rows_of_sessions(acts, _top_sessions(acts)).select(*COHORT_COLUMNS)
 
 
@@ -205,7 +208,7 @@ def _page_views(spark, root, task_id, task_type=None):
     filters = task_filters(spark, root, task_id, task_type, need_flow=True)
     if not filters:
         return _empty(spark, "task_id int, step int, page_id bigint, views bigint")
-    acts = _cohort(spark, root, filters)
+    acts = task_cohort(spark, root, filters)
     return pages.page_views(acts, pages.flow_steps(spark, filters))
 
 
@@ -228,18 +231,19 @@ def page_conversion_all_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 # -- hot products -----------------------------------------------------------
 
-def _area_clicks(spark, root, filters):
-    clicks = _cohort(spark, root, filters, user_filters=False, carry=("city",),
+def area_clicks(spark: SparkSession, root: str, filters: list[TaskFilter]) -> DataFrame:
+    """Clicks per area and product within each task's time range; user filters do not apply."""
+    clicks = task_cohort(spark, root, filters, user_filters=False, carry=("city",),
                      action_filter=F.col("click_product_id").isNotNull())
     return products.area_product_clicks(clicks, tables.cities(spark, root))
 
 
 def area_product_clicks(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return _area_clicks(spark, root, task_filters(spark, root, task_id))
+    return area_clicks(spark, root, task_filters(spark, root, task_id))
 
 
 def area_top3_products(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    top = products.area_top_products(_area_clicks(spark, root, task_filters(spark, root, task_id)),
+    top = products.area_top_products(area_clicks(spark, root, task_filters(spark, root, task_id)),
                                      tables.products(spark, root))
     return top.select("task_id", "area", "rank", "product_id", "click_count")
 
@@ -251,7 +255,7 @@ def hot_products(spark: SparkSession, root: str, task_id: int | None = None,
         return _empty(spark, "task_id int, area string, area_level string, product_id bigint, city_names string, "
                              "click_count bigint, product_name string, product_status string")
     prods = tables.products(spark, root)
-    top = products.area_top_products(_area_clicks(spark, root, filters), prods)
+    top = products.area_top_products(area_clicks(spark, root, filters), prods)
     return products.hot_products(top, prods)
 
 

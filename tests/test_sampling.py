@@ -1,6 +1,5 @@
 """Draws with replacement: the distributed locator must pick exactly the rows a brute-force index gives."""
 
-import os
 
 import pytest
 
