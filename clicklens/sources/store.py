@@ -184,7 +184,8 @@ class BatchLog:
             parts.append(recent)
         if not parts:
             return self.spark.createDataFrame([], self.full)
-        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        cols = [f.name for f in self.full.fields]
+        out = parts[0].select(*cols) if len(parts) == 1 else parts[0].select(*cols).unionByName(parts[1].select(*cols))
         if only is not None and self.prune_col:
             out = out.where(F.col(self.prune_col).isin(only))
         return out

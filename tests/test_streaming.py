@@ -108,3 +108,44 @@ def test_native_minute_trend_and_city_counts(spark, tmp_path):
     at.run_to_end(at.start_running_totals(at.running_ad_stat(src, banned), s, "ad_stat", s.path("_ck_stat"), once))
     assert {r.minute: r.click_count for r in s.click_trend(spark).collect()} == {"00": 2, "01": 1}
     assert [r.click_count for r in s.ad_stat(spark).collect()] == [3]
+
+
+def test_replay_of_the_log_by_day_matches_next_batch_model(spark, tmp_path):
+    """The real log replayed five arrival days per batch, threshold 2, against a brute-force model."""
+    from pyspark.sql import Window, functions as F
+
+    from clicklens.operators import ads
+    from clicklens.sources import tables
+    from tests.compare import data_dir, spark_rows
+
+    log = tables.ad_click_log(spark, data_dir("sf0.001"))
+    day = F.date_format("received_at", "yyyyMMdd")
+    days = sorted(r[0] for r in log.select(day).distinct().collect())
+    groups = [days[i:i + 5] for i in range(0, len(days), 5)]
+    folder = str(tmp_path / "src")
+    os.makedirs(folder)
+    for i, group in enumerate(groups):
+        path = os.path.join(folder, f"ad_click_log-{i:03d}.parquet")
+        part = pa.Table.from_pandas(log.where(day.isin(group)).toPandas(), preserve_index=False)
+        pq.write_table(part.cast(pa.schema([("topic_partition", pa.int32()), ("log_offset", pa.int64()),
+                                            ("received_at", pa.timestamp("us")), ("value", pa.string())])), path)
+        stamp = time.time() - 10000 + i
+        os.utime(path, (stamp, stamp))
+    s = _run(spark, folder, str(tmp_path / "store"), threshold=2, compact_every=2)
+
+    # Model: each click belongs to the batch of its arrival day; a user is banned from the first batch in
+    # which some (date, ad) total passes 2, and clicks count as clean unless banned in an earlier batch.
+    keyed = ads.with_time_keys(ads.parsed_clicks(log)).withColumn(
+        "batch", F.floor((F.array_position(F.array(*[F.lit(d) for d in days]), day) - 1) / 5).cast("long"))
+    per_batch = keyed.groupBy("date", "user_id", "ad_id", "batch").count()
+    running = per_batch.withColumn("total", F.sum("count").over(
+        Window.partitionBy("date", "user_id", "ad_id").orderBy("batch")))
+    bans = running.where("total > 2").groupBy("user_id").agg(F.min("batch").alias("banned"))
+    clean = keyed.join(bans, "user_id", "left").where(F.col("banned").isNull() | (F.col("batch") <= F.col("banned")))
+    assert spark_rows(s.user_click_count(spark)) == spark_rows(ads.user_click_counts(keyed))
+    assert spark_rows(s.blacklist(spark).select("user_id", F.col("banned_batch").cast("long"))) == \
+        spark_rows(bans.select("user_id", F.col("banned").cast("long")))
+    assert spark_rows(s.ad_stat(spark)) == spark_rows(ads.ad_stat(clean))
+    assert spark_rows(s.click_trend(spark)) == spark_rows(ads.click_trend(clean))
+    assert spark_rows(s.province_top3(spark)) == \
+        spark_rows(ads.province_top(ads.province_rollup(ads.ad_stat(clean))))
