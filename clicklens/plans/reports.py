@@ -344,18 +344,30 @@ def ad_click_last_hour(spark: SparkSession, root: str, threshold: int = ads.DEFA
     return ads.click_trend(ads.clicks_before(clean, as_of))
 
 
-def approx_daily_active_users(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+# Sketch size 2^14 registers: about 0.8% relative error once a group is large; small groups are
+# held as exact hash lists, so their counts are exact up to rare hash collisions.
+HLL_LG_K = 14
+
+
+def _distinct_estimate(col: str, lg_k: int = HLL_LG_K):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_daily_active_users(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Distinct users per action day, from mergeable HLL sketches."""
     typed = actions_ingest(spark, root)
     return (typed.groupBy(F.to_date("action_time").alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+            .agg(_distinct_estimate("user_id", lg_k).alias("users_estimate")))
 
 
-def approx_daily_sessions(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_sessions(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Distinct sessions per action day (a session crossing midnight counts on both days)."""
     typed = actions_ingest(spark, root)
     return (typed.groupBy(F.to_date("action_time").alias("day"))
-            .agg(F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate")))
+            .agg(_distinct_estimate("session_id", lg_k).alias("sessions_estimate")))
 
 
-def approx_ad_unique_users(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_ad_unique_users(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Distinct clicking users per day and ad, banned users included."""
     return (_keyed(spark, root).groupBy("date", "ad_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+            .agg(_distinct_estimate("user_id", lg_k).alias("users_estimate")))
