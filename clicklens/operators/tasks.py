@@ -98,13 +98,19 @@ class InvalidTask(ValueError):
 
 
 def load_filters(params: DataFrame, task_id: int | None = None, task_type: str | None = None,
-                 need_flow: bool = False) -> list[TaskFilter]:
+                 need_flow: bool = False, strict: bool = True) -> list[TaskFilter]:
     """Valid tasks as driver-side filters.
 
     With ``task_id`` the task must exist and be valid (and have a flow when
-    ``need_flow``), else ``InvalidTask``.  Without it, every valid task of
-    ``task_type`` (any type when None) is returned, at most ``MAX_TASKS``.
+    ``need_flow``), else ``InvalidTask`` — or, when not ``strict``, an empty
+    list.  Without it, every valid task of ``task_type`` (any type when None)
+    is returned, at most ``MAX_TASKS``.
     """
+    if not strict:
+        try:
+            return load_filters(params, task_id, task_type, need_flow, strict=True)
+        except InvalidTask:
+            return []
     sel = params
     if task_id is not None:
         sel = sel.where(F.col("task_id") == F.lit(task_id))

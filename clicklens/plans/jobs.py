@@ -33,7 +33,7 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
     Returns the saved ``session_aggr_stat`` rows of the tasks run.
     """
     out = results_root(spark, out)
-    filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "session")
+    filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "session", strict=True)
     ids = [f.task_id for f in filters]
     if not filters:
         return reports.session_aggr_stat(spark, root, task_type="session")
@@ -59,7 +59,8 @@ def page_conversion_job(spark: SparkSession, root: str, task_id: int | None = No
                         out: str | None = None) -> DataFrame:
     """Packed page conversion rates of one page task (or every valid page task), saved by task."""
     out = results_root(spark, out)
-    filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "page", need_flow=True)
+    filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "page", need_flow=True,
+                                   strict=True)
     if not filters:
         return reports.page_conversion_all_tasks(spark, root)
     acts = reports.task_cohort(spark, root, filters)
@@ -78,7 +79,7 @@ def hot_products_job(spark: SparkSession, root: str, task_id: int | None = None,
                      out: str | None = None) -> DataFrame:
     """Top 3 products per sales area of one product task (or every valid one), saved by task."""
     out = results_root(spark, out)
-    filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "product")
+    filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "product", strict=True)
     if not filters:
         return reports.hot_products_all_tasks(spark, root)
     prods = tables.products(spark, root)

@@ -24,8 +24,9 @@ DEFAULT_SEED = 42
 # -- shared building blocks -------------------------------------------------
 
 def task_filters(spark: SparkSession, root: str, task_id: int | None = None, task_type: str | None = None,
-                 need_flow: bool = False) -> list[TaskFilter]:
-    return load_filters(decode_tasks(tables.tasks(spark, root)), task_id, task_type, need_flow)
+                 need_flow: bool = False, strict: bool = False) -> list[TaskFilter]:
+    """The selected valid tasks; a named task that is unknown or invalid selects none (or raises when ``strict``)."""
+    return load_filters(decode_tasks(tables.tasks(spark, root)), task_id, task_type, need_flow, strict)
 
 
 def task_id_rows(spark: SparkSession, filters: list[TaskFilter]) -> DataFrame:
@@ -37,8 +38,17 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
+COHORT_DDL = ("task_id int, user_id bigint, session_id string, page_id bigint, action_time timestamp_ntz, "
+              "search_keyword string, click_category_id bigint, click_product_id bigint, "
+              "order_category_ids string, order_product_ids string, pay_category_ids string, "
+              "pay_product_ids string")
+
+
 def task_cohort(spark: SparkSession, root: str, filters: list[TaskFilter], **kw) -> DataFrame:
-    """Cohort action rows of the given tasks, read from ``root``."""
+    """Cohort action rows of the given tasks, read from ``root`` (no rows when no task is selected)."""
+    if not filters:
+        carry = "".join(f", {c} string" for c in kw.get("carry", ()))
+        return _empty(spark, COHORT_DDL + carry)
     return cohort.cohort_actions(tables.raw_actions(spark, root), tables.users(spark, root), filters, **kw)
 
 
@@ -78,6 +88,8 @@ def city_area_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def user_cohort(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     filters = task_filters(spark, root, task_id)
+    if not filters:
+        return _empty(spark, "task_id int, user_id bigint")
     return cohort.user_cohort(tables.users(spark, root), filters).select("task_id", "user_id")
 
 
@@ -87,6 +99,8 @@ def cohort_actions(spark: SparkSession, root: str, task_id: int | None = None) -
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     filters = task_filters(spark, root)
+    if not filters:
+        return _empty(spark, "task_id int, users bigint, active_users bigint, sessions bigint, actions bigint")
     users = tables.users(spark, root)
     matched = cohort.user_cohort(users, filters)
     acts = task_cohort(spark, root, filters)

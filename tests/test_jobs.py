@@ -51,3 +51,10 @@ def test_page_and_product_jobs_match_reference(spark, tmp_path):
     hot = jobs.hot_products_job(spark, ROOT, task_id=33, out=str(tmp_path / "r"))
     want = [r for r in duck_rows(con, reference_sql("hot_products_all_tasks")) if r[0] == 33]
     assert spark_rows(hot) == want and want
+
+
+def test_reports_give_no_rows_for_unknown_or_invalid_tasks(spark):
+    for fn in (reports.user_cohort, reports.cohort_actions, reports.session_aggr_stat,
+               reports.page_split_convert_rate, reports.area_top3_products):
+        for task_id in (2, 999):
+            assert fn(spark, ROOT, task_id=task_id).count() == 0
