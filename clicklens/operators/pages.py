@@ -22,6 +22,7 @@ def flow_steps(spark: SparkSession, filters: list[TaskFilter]) -> DataFrame:
 
 def page_views(cohort: DataFrame, steps: DataFrame) -> DataFrame:
     pages = steps.select("task_id", "page_id").distinct()
+    # The flow pages come from the task parameters (at most MAX_TASKS flows), so broadcasting is safe.
     counted = (cohort.join(F.broadcast(pages), ["task_id", "page_id"], "left_semi")
                .groupBy("task_id", "page_id").agg(F.count(F.lit(1)).alias("views")))
     return (steps.join(counted, ["task_id", "page_id"], "left")

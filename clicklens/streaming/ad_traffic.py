@@ -321,7 +321,7 @@ def start_blacklist(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
 
 def _clean_stream(stream: DataFrame, banned: DataFrame | None, zone: str, horizon: str) -> DataFrame:
     clicks = ads.with_time_keys(ads.parsed_clicks(deduplicated(stream, horizon), dedupe=False), zone)
-    return clicks if banned is None else ads.without_blacklisted(clicks, F.broadcast(banned.select("user_id")))
+    return clicks if banned is None else ads.without_blacklisted(clicks, banned.select("user_id"))
 
 
 def running_ad_stat(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE,
@@ -340,7 +340,7 @@ def running_click_trend(stream: DataFrame, banned: DataFrame | None = None, zone
     clicks = (ads.parsed_clicks(stream, dedupe=False).withWatermark("ts", lateness)
               .dropDuplicatesWithinWatermark(ads.MESSAGE_KEY))
     if banned is not None:
-        clicks = ads.without_blacklisted(clicks, F.broadcast(banned.select("user_id")))
+        clicks = ads.without_blacklisted(clicks, banned.select("user_id"))
     minutes = clicks.groupBy(F.window("ts", "1 minute").alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     local = wall_clock_in_zone(F.col("w.start"), zone)
     return minutes.select(hour_key(local).alias("hour"), minute_key(local).alias("minute"), "ad_id", "click_count")
