@@ -6,6 +6,7 @@ from tests.factories import actions, users
 
 
 def test_time_rule_splits_rows_exactly(spark):
+    # made-up action times, most of them deliberately malformed
     times = ["2026-03-05 01:02:03", "2026-02-30 01:02:03", "2026-3-5 01:02:03", "2026-03-05 24:00:00",
              "2026-03-05 23:59:60", "2026-03-05T01:02:03Z", None, "2026/03/05 01:02", " 2026-03-05 01:02:03",
              "2026-03-05 01:02:03.5", "2026-03-05 01:02:03"]
@@ -36,6 +37,7 @@ def _params(spark, rows):
 
 
 def test_task_param_validation(spark):
+    # made-up task parameters, some deliberately malformed or incomplete
     p = _params(spark, [
         ("session", '{"ages": [20, 30], "genders": ["男"], "key_words": ["x"]}'),
         ("session", '{"ages": [25]}'),
