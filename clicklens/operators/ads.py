@@ -124,6 +124,24 @@ def click_trend(clean_keyed: DataFrame) -> DataFrame:
     return clean_keyed.groupBy("hour", "minute", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
+def sliding_window_totals(clicks: DataFrame, length_minutes: int = 60) -> DataFrame:
+    """Clicks per ad in every ``length_minutes`` window advanced by one minute, windows [start, end).
+
+    Clicks are first counted per ad and event minute; each minute total is then
+    added to the ``length_minutes`` windows containing it, so the expansion
+    works on minute totals, not on every click.  Equals grouping by
+    ``window(ts, length, '1 minute')``; windows without clicks have no row.
+    """
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / 60) * 60)
+    totals = clicks.groupBy("ad_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    starts = totals.select("ad_id", "n", F.explode(F.sequence(F.lit(0), F.lit(length_minutes - 1))).alias("k"),
+                           "minute")
+    starts = starts.select("ad_id", "n", (F.col("minute") - F.make_dt_interval(mins=F.col("k"))).alias("window_start"))
+    return (starts.groupBy("window_start", "ad_id").agg(F.sum("n").cast("long").alias("click_count"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {length_minutes} MINUTES"))
+                    .alias("window_end"), "ad_id", "click_count"))
+
+
 def clicks_before(clicks: DataFrame, as_of: dt.datetime, minutes: int = 60) -> DataFrame:
     """Clicks with ``ts`` in [as_of − minutes, as_of); ``as_of`` is an aware or UTC instant."""
     if as_of.tzinfo is None:

@@ -339,6 +339,12 @@ def ad_click_trend(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_
     return ads.click_trend(_clean_keyed(spark, root, threshold))
 
 
+def ad_click_trend_windows(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
+                           length_minutes: int = 60) -> DataFrame:
+    """Clean clicks per ad in every 60-minute event-time window advanced each minute."""
+    return ads.sliding_window_totals(_clean_keyed(spark, root, threshold), length_minutes)
+
+
 def latest_click_minute(clicks: DataFrame) -> dt.datetime | None:
     """The whole minute just after the last click (UTC), or None without clicks."""
     last = clicks.agg(F.max(F.unix_micros("ts")).alias("m")).first()["m"]

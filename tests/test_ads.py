@@ -83,3 +83,15 @@ def test_rejects_and_parsed_cover_every_message(spark):
     total = ads.parsed_clicks(df).count() + ads.rejected_clicks(df).count()
     assert total == df.select("topic_partition", "log_offset").distinct().count()
     assert ads.parsed_clicks(df).where(F.col("ts").isNull()).count() == 0
+
+
+def test_sliding_windows_equal_native_window_grouping(spark):
+    lines = [f"{MS + s * 1000} p c {u} {ad}" for s, u, ad in
+             [(0, 1, 1), (59, 2, 1), (60, 1, 1), (3599, 3, 2), (3600, 1, 1), (7300, 2, 2), (-1, 4, 1)]]
+    clicks = ads.parsed_clicks(log(spark, lines))
+    got = ads.sliding_window_totals(clicks, 60)
+    native = (clicks.groupBy(F.window("ts", "60 minutes", "1 minute").alias("w"), "ad_id")
+              .agg(F.count(F.lit(1)).alias("click_count"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id",
+                      "click_count"))
+    assert sorted(got.collect()) == sorted(native.collect())
