@@ -38,19 +38,22 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
     if not filters:
         return reports.session_aggr_stat(spark, root, task_type="session")
     acts = reports.task_cohort(spark, root, filters).persist(StorageLevel.MEMORY_AND_DISK)
+    profiles = sessions.session_profiles(acts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        metrics = sessions.session_metrics(acts).persist(StorageLevel.MEMORY_AND_DISK)
-        stat = sessions.session_shares(metrics, key_rows=reports.task_id_rows(spark, filters))
-        sample = sampling.session_sample(metrics, n, seed)
+        stat = sessions.session_shares(profiles, key_rows=reports.task_id_rows(spark, filters))
+        sample = sampling.session_sample(profiles, n, seed)
+        extract = profiles.join(sample.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi") \
+            .select("task_id", "session_id", "start_time", "end_time", "search_keywords")
         sampled = sampling.rows_of_sessions(acts, sample)
         top = categories.top_categories(categories.category_funnel(acts))
         top_sessions = categories.top_category_sessions(categories.category_session_clicks(acts), top)
         write_task_partitions(stat, f"{out}/session_aggr_stat")
-        write_task_partitions(sessions.session_summary(sampled), f"{out}/session_random_extract")
+        write_task_partitions(extract, f"{out}/session_random_extract")
         write_task_partitions(sampled.select(*COHORT_COLUMNS), f"{out}/session_detail")
         write_task_partitions(top, f"{out}/top10_category")
         write_task_partitions(top_sessions, f"{out}/top10_category_session")
     finally:
+        profiles.unpersist()
         acts.unpersist()
     return read_task_table(spark, f"{out}/session_aggr_stat", SESSION_AGGR_STAT_COLUMNS, ids)
 

@@ -165,9 +165,10 @@ def session_sample(spark: SparkSession, root: str, task_id: int | None = None,
 
 def session_random_extract(spark: SparkSession, root: str, task_id: int | None = None,
                            n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    acts = cohort_of_task(spark, root, task_id)[1]
-    sample = sampling.session_sample(sessions.session_metrics(acts), n, seed)
-    return sessions.session_summary(sampling.rows_of_sessions(acts, sample))
+    profiles = sessions.session_profiles(cohort_of_task(spark, root, task_id)[1])
+    sample = sampling.session_sample(profiles, n, seed)
+    return (profiles.join(sample.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
+            .select("task_id", "session_id", "start_time", "end_time", "search_keywords"))
 
 
 def session_detail(spark: SparkSession, root: str, task_id: int | None = None,
