@@ -52,46 +52,62 @@ def _execute(spark: SparkSession, url: str, properties: dict[str, str], statemen
         conn.close()
 
 
+def _q(name: str, dialect: str) -> str:
+    return f"`{name}`" if dialect == "mysql" else f'"{name}"'
+
+
+def replace_task_sql(table: str, staging: str, cols: list[str], task_ids: list[int],
+                     dialect: str = "standard") -> list[str]:
+    """Delete the tasks' old rows, then insert the staged ones (run in one transaction)."""
+    ids = ", ".join(str(int(t)) for t in task_ids) or "NULL"
+    names = ", ".join(_q(c, dialect) for c in cols)
+    return [f"DELETE FROM {table} WHERE {_q('task_id', dialect)} IN ({ids})",
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"]
+
+
+def upsert_sql(table: str, staging: str, cols: list[str], keys: list[str], dialect: str = "standard") -> str:
+    """Existing keys take the staged values, new keys are inserted."""
+    values = [c for c in cols if c not in keys]
+    names = ", ".join(_q(c, dialect) for c in cols)
+    if dialect == "mysql":
+        sets = ", ".join(f"{_q(c, dialect)} = VALUES({_q(c, dialect)})" for c in values)
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
+    on = " AND ".join(f"t.{_q(k, dialect)} = s.{_q(k, dialect)}" for k in keys)
+    sets = ", ".join(f"{_q(c, dialect)} = s.{_q(c, dialect)}" for c in values)
+    ins = ", ".join(f"s.{_q(c, dialect)}" for c in cols)
+    return (f"MERGE INTO {table} t USING {staging} s ON {on} "
+            f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({ins})")
+
+
+def insert_missing_sql(table: str, staging: str, cols: list[str], keys: list[str],
+                       dialect: str = "standard") -> str:
+    """Insert the staged rows whose key the table lacks."""
+    names = ", ".join(f"s.{_q(c, dialect)}" for c in cols)
+    target = ", ".join(_q(c, dialect) for c in cols)
+    on = " AND ".join(f"t.{_q(k, dialect)} = s.{_q(k, dialect)}" for k in keys)
+    return (f"INSERT INTO {table} ({target}) SELECT {names} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})")
+
+
 def replace_task_rows(df: DataFrame, url: str, table: str, properties: dict[str, str],
-                      task_ids: list[int]) -> None:
+                      task_ids: list[int], dialect: str = "standard") -> None:
     """Stage ``df``, then in one transaction delete the tasks' old rows and insert the staged ones."""
     staging = f"{table}_staging"
     df.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    ids = ", ".join(str(int(t)) for t in task_ids) or "NULL"
-    cols = ", ".join(f'"{c}"' for c in df.columns)
-    _execute(df.sparkSession, url, properties, [
-        f"DELETE FROM {table} WHERE task_id IN ({ids})",
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
-    ])
+    _execute(df.sparkSession, url, properties, replace_task_sql(table, staging, df.columns, task_ids, dialect))
 
 
 def upsert_rows(df: DataFrame, url: str, table: str, properties: dict[str, str], keys: list[str],
-                dialect: str = "merge") -> None:
+                dialect: str = "standard") -> None:
     """Stage ``df`` and merge it into ``table``: existing keys get the staged values, new keys are added."""
     staging = f"{table}_staging"
     df.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    cols = df.columns
-    values = [c for c in cols if c not in keys]
-    quoted = ", ".join(f'"{c}"' for c in cols)
-    if dialect == "mysql":
-        sets = ", ".join(f"`{c}` = VALUES(`{c}`)" for c in values)
-        names = ", ".join(f"`{c}`" for c in cols)
-        sql = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
-    else:
-        on = " AND ".join(f't."{k}" = s."{k}"' for k in keys)
-        sets = ", ".join(f'"{c}" = s."{c}"' for c in values)
-        ins = ", ".join(f's."{c}"' for c in cols)
-        sql = (f"MERGE INTO {table} t USING {staging} s ON {on} "
-               f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({quoted}) VALUES ({ins})")
-    _execute(df.sparkSession, url, properties, [sql])
-
-
-def insert_missing(df: DataFrame, url: str, table: str, properties: dict[str, str], keys: list[str]) -> None:
-    """Stage ``df`` and insert only rows whose key the table lacks."""
+    _execute(df.sparkSession, url, properties, [upsert_sql(table, staging, df.columns, keys, dialect)])
+
+
+def insert_missing(df: DataFrame, url: str, table: str, properties: dict[str, str], keys: list[str],
+                   dialect: str = "standard") -> None:
+    """Stage the distinct rows of ``df`` and insert only those whose key the table lacks."""
     staging = f"{table}_staging"
     df.dropDuplicates(keys).write.jdbc(url, staging, mode="overwrite", properties=properties)
-    cols = ", ".join(f'"{c}"' for c in df.columns)
-    on = " AND ".join(f't."{k}" = s."{k}"' for k in keys)
-    _execute(df.sparkSession, url, properties, [
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})"])
+    _execute(df.sparkSession, url, properties, [insert_missing_sql(table, staging, df.columns, keys, dialect)])
