@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock datetime (an aware one is taken in UTC).
+
+    Built from text, so neither the driver's local zone nor the session zone shifts it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_wall_clock(text: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss` text → TIMESTAMP_NTZ, or null unless exact and a real calendar time.
 

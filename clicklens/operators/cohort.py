@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from clicklens.functions.times import ntz_literal
 from clicklens.operators.ingest import typed_actions
 from clicklens.operators.tasks import TaskFilter
 from clicklens.schemas import COHORT_COLUMNS
@@ -46,16 +47,12 @@ def user_predicate(f: TaskFilter) -> Column:
     return F.coalesce(_and(conds), F.lit(False))
 
 
-def _ntz(value: dt.datetime | None) -> Column:
-    return F.lit(None).cast(T.TimestampNTZType()) if value is None else F.lit(value).cast(T.TimestampNTZType())
-
-
 def time_predicate(f: TaskFilter, ts: Column) -> Column:
     conds = []
     if f.start_time is not None:
-        conds.append(ts >= _ntz(f.start_time))
+        conds.append(ts >= ntz_literal(f.start_time))
     if f.end_time is not None:
-        conds.append(ts <= _ntz(f.end_time))
+        conds.append(ts <= ntz_literal(f.end_time))
     return _and(conds)
 
 

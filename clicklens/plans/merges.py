@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clicklens.functions.times import ntz_literal
 from clicklens.operators import ads
 from clicklens.session import checkpoint_root
 from clicklens.sources import tables
@@ -23,22 +24,17 @@ def store_root(spark: SparkSession, name: str, store: str | None) -> str:
 
 
 def midpoint_cutoff(log: DataFrame) -> dt.datetime:
-    """The whole second halfway between the first and last arrival."""
-    row = log.agg(F.min(F.unix_micros(F.col("received_at").cast("timestamp"))).alias("lo"),
-                  F.max(F.unix_micros(F.col("received_at").cast("timestamp"))).alias("hi")).first()
-    mid = (row["lo"] + row["hi"]) // 2 // 1_000_000
-    return dt.datetime.fromtimestamp(mid, tz=dt.timezone.utc)
-
-
-def _ntz(when: dt.datetime):
-    if when.tzinfo is not None:
-        when = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(when).cast("timestamp_ntz")
+    """The whole second halfway between the first and last arrival, as a wall-clock time."""
+    row = log.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    if row["lo"] is None:
+        return dt.datetime(1970, 1, 1)
+    mid = row["lo"] + (row["hi"] - row["lo"]) // 2
+    return mid.replace(microsecond=0)
 
 
 def _split(log: DataFrame, cutoff: dt.datetime):
-    before = log.where(F.col("received_at") < _ntz(cutoff))
-    after = log.where(F.col("received_at") >= _ntz(cutoff))
+    before = log.where(F.col("received_at") < ntz_literal(cutoff))
+    after = log.where(F.col("received_at") >= ntz_literal(cutoff))
     return before, after
 
 
