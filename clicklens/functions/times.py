@@ -54,13 +54,15 @@ def wall_clock_in_zone(instant: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+# Keys are composed from the wall clock's fields, which are read without any zone;
+# date_format would pass through the session zone and shift times inside a DST gap.
 def day_key(local: Column) -> Column:
-    return F.date_format(local, "yyyyMMdd")
+    return F.format_string("%04d%02d%02d", F.year(local), F.month(local), F.dayofmonth(local))
 
 
 def hour_key(local: Column) -> Column:
-    return F.date_format(local, "yyyyMMddHH")
+    return F.format_string("%04d%02d%02d%02d", F.year(local), F.month(local), F.dayofmonth(local), F.hour(local))
 
 
 def minute_key(local: Column) -> Column:
-    return F.date_format(local, "mm")
+    return F.format_string("%02d", F.minute(local))

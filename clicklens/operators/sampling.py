@@ -106,7 +106,7 @@ def sample_actions_with_replacement(cohort: DataFrame, n: int = DEFAULT_SAMPLE_S
     starts = sizes.select("task_id", "hour", "bucket",
                           (F.sum("size").over(in_hour) - F.col("size")).alias("pos"))
 
-    hour_text = F.date_format(F.col("hour"), "yyyy-MM-dd HH:mm:ss")
+    hour_text = F.col("hour").cast("string")
     draws = (hours.where(F.col("quota") > 0)
              .select("task_id", "hour", "rows", hour_text.alias("__hour_text"),
                      F.explode(F.sequence(F.lit(1).cast("long"), F.col("quota"))).alias("draw"))
