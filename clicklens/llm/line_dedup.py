@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.text_blocks import TextBlock, mix, text_blocks
@@ -20,6 +20,11 @@ from clicklens.llm.text_blocks import TextBlock, mix, text_blocks
 SIMILARITY = 0.8
 #: Hash buckets in which words are counted; the counts only set the order, not the result.
 COUNT_BITS = 18
+#: Uses of a word from which the lines that meet on it are dealt into blocks.
+MEETING_LINES = 1 << 17
+#: Earlier lines, far more alike than needed, after which a line's pairs at one place are complete for a first check.
+ENOUGH = 2
+PAIRS_AT_ONCE = 1 << 18
 
 
 class Lines:
@@ -75,57 +80,145 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     return np.minimum(np.log2(counts + 1) * 64, 4095).astype(np.uint16)
 
 
-def _membership(keys: DataFrame) -> np.ndarray:
-    """Bitmap of 2**24 places that holds every ``key``; others may seem to be in it."""
-    place = F.shiftrightunsigned("key", 40)
-    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 40) & 63 as int))")).alias("bits")
+def _slot(doc_id, line):
+    """Place of a line in a bitmap of 2**24 bits; for columns and arrays alike."""
+    return (doc_id % (1 << 24) * 1_000_003 + line) % (1 << 24)
+
+
+def _membership(lines: DataFrame) -> np.ndarray:
+    """Bitmap that holds every ``doc_id`` and ``line``; others may seem to be in it."""
+    slot = (_slot(F.col("doc_id"), F.col("line")) + (1 << 24)) % (1 << 24)
+    found = (
+        lines.select(slot.alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+        .toArrow()
     )
-    found = words.toArrow()
     bitmap = np.zeros(1 << 18, dtype=np.uint64)
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def _least_overlap(a: Column | str, b: Column | str) -> Column:
+def _need(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Common words that two lines of the given sizes need."""
-    return F.ceil((F.col(a) + F.col(b)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-
-
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of line keys that share an early word and may be alike."""
-    entries = distinct.select("key", "size", "low", "high", F.posexplode("prefix").alias("at", "word"))
-    left, right = (entries.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "low", "high", "at")]) for side in "ab")
-    need = _least_overlap("size_a", "size_b")
-    ahead = F.least("at_a", "at_b") + 1 + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
-    apart = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
-    alike = (
-        (F.col("key_a") < F.col("key_b"))
-        & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-9)
-        & (ahead >= need)
-        & (apart <= F.col("size_a") + F.col("size_b") - 2 * need)
-    )
-    pairs = left.join(right, (left.word == right.word) & alike)
-    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    return np.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+
+
+def _early_words(lines: Lines, order: np.ndarray) -> pa.ListArray:
+    """Meeting places of every line: a hash of each early word in the high half, the word's position in the low half.
+
+    Lines that a very frequent word would gather are dealt into blocks, and each block
+    meets each other block apart.
+    """
+    # up to three words, only equal sets are alike enough
+    early = np.where(lines.sizes > 3, lines.sizes - np.ceil(SIMILARITY * lines.sizes - 1e-9).astype(int) + 1, 0)
+    line = np.repeat(np.arange(len(early)), early)
+    at = np.arange(len(line)) - np.repeat(np.cumsum(early) - early, early)
+    words = lines.words[lines.first[line] + at]
+    times = 2.0 ** (order[words >> np.uint64(64 - COUNT_BITS)] / 64.0)
+    blocks = np.maximum(times // MEETING_LINES, 1).astype(np.int64)
+    entry = np.repeat(np.arange(len(line)), blocks)
+    own = (lines.keys[line[entry]] % blocks[entry].astype(np.uint64)).astype(np.int64)
+    other = np.arange(len(entry)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    pair = (np.minimum(own, other) * blocks[entry] + np.maximum(own, other)).astype(np.uint64)
+    places = mix(words[entry] + pair) >> np.uint64(32) << np.uint64(32) | at[entry].astype(np.uint64)
+    counts = np.bincount(line[entry], minlength=len(early))
+    return _lists(places, np.cumsum(counts) - counts, counts)
+
+
+def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
+    """Lines and earlier ones at the same place that pass the size, position and sketch filters.
+
+    A line is done once ``enough`` earlier ones look far more alike than needed, so a large
+    group of near copies does not give all its pairs.  Such pairs are marked ``sure``.
+    """
+    doc, number = table["doc_id"].to_numpy(), table["line"].to_numpy()
+    order = np.lexsort((number, doc, table["place"].to_numpy()))
+    doc, number = doc[order], number[order]
+    place, size, at, low, high = (table[name].to_numpy()[order] for name in ("place", "size", "at", "low", "high"))
+    first = np.searchsorted(place, place, side="left")
+    found = np.zeros(len(place), dtype=np.int64)
+    later = np.arange(len(place))
+    step = 0
+    while len(later):
+        step += 1
+        later = later[later - step >= first[later]]
+        if enough:
+            later = later[found[later] < enough]
+        for cut in range(0, len(later), PAIRS_AT_ONCE):
+            b = later[cut : cut + PAIRS_AT_ONCE]
+            a = b - step
+            need = _need(size[a], size[b])
+            spare = size[a] + size[b] - 2 * need
+            apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+            keep = apart <= spare
+            a, b, need, sure = a[keep], b[keep], need[keep], (2 * apart <= spare)[keep]
+            keep = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9
+            keep &= np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b]) >= need
+            a, b, sure = a[keep], b[keep], sure[keep]
+            found[b] += sure
+            if len(a):
+                columns = [doc[b], number[b], doc[a], number[a], sure]
+                yield pa.record_batch([pa.array(column) for column in columns], PAIR)
+
+
+PAIR = ["doc_id", "line", "earlier_doc_id", "earlier_line", "sure"]
+
+
+def _candidates(entries: DataFrame, enough: int | None) -> DataFrame:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := [batch for batch in batches if len(batch)]:
+            yield from _pairs(pa.Table.from_batches(rows), enough)
+
+    found = entries.repartition("place").mapInArrow(meet, "doc_id bigint, line int, earlier_doc_id bigint, earlier_line int, sure boolean")
+    # a line has no pair with itself, though two of its words may share a place
+    different = (F.col("doc_id") != F.col("earlier_doc_id")) | (F.col("line") != F.col("earlier_line"))
+    return found.where(different).groupBy(*PAIR[:4]).agg(F.max("sure").alias("sure")).checkpoint()
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line`` of the lines of which a pair really has the similarity; reads the word sets of paired lines only."""
+    ends = F.explode(F.array(F.struct("doc_id", "line"), F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line").alias("line"))))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_membership(pairs.select(ends.alias("end")).select("end.*")))
+
+    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = np.zeros(1 << COUNT_BITS, dtype=np.uint16)
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for block in text_blocks(batch):
+                found = Lines(block, order)
+                doc = ids[found.row + block.first_row]
+                slot = _slot(doc, found.number)
+                hit = np.flatnonzero(bitmap.value[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1))
+                if len(hit):
+                    words = _lists(found.words, found.first[hit], found.sizes[hit])
+                    yield pa.record_batch([pa.array(doc[hit]), pa.array(found.number[hit].astype(np.int32)), words], ["doc_id", "line", "words"])
+
+    sets = docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>")
+    earlier = sets.toDF("earlier_doc_id", "earlier_line", "earlier_words")
+    both = pairs.join(sets, ["doc_id", "line"]).join(earlier, ["earlier_doc_id", "earlier_line"])
+    common = F.size(F.array_intersect("words", "earlier_words"))
+    alike = common >= SIMILARITY * (F.size("words") + F.size("earlier_words") - common) - 1e-9
+    return both.where(alike).select("doc_id", "line").distinct().checkpoint()
 
 
-def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All lines of ``docs`` that have words, and the similar pairs among the different ones.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines of ``docs`` that are like an earlier one, by ``doc_id``.
 
-    The first frame has ``doc_id``, ``line`` (0, 1, ...) and ``key``, equal for equal word
-    sets; the second has ``a`` and ``b``, keys of word sets with Jaccard similarity of
-    ``SIMILARITY`` or more, each pair once.
+    Lines are in the order of ``doc_id`` and their place in the text.  A line is repeated
+    if an earlier line has a word set of Jaccard similarity ``SIMILARITY`` or more, whether
+    or not that line is repeated itself; lines without words never are.  Returns a row for
+    each document with repeated lines: ``repeated``, their numbers from 0.  Rows that share
+    a ``doc_id`` are taken as copies; rows without one have no place.
     """
+    docs = docs.where("doc_id is not null")
     order = _rarity(docs)
-    spark = docs.sparkSession
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64())
             for block in text_blocks(batch):
                 lines = Lines(block, order)
-                # up to three words, only equal sets are alike enough
-                early = np.where(lines.sizes > 3, lines.sizes - np.ceil(SIMILARITY * lines.sizes - 1e-9).astype(int) + 1, 0)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": ids.take(pa.array(lines.row + block.first_row)),
@@ -134,80 +227,43 @@ def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                         "size": pa.array(lines.sizes.astype(np.int32)),
                         "low": pa.array(lines.sketch(0).view(np.int64)),
                         "high": pa.array(lines.sketch(1).view(np.int64)),
-                        "prefix": _lists(lines.words, lines.first, early),
+                        "early": _early_words(lines, order),
                     }
                 )
 
     lines = docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id bigint, line int, key bigint, size int, low bigint, high bigint, prefix array<bigint>"
+        scan, "doc_id bigint, line int, key bigint, size int, low bigint, high bigint, early array<bigint>"
     )
-    distinct = lines.dropDuplicates(["key"])
-    pairs = _candidates(distinct).checkpoint()
-    bitmap = spark.sparkContext.broadcast(_membership(pairs.select(F.explode(F.array("a", "b")).alias("key"))))
-
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = bitmap.value
-        for batch in batches:
-            for block in text_blocks(batch):
-                found = Lines(block, order)
-                place = found.keys >> np.uint64(40)
-                hit = np.flatnonzero(marked[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
-                if len(hit):
-                    words = _lists(found.words, found.first[hit], found.sizes[hit])
-                    yield pa.record_batch([pa.array(found.keys[hit].view(np.int64)), words], ["key", "words"])
-
-    sets = docs.select("text").mapInArrow(read_sets, "key bigint, words array<bigint>").dropDuplicates(["key"])
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a").join(
-        sets.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b"
+    place = F.struct("doc_id", "line")
+    shape = ["size", "low", "high", "early"]
+    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), *[F.first(name).alias(name) for name in shape])
+    entries = distinct.select("first.*", "size", "low", "high", F.explode("early").alias("early")).select(
+        F.shiftright("early", 32).cast("int").alias("place"),
+        F.col("early").bitwiseAND(0xFFFF_FFFF).cast("int").alias("at"),
+        *["doc_id", "line", "size", "low", "high"],
     )
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    similar = both.where(common >= SIMILARITY * (F.size("words_a") + F.size("words_b") - common) - 1e-9).select("a", "b")
-    return lines.select("doc_id", "line", "key"), similar
+    pairs = _candidates(entries, ENOUGH)
+    similar = _verified(docs, pairs)
+    # lines that were done early, yet none of their pairs holds: all their pairs are tried
+    open_lines = pairs.where("sure").select("doc_id", "line").distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
+    if not open_lines.isEmpty():
+        places = entries.join(open_lines, ["doc_id", "line"], "left_semi").select("place").distinct()
+        rest = _candidates(entries.join(places, "place", "left_semi"), None).join(open_lines, ["doc_id", "line"], "left_semi")
+        similar = similar.unionByName(_verified(docs, rest.checkpoint()))
+
+    keyed = lines.select("doc_id", "line", "key").checkpoint()
+    firsts = keyed.groupBy("key").agg(F.min(place).alias("first"))
+    later = similar.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("later"))
+    marked = keyed.join(firsts.join(later, "first", "left"), "key").where((place > F.col("first")) | F.col("later"))
+    return marked.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that are like an earlier one, all other columns as they were.
-
-    Lines are in the order of ``doc_id`` and their place in the text.  A line goes if an
-    earlier line has a word set of Jaccard similarity ``SIMILARITY`` or more, whether or
-    not that line stays.  Lines without words stay.  Adds ``lines``, ``removed_lines`` and
-    ``links``, the number of similar pairs of different lines that the text's own removed
-    or kept first lines are in; columns of these names are replaced.  Rows that share a
-    ``doc_id`` are taken as copies; rows without one keep all lines.  A null text stays null.
+    """``docs`` without the lines that :func:`repeated_lines` finds, all other columns as they were.
+
+    A null text stays null, and rows without ``doc_id`` keep all lines.
     """
-    docs = docs.drop("lines", "removed_lines", "links")
-    lines, similar = line_matches(docs.where("doc_id is not null"))
-    place = F.struct("doc_id", "line")
-    lines = lines.checkpoint()
-    firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
-    similar = similar.checkpoint()
-    ends = similar.select("a", "b").join(firsts.select(F.col("key").alias("a"), F.col("first").alias("first_a")), "a").join(
-        firsts.select(F.col("key").alias("b"), F.col("first").alias("first_b")), "b"
-    )
-    linked = (
-        ends.select(F.explode(F.array(F.struct(F.col("a").alias("key"), (F.col("first_a") > F.col("first_b")).alias("later")),
-                                      F.struct(F.col("b").alias("key"), (F.col("first_b") > F.col("first_a")).alias("later")))).alias("end"))
-        .groupBy("end.key")
-        .agg(F.count("*").alias("links"), F.max("end.later").alias("later"))
-    )
-    known = firsts.join(linked, "key", "left")
-    marked = lines.join(known, "key").where((place > F.col("first")) | F.col("later") | F.col("links").isNotNull())
-    gone = (place > F.col("first")) | F.coalesce("later", F.lit(False))
-    by_doc = marked.groupBy("doc_id").agg(
-        F.collect_set(F.when(gone, F.col("line"))).alias("gone"),
-        F.sum(F.when(place == F.col("first"), F.col("links"))).alias("links"),
-    )
-    parts = F.split("text", "\n", -1)
-    kept = F.filter(parts, lambda _, line: ~F.array_contains("gone", line))
-    return (
-        docs.join(by_doc, "doc_id", "left")
-        .withColumns(
-            {
-                "lines": F.size(parts),
-                "removed_lines": F.coalesce(F.size("gone"), F.lit(0)),
-                "links": F.coalesce("links", F.lit(0)),
-                "text": F.when(F.size("gone") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")),
-            }
-        )
-        .select(*docs.columns, "lines", "removed_lines", "links")
-    )
+    found = repeated_lines(docs).select("doc_id", F.col("repeated").alias("__repeated"))
+    kept = F.filter(F.split("text", "\n", -1), lambda _, line: ~F.array_contains("__repeated", line))
+    text = F.when(F.size("__repeated") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    return docs.join(found, "doc_id", "left").withColumn("text", text).select(docs.columns)

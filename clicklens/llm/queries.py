@@ -46,10 +46,15 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     return url_reputation.judge_pages(pages, outcomes, URL_RULES)
 
 
-def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without the lines that are like an earlier one."""
-    found = line_dedup.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "lines", "removed_lines", "links", "text")
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the numbers of its lines that are like an earlier one."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    none = F.array().cast("array<int>")
+    return (
+        documents.select("doc_id")
+        .join(line_dedup.repeated_lines(documents), "doc_id", "left")
+        .select("doc_id", F.coalesce("repeated", none).alias("repeated_lines"))
+    )
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
