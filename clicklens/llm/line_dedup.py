@@ -22,8 +22,8 @@ SIMILARITY = 0.8
 COUNT_BITS = 18
 #: Uses of a word from which the lines that meet on it are dealt into blocks.
 MEETING_LINES = 1 << 17
-#: Earlier lines, far more alike than needed, after which a line's pairs at one place are complete for a first check.
-ENOUGH = 2
+#: Earlier lines that may be alike after which a line's pairs at one place do for a first check.
+ENOUGH = 4
 PAIRS_AT_ONCE = 1 << 18
 
 
@@ -129,8 +129,8 @@ def _early_words(lines: Lines, order: np.ndarray) -> pa.ListArray:
 def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
     """Lines and earlier ones at the same place that pass the size, position and sketch filters.
 
-    A line is done once ``enough`` earlier ones look far more alike than needed, so a large
-    group of near copies does not give all its pairs.  Such pairs are marked ``sure``.
+    A line is done after ``enough`` such pairs, so a large group of near copies does not give
+    them all; the last pair of a line that is ``done`` says so.
     """
     doc, number = table["doc_id"].to_numpy(), table["line"].to_numpy()
     order = np.lexsort((number, doc, table["place"].to_numpy()))
@@ -152,17 +152,17 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
             spare = size[a] + size[b] - 2 * need
             apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
             keep = apart <= spare
-            a, b, need, sure = a[keep], b[keep], need[keep], (2 * apart <= spare)[keep]
+            a, b, need = a[keep], b[keep], need[keep]
             keep = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9
             keep &= np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b]) >= need
-            a, b, sure = a[keep], b[keep], sure[keep]
-            found[b] += sure
+            a, b = a[keep], b[keep]
+            found[b] += 1
             if len(a):
-                columns = [doc[b], number[b], doc[a], number[a], sure]
+                columns = [doc[b], number[b], doc[a], number[a], found[b] == enough]
                 yield pa.record_batch([pa.array(column) for column in columns], PAIR)
 
 
-PAIR = ["doc_id", "line", "earlier_doc_id", "earlier_line", "sure"]
+PAIR = ["doc_id", "line", "earlier_doc_id", "earlier_line", "done"]
 
 
 def _candidates(entries: DataFrame, enough: int | None) -> DataFrame:
@@ -170,10 +170,10 @@ def _candidates(entries: DataFrame, enough: int | None) -> DataFrame:
         if rows := [batch for batch in batches if len(batch)]:
             yield from _pairs(pa.Table.from_batches(rows), enough)
 
-    found = entries.repartition("place").mapInArrow(meet, "doc_id bigint, line int, earlier_doc_id bigint, earlier_line int, sure boolean")
+    found = entries.repartition("place").mapInArrow(meet, "doc_id bigint, line int, earlier_doc_id bigint, earlier_line int, done boolean")
     # a line has no pair with itself, though two of its words may share a place
     different = (F.col("doc_id") != F.col("earlier_doc_id")) | (F.col("line") != F.col("earlier_line"))
-    return found.where(different).groupBy(*PAIR[:4]).agg(F.max("sure").alias("sure")).checkpoint()
+    return found.where(different).groupBy(*PAIR[:4]).agg(F.max("done").alias("done")).checkpoint()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                     words = _lists(found.words, found.first[hit], found.sizes[hit])
                     yield pa.record_batch([pa.array(doc[hit]), pa.array(found.number[hit].astype(np.int32)), words], ["doc_id", "line", "words"])
 
-    sets = docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>")
+    sets = docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>").checkpoint()
     earlier = sets.toDF("earlier_doc_id", "earlier_line", "earlier_words")
     both = pairs.join(sets, ["doc_id", "line"]).join(earlier, ["earlier_doc_id", "earlier_line"])
     common = F.size(F.array_intersect("words", "earlier_words"))
@@ -214,16 +214,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null")
     order = _rarity(docs)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch], full: bool = True) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64())
             for block in text_blocks(batch):
                 lines = Lines(block, order)
+                place = {
+                    "doc_id": ids.take(pa.array(lines.row + block.first_row)),
+                    "line": pa.array(lines.number.astype(np.int32)),
+                    "key": pa.array(lines.keys.view(np.int64)),
+                }
                 yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": ids.take(pa.array(lines.row + block.first_row)),
-                        "line": pa.array(lines.number.astype(np.int32)),
-                        "key": pa.array(lines.keys.view(np.int64)),
+                    place
+                    if not full
+                    else place
+                    | {
                         "size": pa.array(lines.sizes.astype(np.int32)),
                         "low": pa.array(lines.sketch(0).view(np.int64)),
                         "high": pa.array(lines.sketch(1).view(np.int64)),
@@ -231,9 +236,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    lines = docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id bigint, line int, key bigint, size int, low bigint, high bigint, early array<bigint>"
-    )
+    names = "doc_id bigint, line int, key bigint"
+    texts = docs.select("doc_id", "text")
+    lines = texts.mapInArrow(scan, f"{names}, size int, low bigint, high bigint, early array<bigint>")
     place = F.struct("doc_id", "line")
     shape = ["size", "low", "high", "early"]
     distinct = lines.groupBy("key").agg(F.min(place).alias("first"), *[F.first(name).alias(name) for name in shape])
@@ -245,13 +250,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = _candidates(entries, ENOUGH)
     similar = _verified(docs, pairs)
     # lines that were done early, yet none of their pairs holds: all their pairs are tried
-    open_lines = pairs.where("sure").select("doc_id", "line").distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
+    open_lines = pairs.where("done").select("doc_id", "line").distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
         places = entries.join(open_lines, ["doc_id", "line"], "left_semi").select("place").distinct()
         rest = _candidates(entries.join(places, "place", "left_semi"), None).join(open_lines, ["doc_id", "line"], "left_semi")
         similar = similar.unionByName(_verified(docs, rest.checkpoint()))
 
-    keyed = lines.select("doc_id", "line", "key").checkpoint()
+    keyed = texts.mapInArrow(lambda batches: scan(batches, full=False), names).checkpoint()
     firsts = keyed.groupBy("key").agg(F.min(place).alias("first"))
     later = similar.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("later"))
     marked = keyed.join(firsts.join(later, "first", "left"), "key").where((place > F.col("first")) | F.col("later"))
