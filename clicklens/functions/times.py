@@ -33,7 +33,7 @@ def parse_wall_clock(text: Column) -> Column:
 
 def is_wall_clock(text: Column) -> Column:
     """True when ``text`` is exactly a real `yyyy-MM-dd HH:mm:ss` time (null text gives false)."""
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull()
+    return (F.length(text) == 19) & F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull()
 
 
 def wall_clock_of_valid(text: Column) -> Column:

@@ -21,9 +21,8 @@ MESSAGE_KEY = ["topic_partition", "log_offset"]
 TOP_ADS = 3
 
 _INT = r"^[+-]?[0-9]+$"
-# Event times must fall in years 1 to 9999.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# The most milliseconds, before or after 1970, that a timestamp can hold.
+MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def _fields(value: Column) -> Column:
@@ -45,7 +44,7 @@ def with_parsed_fields(log: DataFrame) -> DataFrame:
     parts = F.col("__parts")
     ms, user, ad = _as_long(F.get(parts, 0)), _as_long(F.get(parts, 3)), _as_long(F.get(parts, 4))
     reason = (F.when(parts.isNull() | (F.size(parts) < 5), F.lit("too_few_fields"))
-              .when(ms.isNull() | ~ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.lit("bad_time"))
+              .when(ms.isNull() | ~ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.lit("bad_time"))
               .when(user.isNull(), F.lit("bad_user"))
               .when(ad.isNull(), F.lit("bad_ad")))
     fields = F.struct(ms.alias("ms"), F.get(parts, 1).alias("province"), F.get(parts, 2).alias("city"),

@@ -1,9 +1,8 @@
 """Batch jobs that save task-tagged result tables.
 
 A job looks up and validates its task(s), computes every output from one
-persisted cohort, and writes each output partitioned by ``task_id``.  A re-run
-replaces only the tasks it ran; a failed write leaves the earlier rows in place
-because partition replacement happens at job commit.
+persisted cohort, and publishes them together as one run.  A re-run replaces all
+rows of the tasks it ran; a failed one leaves the earlier rows in place.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from clicklens.plans import reports
 from clicklens.schemas import ACTION_COLUMNS, COHORT_COLUMNS
 from clicklens.session import checkpoint_root
 from clicklens.sources import tables
-from clicklens.sources.store import read_task_table, write_task_partitions
+from clicklens.sources.store import TaskRuns
 
 SESSION_AGGR_STAT_COLUMNS = ["task_id", "session_count"] + SHARE_COLUMNS
 
@@ -26,6 +25,13 @@ def results_root(spark: SparkSession, out: str | None) -> str:
     return out.rstrip("/") if out else f"{checkpoint_root(spark)}/results"
 
 
+def _saved(spark: SparkSession, folder: str, name: str, rows: DataFrame, filters: list) -> DataFrame:
+    """Publish one table as a run of its tasks and return what is saved."""
+    ids, runs = [f.task_id for f in filters], TaskRuns(spark, folder)
+    runs.publish({name: rows}, ids)
+    return runs.read(name, rows.schema, ids)
+
+
 def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = None, out: str | None = None,
                          n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = reports.DEFAULT_SEED) -> DataFrame:
     """Session analysis of one task (or every valid session task), saved as five task-tagged tables.
@@ -47,15 +53,15 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
         sampled = sampling.rows_of_sessions(acts, sample)
         top = categories.top_categories(categories.category_funnel(acts))
         top_sessions = categories.top_category_sessions(categories.category_session_clicks(acts), top)
-        write_task_partitions(stat, f"{out}/session_aggr_stat")
-        write_task_partitions(extract, f"{out}/session_random_extract")
-        write_task_partitions(sampled.select(*COHORT_COLUMNS), f"{out}/session_detail")
-        write_task_partitions(top, f"{out}/top10_category")
-        write_task_partitions(top_sessions, f"{out}/top10_category_session")
+        saved = {"session_aggr_stat": stat.select(*SESSION_AGGR_STAT_COLUMNS), "session_random_extract": extract,
+                 "session_detail": sampled.select(*COHORT_COLUMNS), "top10_category": top,
+                 "top10_category_session": top_sessions}
+        runs = TaskRuns(spark, f"{out}/session_analysis")
+        runs.publish(saved, ids)
     finally:
         profiles.unpersist()
         acts.unpersist()
-    return read_task_table(spark, f"{out}/session_aggr_stat", SESSION_AGGR_STAT_COLUMNS, ids)
+    return runs.read("session_aggr_stat", saved["session_aggr_stat"].schema, ids)
 
 
 def page_conversion_job(spark: SparkSession, root: str, task_id: int | None = None,
@@ -69,9 +75,7 @@ def page_conversion_job(spark: SparkSession, root: str, task_id: int | None = No
     acts = reports.task_cohort(spark, root, filters)
     packed = pages.packed_convert_rate(pages.split_convert_rate(
         pages.page_views(acts, pages.flow_steps(spark, filters))))
-    write_task_partitions(packed, f"{out}/page_split_convert_rate")
-    return read_task_table(spark, f"{out}/page_split_convert_rate", ["task_id", "convert_rate"],
-                           [f.task_id for f in filters])
+    return _saved(spark, f"{out}/page_conversion", "page_split_convert_rate", packed.select("task_id", "convert_rate"), filters)
 
 
 HOT_PRODUCT_COLUMNS = ["task_id", "area", "area_level", "product_id", "city_names", "click_count",
@@ -87,8 +91,8 @@ def hot_products_job(spark: SparkSession, root: str, task_id: int | None = None,
         return reports.hot_products_all_tasks(spark, root)
     prods = tables.products(spark, root)
     top = products.area_top_products(reports.area_clicks(spark, root, filters), prods)
-    write_task_partitions(products.hot_products(top, prods), f"{out}/hot_products")
-    return read_task_table(spark, f"{out}/hot_products", HOT_PRODUCT_COLUMNS, [f.task_id for f in filters])
+    found = products.hot_products(top, prods).select(*HOT_PRODUCT_COLUMNS)
+    return _saved(spark, f"{out}/hot_products", "hot_products", found, filters)
 
 
 def actions_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
 """Stored result tables: task-tagged tables, versioned tables and batch-tagged logs.
 
-* Task-tagged tables are partitioned by ``task_id``; writing a task's rows
-  replaces only that task's partition (dynamic partition overwrite), so a
-  re-run never doubles rows and other tasks stay untouched.
-* A versioned table is a folder of complete versions ``v00000001``…; a new
-  version is written in full and only then named in ``_latest``, so readers
-  never see a half-written table.
+* Task-tagged tables are saved run by run; readers take each task's latest
+  complete run, so a re-run replaces all of a task's rows and other tasks stay
+  untouched.
+* A versioned table is a folder of versions ``v00000001``…; readers take the
+  highest one that Spark has finished, so they never see a half-written table
+  and a crash at any point leaves the version before current.
 * Batch logs hold one partition per micro-batch id, overwritten on replay,
   which makes stream sinks idempotent.
 """
@@ -26,30 +26,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def write_task_partitions(df: DataFrame, path: str) -> None:
-    """Replace the partitions of the tasks present in ``df``; other tasks' rows stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("task_id").parquet(path))
+def finished(spark: SparkSession, root: str, prefix: str, part: str = "") -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` under ``root`` (of their sub-folder ``part``) that Spark wrote to the end."""
+    fs, folder = _fs(spark, root)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    found = [name for name in names if name.startswith(prefix) and name[len(prefix):].isdigit()]
+    return [int(name[len(prefix):]) for name in found if path_exists(spark, f"{root}/{name}/{part}/_SUCCESS".replace("//_", "/_"))]
 
 
-def read_task_table(spark: SparkSession, path: str, columns: list[str],
-                    task_ids: list[int] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    if task_ids is not None:
-        df = df.where(F.col("task_id").isin(task_ids))
-    return df.select(F.col("task_id").cast("int").alias("task_id"), *[c for c in columns if c != "task_id"])
+class TaskRuns:
+    """Result tables of a job, saved run by run under ``root``.
+
+    A run writes all its tables to ``run=<n>`` and last the list of its tasks, which
+    publishes them at once.  A task's rows are those of its latest published run,
+    none included, so a re-run replaces everything and a failed one changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def publish(self, tables: dict[str, DataFrame], task_ids: list[int]) -> None:
+        run = max(finished(self.spark, self.root, "run=", "tasks"), default=0) + 1
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{self.root}/run={run}/{name}")
+        tasks = self.spark.createDataFrame([(task_id,) for task_id in task_ids], "task_id int")
+        tasks.write.mode("overwrite").parquet(f"{self.root}/run={run}/tasks")
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        runs = finished(self.spark, self.root, "run=", "tasks")
+        full = T.StructType([*schema.fields, T.StructField("run", T.IntegerType())])
+        if not runs:
+            return self.spark.createDataFrame([], full)
+        paths = [f"{self.root}/run={run}/{name}" for run in runs]
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+
+    def read(self, name: str, schema: T.StructType, task_ids: list[int] | None = None) -> DataFrame:
+        """The current rows of one table, of all tasks or those given."""
+        latest = self._read("tasks", T.StructType([T.StructField("task_id", T.IntegerType())])).groupBy("task_id").agg(F.max("run").alias("run"))
+        rows = self._read(name, schema)
+        if task_ids is not None:
+            rows = rows.where(F.col("task_id").isin(task_ids))
+        return rows.join(latest, ["task_id", "run"], "left_semi").select(*schema.names)
 
 
 class VersionedTable:
     """A table published as whole versions under ``root``."""
 
-    POINTER = "_latest"
-
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def latest_version(self) -> int:
-        return _read_pointer(self.spark, f"{self.root}/{self.POINTER}") or 0
+        return max(finished(self.spark, self.root, "v"), default=0)
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -61,10 +90,9 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
     def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, then point readers at it."""
+        """Write ``df`` as the next version, which is current once it is complete."""
         version = self.latest_version() + 1
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.version_path(version))
-        _write_pointer(self.spark, f"{self.root}/{self.POINTER}", version)
         return version
 
 
@@ -92,32 +120,6 @@ def replace_groups(target: DataFrame, fresh: DataFrame, group_keys: list[str],
     return kept.unionByName(fresh.select(*target.columns))
 
 
-def _read_pointer(spark: SparkSession, path: str) -> int | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        jio = spark.sparkContext._jvm.java.io
-        return int(jio.BufferedReader(jio.InputStreamReader(stream)).readLine().strip())
-    finally:
-        stream.close()
-
-
-def _write_pointer(spark: SparkSession, path: str, value: int) -> None:
-    """Replace a one-number pointer file by writing a sibling and renaming it over."""
-    fs, pointer = _fs(spark, path)
-    _, staged = _fs(spark, f"{path}.{value}.tmp")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(f"{value}\n", "utf-8"))
-    finally:
-        out.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(staged, pointer)
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Overwrite micro-batch ``batch_id``'s partition of a batch log (idempotent on replay)."""
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
@@ -137,8 +139,7 @@ class BatchLog:
     Batch *b* is written to ``gen=<c>/batch_id=<b>/`` (partitioned further by
     ``prune_col`` when given, so reads of a few days or hours skip the rest).
     Compaction at cut *c* folds every batch before *c* into
-    ``_snapshots/cut=<c>/`` and only then moves the ``_cut`` pointer; later
-    batches go to the new generation folder, so reads touch one snapshot and
+    ``_snapshots/cut=<c>/``, which counts once it is complete; later batches go to the new generation folder, so reads touch one snapshot and
     at most one generation of recent batches.  Snapshot rows keep the
     ``batch_id`` that produced them.
     """
@@ -151,17 +152,17 @@ class BatchLog:
         self.full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
     def cut(self) -> int:
-        return _read_pointer(self.spark, f"{self.root}/_cut") or 0
+        return max(finished(self.spark, f"{self.root}/_snapshots", "cut="), default=0)
 
     def _writer(self, df: DataFrame):
         w = df.write.mode("overwrite")
         return w.partitionBy(self.prune_col) if self.prune_col else w
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write batch ``batch_id``, one file per ``prune_col`` value (a micro-batch touches few of them)."""
+        """Write batch ``batch_id``, few files per ``prune_col`` value; several tasks share a large one."""
         out = (self.derive(df) if self.derive else df).select(*[f.name for f in self.schema.fields])
         if self.prune_col:
-            out = out.repartition(self.prune_col)
+            out = out.hint("rebalance", F.col(self.prune_col))
         self._writer(out).parquet(f"{self.root}/gen={self.cut()}/batch_id={batch_id}")
 
     def read(self, before: int | None = None, only: list | None = None, upto: int | None = None) -> DataFrame:
@@ -196,4 +197,3 @@ class BatchLog:
             return
         folded = fold(self.read(before=cut)).select(*[f.name for f in self.full.fields])
         self._writer(folded).parquet(f"{self.root}/_snapshots/cut={cut}")
-        _write_pointer(self.spark, f"{self.root}/_cut", cut)

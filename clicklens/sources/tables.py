@@ -16,22 +16,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema=None, spread: bool = True) -> DataFrame:
-    """Read one table; with ``spread``, a scan that splits into fewer tasks than the
-    cluster has cores (e.g. one large row group) is spread over all of them.
-
-    Large inputs already split into many tasks and are left alone; filters and
-    column pruning still reach the scan through the round-robin repartition.
-    """
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """Read one table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(root, name))
 
 
 def raw_actions(spark: SparkSession, root: str) -> DataFrame:

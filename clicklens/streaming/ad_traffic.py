@@ -1,7 +1,9 @@
 """The ad-click stream job and its standalone stateful queries.
 
-Redeliveries are dropped by a streaming de-duplication on the message key,
-bounded by a watermark on arrival time.  Per-user daily counts run as native
+Redeliveries are dropped by a streaming de-duplication on the message key.  It has no
+time limit, so a topic partition that lags for days loses nothing and a copy that
+comes days later still counts once; its state is one key per message, for which
+the RocksDB state store is made.  Per-user daily counts run as native
 stateful aggregations in update mode, so each micro-batch carries only the
 keys it changed, with their absolute totals.
 
@@ -38,8 +40,6 @@ from clicklens.operators import ads
 from clicklens.session import checkpoint_root
 from clicklens.sources.store import BatchLog
 
-DEDUPE_HORIZON = "1 day"
-
 USER_COUNT_KEYS = ["date", "user_id", "ad_id"]
 AD_STAT_KEYS = ["date", "province", "city", "ad_id"]
 TREND_KEYS = ["hour", "minute", "ad_id"]
@@ -72,12 +72,9 @@ TOP_SCHEMA = T.StructType([T.StructField("date", T.StringType()), T.StructField(
                            T.StructField("click_count", T.LongType())])
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop redelivered copies (same topic partition and offset) within ``horizon`` of arrival."""
-    return (stream.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("__arrival", horizon)
-            .dropDuplicatesWithinWatermark(ads.MESSAGE_KEY)
-            .drop("__arrival"))
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies (same topic partition and offset), however late they come."""
+    return stream.dropDuplicates(ads.MESSAGE_KEY)
 
 
 def latest_totals(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -158,14 +155,12 @@ FOLDS = {
     "click_trend": _fold_totals(TREND_KEYS + ["day"]),
     "province_top3": _latest_groups,
 }
-# Distinct days or hours a batch may touch before reads stop pruning by them.
-MAX_PRUNE_VALUES = 1000
 COMPACT_EVERY = 50
 
 
-def _values(df: DataFrame, col: str) -> list | None:
-    rows = df.select(col).distinct().limit(MAX_PRUNE_VALUES + 1).collect()
-    return None if len(rows) > MAX_PRUNE_VALUES else [r[0] for r in rows]
+def _values(df: DataFrame, col: str) -> list:
+    """The days a micro-batch touches."""
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
 def _add_to_latest(partial: DataFrame, prior_log: DataFrame, keys: list[str]) -> DataFrame:
@@ -238,10 +233,10 @@ def default_store(spark: SparkSession, name: str) -> str:
 
 def start_ad_traffic(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
                      threshold: int = ads.DEFAULT_THRESHOLD, zone: str = ads.DEFAULT_ZONE,
-                     trigger: dict | None = None, horizon: str = DEDUPE_HORIZON,
+                     trigger: dict | None = None,
                      compact_every: int = COMPACT_EVERY):
     """Start the full job; ``trigger`` defaults to a 2-second micro-batch."""
-    writer = (deduplicated(stream, horizon).writeStream
+    writer = (deduplicated(stream).writeStream
               .foreachBatch(AdTrafficSink(store, threshold, zone, compact_every))
               .option("checkpointLocation", checkpoint)
               .queryName(f"ad_traffic_{uuid.uuid4().hex[:8]}"))
@@ -251,9 +246,9 @@ def start_ad_traffic(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
 # -- standalone stateful queries --------------------------------------------
 
 def start_parsed_clicks(stream: DataFrame, out: str, rejects: str, checkpoint: str,
-                        trigger: dict | None = None, horizon: str = DEDUPE_HORIZON):
+                        trigger: dict | None = None):
     """Typed clicks and rejects to Parquet file sinks (exactly once through the sinks' commit logs)."""
-    deduped = deduplicated(stream, horizon)
+    deduped = deduplicated(stream)
     trigger = trigger or {"processingTime": "2 seconds"}
     q1 = (ads.parsed_clicks(deduped, dedupe=False).writeStream.format("parquet")
           .option("path", out).option("checkpointLocation", f"{checkpoint}/parsed").trigger(**trigger).start())
@@ -262,10 +257,9 @@ def start_parsed_clicks(stream: DataFrame, out: str, rejects: str, checkpoint: s
     return [q1, q2]
 
 
-def running_user_counts(stream: DataFrame, zone: str = ads.DEFAULT_ZONE,
-                        horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def running_user_counts(stream: DataFrame, zone: str = ads.DEFAULT_ZONE) -> DataFrame:
     """Native stateful per-day user and ad counts over all accepted clicks."""
-    clicks = ads.with_time_keys(ads.parsed_clicks(deduplicated(stream, horizon), dedupe=False), zone)
+    clicks = ads.with_time_keys(ads.parsed_clicks(deduplicated(stream), dedupe=False), zone)
     return clicks.groupBy(*USER_COUNT_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
 
 
@@ -282,13 +276,13 @@ class TotalsSink:
 
 
 def start_user_counts(stream: DataFrame, store: AdTrafficStore, checkpoint: str, zone: str = ads.DEFAULT_ZONE,
-                      trigger: dict | None = None, horizon: str = DEDUPE_HORIZON):
+                      trigger: dict | None = None):
     """Upsert absolute running totals each micro-batch; rejects go to their own file sink."""
     trigger = trigger or {"processingTime": "2 seconds"}
-    counts = running_user_counts(stream, zone, horizon)
+    counts = running_user_counts(stream, zone)
     q1 = (counts.writeStream.outputMode("update").foreachBatch(TotalsSink(store, "user_click_count"))
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
-    q2 = (ads.rejected_clicks(deduplicated(stream, horizon), dedupe=False).writeStream.format("parquet")
+    q2 = (ads.rejected_clicks(deduplicated(stream), dedupe=False).writeStream.format("parquet")
           .option("path", store.path("rejects_files")).option("checkpointLocation", f"{checkpoint}/rejects")
           .trigger(**trigger).start())
     return [q1, q2]
@@ -312,33 +306,26 @@ class BlacklistSink:
 
 def start_blacklist(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
                     threshold: int = ads.DEFAULT_THRESHOLD, zone: str = ads.DEFAULT_ZONE,
-                    trigger: dict | None = None, horizon: str = DEDUPE_HORIZON):
-    counts = running_user_counts(stream, zone, horizon)
+                    trigger: dict | None = None):
+    counts = running_user_counts(stream, zone)
     return (counts.writeStream.outputMode("update").foreachBatch(BlacklistSink(store, threshold))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 
-def _clean_stream(stream: DataFrame, banned: DataFrame | None, zone: str, horizon: str) -> DataFrame:
-    clicks = ads.with_time_keys(ads.parsed_clicks(deduplicated(stream, horizon), dedupe=False), zone)
+def _clean_stream(stream: DataFrame, banned: DataFrame | None, zone: str) -> DataFrame:
+    clicks = ads.with_time_keys(ads.parsed_clicks(deduplicated(stream), dedupe=False), zone)
     return clicks if banned is None else ads.without_blacklisted(clicks, banned.select("user_id"))
 
 
-def running_ad_stat(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE,
-                    horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def running_ad_stat(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE) -> DataFrame:
     """Native stateful per-day city and ad counts; ``banned`` is a fixed list (e.g. the stored blacklist at start)."""
-    return ads.ad_stat(_clean_stream(stream, banned, zone, horizon))
-
+    return ads.ad_stat(_clean_stream(stream, banned, zone))
 
-def running_click_trend(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE,
-                        lateness: str = "60 minutes") -> DataFrame:
-    """Native per-ad counts of event-time minutes; a minute's state is dropped once the watermark passes it.
 
-    One watermark on event time serves both the de-duplication and the window,
-    so clicks later than ``lateness`` behind the newest event time are not counted.
-    """
-    clicks = (ads.parsed_clicks(stream, dedupe=False).withWatermark("ts", lateness)
-              .dropDuplicatesWithinWatermark(ads.MESSAGE_KEY))
+def running_click_trend(stream: DataFrame, banned: DataFrame | None = None, zone: str = ads.DEFAULT_ZONE) -> DataFrame:
+    """Native per-ad counts of event-time minutes; clicks count whenever they arrive."""
+    clicks = ads.parsed_clicks(deduplicated(stream), dedupe=False)
     if banned is not None:
         clicks = ads.without_blacklisted(clicks, banned.select("user_id"))
     minutes = clicks.groupBy(F.window("ts", "1 minute").alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))

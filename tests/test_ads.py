@@ -95,3 +95,13 @@ def test_sliding_windows_equal_native_window_grouping(spark):
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id",
                       "click_count"))
     assert sorted(got.collect()) == sorted(native.collect())
+
+
+def test_an_unfinished_version_is_never_current(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (2,)], "user_id long")
+    table = VersionedTable(spark, str(tmp_path / "bans"), rows.schema)
+    table.publish(rows)
+    (tmp_path / "bans" / "v00000002").mkdir()
+    assert table.latest_version() == 1 and table.current().count() == 2
+    table.publish(rows.limit(1))
+    assert table.latest_version() == 2 and table.current().count() == 1

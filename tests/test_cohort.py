@@ -39,7 +39,7 @@ def test_time_filter_reaches_the_scan(spark, tmp_path):
     path = str(tmp_path / "user_visit_action.parquet")
     actions(spark, [{"user_id": 1}]).write.parquet(path)
     from clicklens.sources import tables
-    raw = tables.read_table(spark, str(tmp_path), "user_visit_action", spread=False)
+    raw = tables.read_table(spark, str(tmp_path), "user_visit_action")
     df = cohort.cohort_actions(raw, users(spark, [{"user_id": 1}]),
                                [TaskFilter(1, start_time=dt.datetime(2026, 3, 1))])
     plan = df._jdf.queryExecution().executedPlan().toString()

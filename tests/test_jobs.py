@@ -1,16 +1,15 @@
 """Saved job outputs: every table is written per task, and a re-run replaces only that task's rows."""
 
+from pyspark.sql import functions as F
+
 from clicklens.plans import jobs, reports
 from clicklens.plans.reference import reference_sql
+from clicklens.sources.store import TaskRuns
 from tests.compare import data_dir, duck, duck_rows, spark_rows
 
 ROOT = data_dir("sf0.001")
 
 
-def _saved(spark, out, name, task_id):
-    return spark_rows(spark.read.parquet(f"{out}/{name}").where(f"task_id = {task_id}"))
-
-
 def _reorder(df, cols):
     return spark_rows(df.select(*cols))
 
@@ -21,7 +20,8 @@ def test_session_job_saves_every_table_and_reruns_cleanly(spark, tmp_path):
     first = spark_rows(jobs.session_analysis_job(spark, ROOT, task_id=4, out=out))
     again = spark_rows(jobs.session_analysis_job(spark, ROOT, task_id=4, out=out))
     assert first == again == spark_rows(reports.session_aggr_stat(spark, ROOT, 4))
-    saved = spark.read.parquet(f"{out}/session_aggr_stat")
+    runs = TaskRuns(spark, f"{out}/session_analysis")
+    saved = runs.read("session_aggr_stat", reports.session_aggr_stat(spark, ROOT, 4).schema)
     assert sorted(r.task_id for r in saved.collect()) == [1, 4]
     checks = {
         "session_random_extract": reports.session_random_extract(spark, ROOT, 4),
@@ -30,7 +30,7 @@ def test_session_job_saves_every_table_and_reruns_cleanly(spark, tmp_path):
         "top10_category_session": reports.top10_category_session(spark, ROOT, 4),
     }
     for name, expected in checks.items():
-        stored = spark.read.parquet(f"{out}/{name}").where("task_id = 4")
+        stored = runs.read(name, expected.schema, [4])
         assert _reorder(stored, expected.columns) == spark_rows(expected), name
 
 
@@ -58,3 +58,17 @@ def test_reports_give_no_rows_for_unknown_or_invalid_tasks(spark):
                reports.page_split_convert_rate, reports.area_top3_products):
         for task_id in (2, 999):
             assert fn(spark, ROOT, task_id=task_id).count() == 0
+
+
+def test_a_run_replaces_all_rows_of_its_tasks_or_none(spark, tmp_path):
+    runs = TaskRuns(spark, str(tmp_path / "runs"))
+    one = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "task_id int, name string")
+    rows = lambda: {(r.task_id, r.name) for r in runs.read("names", one.schema).collect()}
+    runs.publish({"names": one.limit(0)}, [1])
+    assert rows() == set()
+    runs.publish({"names": one}, [1, 2])
+    # a run that stops before its tasks are listed
+    one.withColumn("name", F.lit("half")).write.parquet(f"{runs.root}/run=3/names")
+    assert rows() == {(1, "a"), (1, "b"), (2, "c")}
+    runs.publish({"names": one.limit(0)}, [1])
+    assert rows() == {(2, "c")}

@@ -7,9 +7,12 @@ import time
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from clicklens.plans import streams
+from clicklens.sources.streams import log_file_stream
 from clicklens.streaming import ad_traffic as at
+from tests.factories import log
 
 MS = 1772359200000  # 2026-03-01 10:00:00 UTC
 
@@ -149,3 +152,21 @@ def test_replay_of_the_log_by_day_matches_next_batch_model(spark, tmp_path):
     assert spark_rows(s.click_trend(spark)) == spark_rows(ads.click_trend(clean))
     assert spark_rows(s.province_top3(spark)) == \
         spark_rows(ads.province_top(ads.province_rollup(ads.ad_stat(clean))))
+
+
+def test_a_lagging_partition_and_a_late_copy_lose_and_add_nothing(spark, tmp_path):
+    """Made-up clicks: partition 1 is three days behind, and one message of partition 0 comes again at the end."""
+    ms = 1772323200000
+    line = lambda n: f"{ms + n} Hebei Handan {n} 1"
+    days = [F.expr(f"received_at + interval {n} days") for n in (0, 3, -1, 6)]
+    ahead, behind = log(spark, [line(1), line(2)]), log(spark, [line(3), line(4)], partition=1)
+    parts = [ahead, log(spark, [line(5)], start_offset=2).withColumn("received_at", days[1]), behind.withColumn("received_at", days[2]),
+             ahead.limit(1).withColumn("received_at", days[3])]
+    source = str(tmp_path / "log")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(source)
+    store = at.AdTrafficStore(str(tmp_path / "store"))
+    stream = log_file_stream(spark, source, 1)
+    at.run_to_end(at.start_ad_traffic(stream, store, str(tmp_path / "checkpoint"), trigger={"availableNow": True}))
+    assert sorted(r.user_id for r in store.parsed(spark).collect()) == [1, 2, 3, 4, 5]
+    assert store.ad_stat(spark).agg(F.sum("click_count")).first()[0] == 5
