@@ -22,7 +22,7 @@ SIMILARITY = 0.8
 COUNT_BITS = 18
 #: Uses of a word from which the lines that meet on it are dealt into blocks.
 MEETING_LINES = 1 << 17
-#: Earlier lines that may be alike after which a line's pairs at one place do for a first check.
+#: Very close earlier lines after which a line's pairs at one place do for a first check.
 ENOUGH = 4
 PAIRS_AT_ONCE = 1 << 18
 
@@ -129,8 +129,9 @@ def _early_words(lines: Lines, order: np.ndarray) -> pa.ListArray:
 def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
     """Lines and earlier ones at the same place that pass the size, position and sketch filters.
 
-    A line is done after ``enough`` such pairs, so a large group of near copies does not give
-    them all; the last pair of a line that is ``done`` says so.
+    A line is done after ``enough`` pairs that look three times as close as needed, so a large
+    group of near copies does not give all its pairs; the last pair of a line that is ``done``
+    says so.
     """
     doc, number = table["doc_id"].to_numpy(), table["line"].to_numpy()
     order = np.lexsort((number, doc, table["place"].to_numpy()))
@@ -152,13 +153,13 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
             spare = size[a] + size[b] - 2 * need
             apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
             keep = apart <= spare
-            a, b, need = a[keep], b[keep], need[keep]
+            a, b, need, close = a[keep], b[keep], need[keep], ((spare > 2) & (3 * apart <= spare))[keep]
             keep = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9
             keep &= np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b]) >= need
-            a, b = a[keep], b[keep]
-            found[b] += 1
+            a, b, close = a[keep], b[keep], close[keep]
+            found[b] += close
             if len(a):
-                columns = [doc[b], number[b], doc[a], number[a], found[b] == enough]
+                columns = [doc[b], number[b], doc[a], number[a], close & (found[b] == enough)]
                 yield pa.record_batch([pa.array(column) for column in columns], PAIR)
 
 
