@@ -129,7 +129,7 @@ def _early_words(lines: Lines, order: np.ndarray) -> pa.ListArray:
 def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
     """Lines and earlier ones at the same place that pass the size, position and sketch filters.
 
-    A line is done after ``enough`` pairs that look three times as close as needed, so a large
+    A line is done after ``enough`` pairs that look twice as close as needed, so a large
     group of near copies does not give all its pairs; the last pair of a line that is ``done``
     says so.
     """
@@ -153,7 +153,7 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
             spare = size[a] + size[b] - 2 * need
             apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
             keep = apart <= spare
-            a, b, need, close = a[keep], b[keep], need[keep], ((spare > 2) & (3 * apart <= spare))[keep]
+            a, b, need, close = a[keep], b[keep], need[keep], ((spare > 1) & (2 * apart <= spare))[keep]
             keep = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9
             keep &= np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b]) >= need
             a, b, close = a[keep], b[keep], close[keep]
