@@ -131,7 +131,7 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
 
     A line is done after ``enough`` pairs that look twice as close as needed, so a large
     group of near copies does not give all its pairs; the last pair of a line that is ``done``
-    says so.
+    says so.  ``slack`` is by how much a pair looks closer than needed.
     """
     doc, number = table["doc_id"].to_numpy(), table["line"].to_numpy()
     order = np.lexsort((number, doc, table["place"].to_numpy()))
@@ -154,16 +154,17 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
             apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
             keep = apart <= spare
             a, b, need, close = a[keep], b[keep], need[keep], ((spare > 1) & (2 * apart <= spare))[keep]
+            slack = (spare - apart)[keep].astype(np.int32)
             keep = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9
             keep &= np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b]) >= need
-            a, b, close = a[keep], b[keep], close[keep]
+            a, b, close, slack = a[keep], b[keep], close[keep], slack[keep]
             found[b] += close
             if len(a):
-                columns = [doc[b], number[b], doc[a], number[a], close & (found[b] == enough)]
+                columns = [doc[b], number[b], doc[a], number[a], slack, close & (found[b] == enough)]
                 yield pa.record_batch([pa.array(column) for column in columns], PAIR)
 
 
-PAIR = ["doc_id", "line", "earlier_doc_id", "earlier_line", "done"]
+PAIR = ["doc_id", "line", "earlier_doc_id", "earlier_line", "slack", "done"]
 
 
 def _candidates(entries: DataFrame, enough: int | None) -> DataFrame:
@@ -171,14 +172,26 @@ def _candidates(entries: DataFrame, enough: int | None) -> DataFrame:
         if rows := [batch for batch in batches if len(batch)]:
             yield from _pairs(pa.Table.from_batches(rows), enough)
 
-    found = entries.repartition("place").mapInArrow(meet, "doc_id bigint, line int, earlier_doc_id bigint, earlier_line int, done boolean")
+    found = entries.repartition("place").mapInArrow(meet, "doc_id bigint, line int, earlier_doc_id bigint, earlier_line int, slack int, done boolean")
     # a line has no pair with itself, though two of its words may share a place
     different = (F.col("doc_id") != F.col("earlier_doc_id")) | (F.col("line") != F.col("earlier_line"))
-    return found.where(different).groupBy(*PAIR[:4]).agg(F.max("done").alias("done")).checkpoint()
+    return found.where(different).groupBy(*PAIR[:4]).agg(F.max("slack").alias("slack"), F.max("done").alias("done")).checkpoint()
+
+
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line`` of the lines of which a pair really has the similarity, by their word ``sets``."""
+    earlier = sets.toDF("earlier_doc_id", "earlier_line", "earlier_words")
+    both = pairs.join(sets, ["doc_id", "line"]).join(earlier, ["earlier_doc_id", "earlier_line"])
+    common = F.size(F.array_intersect("words", "earlier_words"))
+    alike = common >= SIMILARITY * (F.size("words") + F.size("earlier_words") - common) - 1e-9
+    return both.where(alike).select("doc_id", "line").distinct()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` of the lines of which a pair really has the similarity; reads the word sets of paired lines only."""
+    """``doc_id`` and ``line`` of the lines of which a pair really has the similarity; reads the word sets of paired lines only.
+
+    The closest pair of each line is tried first, and the others only where that one fails.
+    """
     ends = F.explode(F.array(F.struct("doc_id", "line"), F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line").alias("line"))))
     bitmap = docs.sparkSession.sparkContext.broadcast(_membership(pairs.select(ends.alias("end")).select("end.*")))
 
@@ -196,11 +209,10 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                     yield pa.record_batch([pa.array(doc[hit]), pa.array(found.number[hit].astype(np.int32)), words], ["doc_id", "line", "words"])
 
     sets = docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>").checkpoint()
-    earlier = sets.toDF("earlier_doc_id", "earlier_line", "earlier_words")
-    both = pairs.join(sets, ["doc_id", "line"]).join(earlier, ["earlier_doc_id", "earlier_line"])
-    common = F.size(F.array_intersect("words", "earlier_words"))
-    alike = common >= SIMILARITY * (F.size("words") + F.size("earlier_words") - common) - 1e-9
-    return both.where(alike).select("doc_id", "line").distinct().checkpoint()
+    closest = F.max(F.struct("slack", "earlier_doc_id", "earlier_line")).alias("closest")
+    first = _alike(pairs.groupBy("doc_id", "line").agg(closest).select("doc_id", "line", "closest.*"), sets).checkpoint()
+    others = pairs.join(first, ["doc_id", "line"], "left_anti")
+    return first.unionByName(_alike(others, sets)).checkpoint()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
