@@ -8,7 +8,7 @@ that cannot reach the similarity, and the word sets of the rest are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,28 @@ COUNT_BITS = 18
 #: Uses of a word from which the lines that meet on it are dealt into blocks.
 MEETING_LINES = 1 << 17
 #: Very close earlier lines after which a line's pairs at one place do for a first check.
-ENOUGH = 4
+ENOUGH = 2
+#: Differing sketch bits below which long lines, too, are surely close: half of what unlike lines have.
+FEW_BITS = 32
 PAIRS_AT_ONCE = 1 << 18
 
 
 class Lines:
-    """The lines of a block with their distinct words in ``order``, a rank per hash bucket."""
+    """The lines of a block with their distinct words in ``order``, a rank per hash bucket.
 
-    def __init__(self, block: TextBlock, order: np.ndarray):
+    ``wanted`` picks lines by their row and number; by default all are taken.
+    """
+
+    def __init__(self, block: TextBlock, order: np.ndarray, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
         breaks = np.flatnonzero(block.data == 10)
+        row_lines = np.searchsorted(breaks, block.starts[:-1])
         line = np.searchsorted(breaks, block.words[0])
         hashes = block.word_hashes
+        if wanted:
+            every = np.arange(len(breaks) + 1)
+            row = np.searchsorted(row_lines, every, side="right") - 1
+            taken = wanted(row, every - row_lines[row])[line]
+            line, hashes = line[taken], hashes[taken]
         rank = order[hashes >> np.uint64(64 - COUNT_BITS)].astype(np.uint64)
         # a block has under 2**20 lines, ranks are under 2**12
         place = np.argsort(line.astype(np.uint64) << np.uint64(44) | rank << np.uint64(32) | hashes >> np.uint64(32))
@@ -43,7 +54,6 @@ class Lines:
         line, self.words = line[fresh], hashes[fresh]
         self.first = np.flatnonzero(np.diff(line, prepend=-1))
         self.sizes = np.diff(self.first, append=len(line))
-        row_lines = np.searchsorted(breaks, block.starts[:-1])
         line = line[self.first]
         self.row = np.searchsorted(row_lines, line, side="right") - 1
         self.number = line - row_lines[self.row]
@@ -153,9 +163,11 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
             spare = size[a] + size[b] - 2 * need
             apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
             keep = apart <= spare
-            a, b, need, close = a[keep], b[keep], need[keep], ((spare > 1) & (2 * apart <= spare))[keep]
+            a, b, need, close = a[keep], b[keep], need[keep], ((spare > 1) & (apart <= np.minimum(spare / 2, FEW_BITS)))[keep]
             slack = (spare - apart)[keep].astype(np.int32)
             keep = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b]) - 1e-9
+            # the first common word leaves room for the others in both lines
+            keep &= (size[a] - at[a] >= need) & (size[b] - at[b] >= need)
             keep &= np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b]) >= need
             a, b, close, slack = a[keep], b[keep], close[keep], slack[keep]
             found[b] += close
@@ -200,13 +212,15 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for block in text_blocks(batch):
-                found = Lines(block, order)
-                doc = ids[found.row + block.first_row]
-                slot = _slot(doc, found.number)
-                hit = np.flatnonzero(bitmap.value[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1))
-                if len(hit):
-                    words = _lists(found.words, found.first[hit], found.sizes[hit])
-                    yield pa.record_batch([pa.array(doc[hit]), pa.array(found.number[hit].astype(np.int32)), words], ["doc_id", "line", "words"])
+                def paired(row: np.ndarray, number: np.ndarray) -> np.ndarray:
+                    slot = _slot(ids[row + block.first_row], number)
+                    return (bitmap.value[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+                found = Lines(block, order, paired)
+                if len(found.first):
+                    words = _lists(found.words, found.first, found.sizes)
+                    place = [pa.array(ids[found.row + block.first_row]), pa.array(found.number.astype(np.int32))]
+                    yield pa.record_batch([*place, words], ["doc_id", "line", "words"])
 
     sets = docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>").checkpoint()
     closest = F.max(F.struct("slack", "earlier_doc_id", "earlier_line")).alias("closest")
