@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicklens.operators import ads, categories, cohort, ingest, pages, products, sampling, sessions
+from clicklens.operators import ads, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions
 from clicklens.operators.tasks import TaskFilter, load_filters, task_params as decode_tasks
 from clicklens.schemas import COHORT_COLUMNS
 from clicklens.sources import tables
@@ -107,6 +107,16 @@ def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     return cohort.cohort_sizes(acts, filters, matched)
 
 
+def cohort_retention(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
+    """Share of each task's cohort users who are active again on each day after their first."""
+    return retention.retention(cohort_of_task(spark, root, task_id)[1])
+
+
+def search_term_report(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per term, and the sessions in which a product click or an order follows."""
+    return searches.search_terms(actions_ingest(spark, root))
+
+
 # -- sessions ---------------------------------------------------------------
 
 def session_metrics(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
