@@ -12,18 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clicklens.functions.idlists import id_set
+from clicklens.operators.cohort import Cohorts, row_count
 
 TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
 
 
-def category_clicks(cohort: DataFrame) -> DataFrame:
-    return (cohort.where(F.col("click_category_id").isNotNull())
-            .groupBy("task_id", F.col("click_category_id").alias("category_id"))
-            .agg(F.count(F.lit(1)).alias("click_count")))
+def _clicks(cohorts: Cohorts) -> DataFrame:
+    return cohorts.actions.where("click_category_id is not null").withColumnRenamed("click_category_id", "category_id")
 
 
-def category_funnel(cohort: DataFrame) -> DataFrame:
+def category_clicks(cohorts: Cohorts) -> DataFrame:
+    return cohorts.totals(_clicks(cohorts), ["category_id"], click_count=row_count())
+
+
+def category_funnel(cohorts: Cohorts) -> DataFrame:
     """(task_id, category_id, click/order/pay counts) for every clicked category."""
     def tagged(ids, kind):
         return F.transform(ids, lambda i: F.struct(i.alias("category_id"), F.lit(kind).alias("kind")))
@@ -35,11 +38,12 @@ def category_funnel(cohort: DataFrame) -> DataFrame:
                                 F.array().cast("array<struct<category_id:bigint,kind:string>>")),
                      F.coalesce(tagged(id_set(F.col("pay_category_ids")), "p"),
                                 F.array().cast("array<struct<category_id:bigint,kind:string>>")))
-    exploded = cohort.select("task_id", F.explode(pairs).alias("e")).select("task_id", "e.category_id", "e.kind")
-    counts = exploded.groupBy("task_id", "category_id").agg(
-        F.count_if(F.col("kind") == "c").alias("click_count"),
-        F.count_if(F.col("kind") == "o").alias("order_count"),
-        F.count_if(F.col("kind") == "p").alias("pay_count"))
+    def counted(kind):
+        return F.count_if(F.col("kind") == kind), F.sum
+
+    steps = cohorts.actions.select("*", F.inline(pairs))
+    counts = cohorts.totals(steps, ["category_id"], click_count=counted("c"), order_count=counted("o"),
+                            pay_count=counted("p"))
     return counts.where(F.col("click_count") > 0)
 
 
@@ -51,10 +55,8 @@ def top_categories(funnel: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
             .select("task_id", "rank", "category_id", "click_count", "order_count", "pay_count"))
 
 
-def category_session_clicks(cohort: DataFrame) -> DataFrame:
-    return (cohort.where(F.col("click_category_id").isNotNull())
-            .groupBy("task_id", F.col("click_category_id").alias("category_id"), "session_id")
-            .agg(F.count(F.lit(1)).alias("click_count")))
+def category_session_clicks(cohorts: Cohorts) -> DataFrame:
+    return cohorts.totals(_clicks(cohorts), ["category_id", "session_id"], click_count=row_count())
 
 
 def top_category_sessions(session_clicks: DataFrame, top: DataFrame, n: int = TOP_SESSIONS) -> DataFrame:

@@ -1,19 +1,20 @@
-"""User cohorts and cohort actions for one or many tasks in a single pass.
-
-Each task's filters become literal predicates.  Users are scanned once: the
-disjunction of all task predicates is pushed into the scan and every matching
-user is tagged with the tasks it satisfies.  Actions are scanned once as well,
-pre-filtered by the union of the tasks' time ranges (pushed into Parquet as
-text ranges on the raw column, which order like the times they spell), then
-equi-joined to the tagged users on ``user_id`` — a shuffle join that adaptive
-execution turns into a broadcast when the cohort is small and splits when one
-user holds a large share of the actions.
+"""Cohorts of one or many tasks over a single read of the actions.
+
+Each action is joined to its user once.  The user row tells which tasks' user
+filters it meets, and the action's time gives its period: the stretch between two
+neighbouring bounds of the tasks' time ranges.  Rows are first counted by these
+two and only then copied to the tasks they belong to, so what is copied grows with
+the groups, not with the actions.  All tasks together are one constant of the
+plan, whose size does not depend on their number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+import json
+import math
+from bisect import bisect_right
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -23,108 +24,148 @@ from clicklens.operators.tasks import TaskFilter
 from clicklens.schemas import COHORT_COLUMNS
 
 _TIME_TEXT = "%Y-%m-%d %H:%M:%S"
+_EPOCH = dt.datetime(1970, 1, 1)
+_FILTERS = ("array<struct<age_lo:int, age_hi:int, genders:array<string>, professionals:array<string>, "
+            "cities:array<string>>>")
+_SPANS = "array<struct<task_id:int, first:int, last:int>>"
+_BLOCKS = "array<struct<start:bigint, bounds:array<bigint>>>"
+_INTERNAL = ("_tasks", "_period")
 
 
-def _and(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, cols, F.lit(True))
+def _constant(value: list, ddl: str) -> Column:
+    """``value`` as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
-def _or(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols) if cols else F.lit(False)
+def matching_tasks(filters: list[TaskFilter]) -> Column:
+    """Positions in ``filters`` of the tasks whose user filters a user row meets; a null filter restricts nothing."""
+    rows = []
+    for f in filters:
+        ages = (f.age_lo, f.age_hi) if f.age_lo is not None and f.age_hi is not None else (None, None)
+        rows.append({"age_lo": ages[0], "age_hi": ages[1], "genders": f.genders or None,
+                     "professionals": f.professionals or None, "cities": f.cities or None})
 
+    def listed(values: Column, name: str) -> Column:
+        return values.isNull() | F.array_contains(values, F.col(name))
 
-def user_predicate(f: TaskFilter) -> Column:
-    """Age range, genders, professions and cities; a null filter restricts nothing."""
-    conds = []
-    if f.age_lo is not None and f.age_hi is not None:
-        conds.append(F.col("age").between(F.lit(f.age_lo), F.lit(f.age_hi)))
-    if f.genders:
-        conds.append(F.col("sex").isin(list(f.genders)))
-    if f.professionals:
-        conds.append(F.col("professional").isin(list(f.professionals)))
-    if f.cities:
-        conds.append(F.col("city").isin(list(f.cities)))
-    return F.coalesce(_and(conds), F.lit(False))
+    def position_if_met(task: Column, position: Column) -> Column:
+        met = ((task["age_lo"].isNull() | F.col("age").between(task["age_lo"], task["age_hi"]))
+               & listed(task["genders"], "sex") & listed(task["professionals"], "professional")
+               & listed(task["cities"], "city"))
+        return F.when(met, position)
 
+    return F.array_compact(F.transform(_constant(rows, _FILTERS), position_if_met))
 
-def time_predicate(f: TaskFilter, ts: Column) -> Column:
-    conds = []
-    if f.start_time is not None:
-        conds.append(ts >= ntz_literal(f.start_time))
-    if f.end_time is not None:
-        conds.append(ts <= ntz_literal(f.end_time))
-    return _and(conds)
 
-
-def _text_range(f: TaskFilter, text: Column) -> Column:
-    conds = []
-    if f.start_time is not None:
-        conds.append(text >= F.lit(f.start_time.strftime(_TIME_TEXT)))
-    if f.end_time is not None:
-        conds.append(text <= F.lit(f.end_time.strftime(_TIME_TEXT)))
-    return _and(conds)
-
-
-def user_cohort(users: DataFrame, filters: list[TaskFilter], user_filters: bool = True,
-                carry: tuple[str, ...] = ()) -> DataFrame:
-    """(task_id, user_id, *carry) for every user meeting each task's filters."""
-    if not filters:
-        raise ValueError("no tasks given")
-    preds = [user_predicate(f) if user_filters else F.lit(True) for f in filters]
-    tags = F.array(*[F.when(p, F.lit(f.task_id)) for f, p in zip(filters, preds)])
-    return (users.where(F.col("user_id").isNotNull() & _or(preds))
-            .select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("task_id"),
-                    "user_id", *carry))
+def user_cohort(users: DataFrame, filters: list[TaskFilter]) -> DataFrame:
+    """(task_id, user_id) for every user meeting each task's filters."""
+    ids = _constant([f.task_id for f in filters], "array<int>")
+    return (users.where(F.col("user_id").isNotNull())
+            .select(F.explode(matching_tasks(filters)).alias("position"), "user_id")
+            .select(F.get(ids, F.col("position")).alias("task_id"), "user_id"))
 
 
 def actions_in_ranges(actions: DataFrame, filters: list[TaskFilter]) -> DataFrame:
-    """Typed actions inside the union of the tasks' time ranges.
+    """Typed actions between the first start and the last end of the tasks' time ranges.
 
     Raw actions (text times) are range-filtered on the text column before
     typing, so the bounds reach the Parquet scan; typed actions are filtered
     on the timestamp directly.
     """
+    if not filters:
+        return actions_in_ranges(actions, [TaskFilter(0)]).where(F.lit(False))
     raw = isinstance(actions.schema["action_time"].dataType, T.StringType)
-    if raw:
-        pre = _or([_text_range(f, F.col("action_time")) for f in filters])
-        return typed_actions(actions.where(pre))
-    return actions.where(_or([time_predicate(f, F.col("action_time")) for f in filters]))
+    value = (lambda t: F.lit(t.strftime(_TIME_TEXT))) if raw else ntz_literal
+    starts, ends = [f.start_time for f in filters], [f.end_time for f in filters]
+    if None not in starts:
+        actions = actions.where(F.col("action_time") >= value(min(starts)))
+    if None not in ends:
+        actions = actions.where(F.col("action_time") <= value(max(ends)))
+    return typed_actions(actions) if raw else actions
+
 
+def _micros(time: dt.datetime) -> int:
+    return (time - _EPOCH) // dt.timedelta(microseconds=1)
 
-def cohort_actions(actions: DataFrame, users: DataFrame, filters: list[TaskFilter],
-                   user_filters: bool = True, carry: tuple[str, ...] = (),
-                   action_filter: Column | None = None) -> DataFrame:
-    """Typed action rows of each task's cohort within its time range, tagged with task_id.
 
-    Rows with null or unknown users drop even when a task sets no filter.
-    ``carry`` keeps user columns (e.g. the registered city); ``action_filter``
-    restricts actions before the join (e.g. clicks only).
+def _bounds(filters: list[TaskFilter]) -> list[int]:
+    """The sorted instants at which some task's time range starts or has just ended."""
+    starts = {_micros(f.start_time) for f in filters if f.start_time is not None}
+    ends = {_micros(f.end_time) + 1 for f in filters if f.end_time is not None}
+    return sorted(starts | ends)
+
+
+def _period(bounds: list[int]) -> Column:
+    """How many of ``bounds`` an action's time has reached, found by block and then within the block."""
+    width = max(1, math.isqrt(len(bounds)))
+    blocks = [{"start": bounds[i], "bounds": bounds[i:i + width]} for i in range(0, len(bounds), width)]
+    table = _constant(blocks, _BLOCKS)
+    time = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), F.col("action_time"))
+    block = F.size(F.filter(table, lambda one: one["start"] <= time)) - 1
+    within = F.size(F.filter(F.get(table, block)["bounds"], lambda bound: bound <= time))
+    return F.when(block < 0, 0).otherwise(block * width + within)
+
+
+class Cohorts:
+    """The actions of the tasks' cohorts: rows of known users who meet a task's filters, within its time range.
+
+    ``actions`` has every such row once.  ``carry`` keeps user columns (e.g. the
+    registered city); without ``user_filters`` every known user belongs to every task.
     """
-    acts = actions_in_ranges(actions, filters)
-    if action_filter is not None:
-        acts = acts.where(action_filter)
-    acts = acts.drop("date")
-    cohort = user_cohort(users, filters, user_filters, carry)
-    joined = acts.join(cohort, "user_id", "inner")
-    if any(f.start_time is not None or f.end_time is not None for f in filters):
-        branch = None
-        for f in filters:
-            cond = F.col("task_id") == F.lit(f.task_id)
-            pred = time_predicate(f, F.col("action_time"))
-            branch = F.when(cond, pred) if branch is None else branch.when(cond, pred)
-        joined = joined.where(branch.otherwise(F.lit(False)))
-    return joined.select(*COHORT_COLUMNS, *carry)
-
-
-def cohort_sizes(cohort: DataFrame, filters: list[TaskFilter], matched: DataFrame) -> DataFrame:
+
+    def __init__(self, actions: DataFrame, users: DataFrame, filters: list[TaskFilter], user_filters: bool = True,
+                 carry: tuple[str, ...] = ()):
+        bounds = _bounds(filters)
+        self.carry = carry
+        self._spans = _constant(
+            [{"task_id": f.task_id,
+              "first": 0 if f.start_time is None else bisect_right(bounds, _micros(f.start_time)),
+              "last": len(bounds) if f.end_time is None else bisect_right(bounds, _micros(f.end_time))}
+             for f in filters], _SPANS)
+        tasks = matching_tasks(filters) if user_filters else _constant(list(range(len(filters))), "array<int>")
+        members = users.select("user_id", *carry, tasks.alias("_tasks")).where(F.size("_tasks") > 0)
+        self.actions = (actions_in_ranges(actions, filters).drop("date").join(members, "user_id")
+                        .withColumn("_period", _period(bounds)))
+
+    def by_task(self, rows: DataFrame) -> DataFrame:
+        """Copy ``rows``, made from ``actions``, to each task they belong to."""
+        def span(position: Column) -> Column:
+            return F.get(self._spans, position)
+
+        held = F.filter("_tasks", lambda at: F.col("_period").between(span(at)["first"], span(at)["last"]))
+        return rows.select(F.explode(F.transform(held, lambda at: span(at)["task_id"])).alias("task_id"),
+                           *[name for name in rows.columns if name not in _INTERNAL])
+
+    def totals(self, rows: DataFrame, keys: list[str],
+               **measures: tuple[Column, Callable[[str], Column]]) -> DataFrame:
+        """Measures per task and ``keys`` of ``rows``, made from ``actions``.
+
+        A measure is the aggregate of single rows and the function that merges such aggregates; with none, the result lists the different keys.
+        """
+        if not measures:
+            return self.by_task(rows.select(*_INTERNAL, *keys).distinct()).distinct()
+        parts = rows.groupBy(*_INTERNAL, *keys).agg(*[first.alias(name) for name, (first, _) in measures.items()])
+        return (self.by_task(parts).groupBy("task_id", *keys)
+                .agg(*[merge(name).alias(name) for name, (_, merge) in measures.items()]))
+
+    def rows(self) -> DataFrame:
+        """Every task's own copy of its action rows."""
+        return self.by_task(self.actions).select(*COHORT_COLUMNS, *self.carry)
+
+
+def row_count() -> tuple[Column, Callable[[str], Column]]:
+    """The number of rows, as a measure of ``Cohorts.totals``."""
+    return F.count(F.lit(1)), F.sum
+
+
+def cohort_sizes(cohorts: Cohorts, task_ids: DataFrame, matched: DataFrame) -> DataFrame:
     """Users matched, active users, sessions and action rows per task (0 for empty cohorts)."""
-    spark = cohort.sparkSession
-    ids = spark.createDataFrame([(f.task_id,) for f in filters], "task_id int")
-    matched_n = matched.groupBy("task_id").agg(F.count(F.lit(1)).alias("users"))
-    acts = cohort.groupBy("task_id").agg(
+    users = matched.groupBy("task_id").agg(F.count(F.lit(1)).alias("users"))
+    per_session = cohorts.totals(cohorts.actions, ["user_id", "session_id"], actions=row_count())
+    active = per_session.groupBy("task_id").agg(
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.lit(1)).alias("actions"))
-    out = ids.join(matched_n, "task_id", "left").join(acts, "task_id", "left")
-    return out.select("task_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                   for c in ("users", "active_users", "sessions", "actions")])
+        F.sum("actions").alias("actions"))
+    found = task_ids.join(users, "task_id", "left").join(active, "task_id", "left")
+    return found.select("task_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                     for c in ("users", "active_users", "sessions", "actions")])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clicklens.functions.rounding import rate_text, rate_value
+from clicklens.operators.cohort import Cohorts, row_count
 from clicklens.operators.tasks import TaskFilter
 
 
@@ -20,11 +21,9 @@ def flow_steps(spark: SparkSession, filters: list[TaskFilter]) -> DataFrame:
     return spark.createDataFrame(rows, "task_id int, step int, page_id bigint")
 
 
-def page_views(cohort: DataFrame, steps: DataFrame) -> DataFrame:
-    pages = steps.select("task_id", "page_id").distinct()
-    # The flow pages come from the task parameters (at most MAX_TASKS flows), so broadcasting is safe.
-    counted = (cohort.join(F.broadcast(pages), ["task_id", "page_id"], "left_semi")
-               .groupBy("task_id", "page_id").agg(F.count(F.lit(1)).alias("views")))
+def page_views(cohorts: Cohorts, steps: DataFrame) -> DataFrame:
+    flow_rows = cohorts.actions.join(steps.select("page_id"), "page_id", "left_semi")
+    counted = cohorts.totals(flow_rows, ["page_id"], views=row_count())
     return (steps.join(counted, ["task_id", "page_id"], "left")
             .select("task_id", "step", "page_id", F.coalesce(F.col("views"), F.lit(0)).cast("long").alias("views")))
 
@@ -48,3 +47,39 @@ def packed_convert_rate(rates: DataFrame) -> DataFrame:
     return (rates.groupBy("task_id")
             .agg(F.array_sort(F.collect_list(F.struct(F.col("step"), item.alias("item")))).alias("items"))
             .select("task_id", F.array_join(F.transform("items", lambda x: x["item"]), "|").alias("convert_rate")))
+
+
+def sessions_in_order(cohorts: Cohorts, steps: DataFrame) -> DataFrame:
+    """(task_id, step, sessions): sessions that view the flow's pages up to ``step`` one after another.
+
+    Each page must be viewed strictly later than the one before; others may come between.  A session is
+    reduced to its different times on flow pages before it is followed in one row.
+    """
+    viewed = cohorts.actions.join(steps.select("page_id"), "page_id", "left_semi")
+    times = (cohorts.totals(viewed, ["session_id", "action_time", "page_id"])
+             .groupBy("task_id", "session_id")
+             .agg(F.array_sort(F.collect_list(F.struct("action_time", "page_id"))).alias("views")))
+    flows = (steps.groupBy("task_id").agg(F.array_sort(F.collect_list(F.struct("step", "page_id"))).alias("flow"))
+             .select("task_id", F.col("flow.page_id").alias("flow")))
+    start = F.struct(F.lit(0).alias("reached"), F.lit(None).cast("timestamp_ntz").alias("at"))
+
+    def follow(state, view):
+        is_next = F.get("flow", state["reached"]) == view["page_id"]
+        is_later = state["at"].isNull() | (view["action_time"] > state["at"])
+        onward = F.struct((state["reached"] + 1).alias("reached"), view["action_time"].alias("at"))
+        return F.when(is_next & is_later, onward).otherwise(state)
+
+    reached = times.join(flows, "task_id").select("task_id", F.aggregate("views", start, follow)["reached"].alias("reached"))
+    return (reached.where("reached > 0").select("task_id", F.explode(F.sequence(F.lit(1), "reached")).alias("step"))
+            .groupBy("task_id", "step").agg(F.count(F.lit(1)).alias("sessions")))
+
+
+def session_funnel(rates: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per adjacent pair of flow pages the sessions that reach them in order, next to the ratio of page totals."""
+    before = reached.withColumnRenamed("sessions", "from_sessions")
+    after = reached.select("task_id", (F.col("step") - 1).alias("step"), F.col("sessions").alias("to_sessions"))
+    counts = rates.join(before, ["task_id", "step"], "left").join(after, ["task_id", "step"], "left").fillna(
+        0, ["from_sessions", "to_sessions"])
+    return counts.select("task_id", "step", "from_page", "to_page", "from_sessions", "to_sessions",
+                         rate_value(F.col("to_sessions"), F.col("from_sessions")).alias("session_rate"),
+                         F.col("rate").alias("page_rate"))

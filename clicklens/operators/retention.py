@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def retention(cohort: DataFrame) -> DataFrame:
-    """Per task and first active day, the users active again ``days_after`` days later and their share.
+def retention(user_days: DataFrame) -> DataFrame:
+    """From each task's users and their active days: per task and first day, the users active again ``days_after`` days later and their share.
 
     Day 0 is the first day itself; days on which nobody returned have no row.
     """
-    days = (cohort.groupBy("task_id", "user_id")
-            .agg(F.collect_set(F.to_date("action_time")).alias("days"))
+    days = (user_days.groupBy("task_id", "user_id")
+            .agg(F.collect_set("day").alias("days"))
             .select("task_id", F.array_min("days").alias("first_day"), F.explode("days").alias("day")))
     active = (days.groupBy("task_id", "first_day", F.date_diff("day", "first_day").alias("days_after"))
               .agg(F.count(F.lit(1)).alias("active_users")))

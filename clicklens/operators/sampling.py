@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clicklens.functions.times import hour_start
+from clicklens.operators.cohort import Cohorts, row_count
+from clicklens.schemas import COHORT_COLUMNS
 
 DEFAULT_SAMPLE_SIZE = 1000
 # Rows per hash bucket when locating drawn rows of a busy hour.
@@ -28,10 +30,10 @@ def hash60(text: Column) -> Column:
     return hex60(F.md5(text))
 
 
-def hourly_action_share(cohort: DataFrame) -> DataFrame:
+def hourly_action_share(cohorts: Cohorts) -> DataFrame:
     """(task_id, hour, actions, share) for each calendar hour with cohort rows."""
-    hours = cohort.groupBy("task_id", hour_start(F.col("action_time")).alias("hour")) \
-        .agg(F.count(F.lit(1)).alias("actions"))
+    timed = cohorts.actions.withColumn("hour", hour_start(F.col("action_time")))
+    hours = cohorts.totals(timed, ["hour"], actions=row_count())
     total = F.sum("actions").over(Window.partitionBy("task_id"))
     return hours.withColumn("share", F.col("actions") / total)
 
@@ -67,10 +69,14 @@ def session_sample(metrics: DataFrame, n: int = DEFAULT_SAMPLE_SIZE, seed: int =
             .select("task_id", "session_id", "start_hour"))
 
 
-def rows_of_sessions(cohort: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Cohort rows of the listed sessions, each as often as in the cohort (a semi join)."""
-    ids = sessions.select("task_id", "session_id")
-    return cohort.join(ids, ["task_id", "session_id"], "left_semi")
+def rows_of_sessions(cohorts: Cohorts, sessions: DataFrame) -> DataFrame:
+    """Cohort rows of the listed sessions, each as often as in the cohort.
+
+    Rows of other sessions are left out before the rest is copied to its tasks.
+    """
+    listed = cohorts.actions.join(sessions.select("session_id"), "session_id", "left_semi")
+    own = cohorts.by_task(listed).join(sessions.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
+    return own.select(*COHORT_COLUMNS)
 
 
 def _row_key(cols: list[str]) -> Column:

@@ -3,7 +3,7 @@
 A task row stores its filters as JSON text.  ``task_params`` turns every row
 into typed columns with a ``valid`` flag in one pass; ``load_filters`` brings
 the valid rows of the (small) task table to the driver as frozen dataclasses,
-from which the jobs build literal predicates that Catalyst pushes into scans.
+from which the jobs build the filters of their plans.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from clicklens.functions.times import parse_wall_clock
 
-# The task table is configuration; jobs refuse to inline more tasks than this.
-MAX_TASKS = 10_000
-
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
@@ -104,20 +101,15 @@ def load_filters(params: DataFrame, task_id: int | None = None, task_type: str |
     With ``task_id`` the task must exist and be valid (and have a flow when
     ``need_flow``), else ``InvalidTask`` — or, when not ``strict``, an empty
     list.  Without it, every valid task of ``task_type`` (any type when None)
-    is returned, at most ``MAX_TASKS``.
+    is returned.
     """
     if not strict:
         try:
             return load_filters(params, task_id, task_type, need_flow, strict=True)
         except InvalidTask:
             return []
-    sel = params
-    if task_id is not None:
-        sel = sel.where(F.col("task_id") == F.lit(task_id))
-    rows = sel.limit(MAX_TASKS + 1).collect()
-    if len(rows) > MAX_TASKS:
-        raise ValueError(f"more than {MAX_TASKS} tasks selected; name a task or a type")
     if task_id is not None:
+        rows = params.where(F.col("task_id") == F.lit(task_id)).collect()
         if not rows:
             raise InvalidTask(f"task {task_id} does not exist")
         row = rows[0]
@@ -128,13 +120,9 @@ def load_filters(params: DataFrame, task_id: int | None = None, task_type: str |
         if need_flow and (row["page_flow"] is None or len(row["page_flow"]) < 2):
             raise InvalidTask(f"task {task_id} has no page flow of two or more pages")
         return [TaskFilter.from_row(row)]
-    out = []
-    for row in rows:
-        if not row["valid"]:
-            continue
-        if task_type is not None and row["task_type"] != task_type:
-            continue
-        if need_flow and (row["page_flow"] is None or len(row["page_flow"]) < 2):
-            continue
-        out.append(TaskFilter.from_row(row))
-    return sorted(out, key=lambda f: f.task_id)
+    selected = params.where("valid")
+    if task_type is not None:
+        selected = selected.where(F.col("task_type") == F.lit(task_type))
+    if need_flow:
+        selected = selected.where(F.size("page_flow") >= 2)
+    return sorted([TaskFilter.from_row(row) for row in selected.collect()], key=lambda f: f.task_id)

@@ -1,7 +1,7 @@
 """Batch jobs that save task-tagged result tables.
 
-A job looks up and validates its task(s), computes every output from one
-persisted cohort, and publishes them together as one run.  A re-run replaces all
+A job looks up and validates its task(s), computes every output from their
+cohorts, and publishes them together as one run.  A re-run replaces all
 rows of the tasks it ran; a failed one leaves the earlier rows in place.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens.functions.buckets import SHARE_COLUMNS
 from clicklens.operators import categories, ingest, pages, products, sampling, sessions
 from clicklens.plans import reports
-from clicklens.schemas import ACTION_COLUMNS, COHORT_COLUMNS
+from clicklens.schemas import ACTION_COLUMNS
 from clicklens.session import checkpoint_root
 from clicklens.sources import tables
 from clicklens.sources.store import TaskRuns
@@ -43,24 +43,22 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
     ids = [f.task_id for f in filters]
     if not filters:
         return reports.session_aggr_stat(spark, root, task_type="session")
-    acts = reports.task_cohort(spark, root, filters).persist(StorageLevel.MEMORY_AND_DISK)
-    profiles = sessions.session_profiles(acts).persist(StorageLevel.MEMORY_AND_DISK)
+    cohorts = reports.task_cohorts(spark, root, filters)
+    profiles = sessions.session_profiles(cohorts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stat = sessions.session_shares(profiles, key_rows=reports.task_id_rows(spark, filters))
         sample = sampling.session_sample(profiles, n, seed)
         extract = profiles.join(sample.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi") \
             .select("task_id", "session_id", "start_time", "end_time", "search_keywords")
-        sampled = sampling.rows_of_sessions(acts, sample)
-        top = categories.top_categories(categories.category_funnel(acts))
-        top_sessions = categories.top_category_sessions(categories.category_session_clicks(acts), top)
+        top = categories.top_categories(categories.category_funnel(cohorts))
+        top_sessions = categories.top_category_sessions(categories.category_session_clicks(cohorts), top)
         saved = {"session_aggr_stat": stat.select(*SESSION_AGGR_STAT_COLUMNS), "session_random_extract": extract,
-                 "session_detail": sampled.select(*COHORT_COLUMNS), "top10_category": top,
+                 "session_detail": sampling.rows_of_sessions(cohorts, sample), "top10_category": top,
                  "top10_category_session": top_sessions}
         runs = TaskRuns(spark, f"{out}/session_analysis")
         runs.publish(saved, ids)
     finally:
         profiles.unpersist()
-        acts.unpersist()
     return runs.read("session_aggr_stat", saved["session_aggr_stat"].schema, ids)
 
 
@@ -72,9 +70,9 @@ def page_conversion_job(spark: SparkSession, root: str, task_id: int | None = No
                                    strict=True)
     if not filters:
         return reports.page_conversion_all_tasks(spark, root)
-    acts = reports.task_cohort(spark, root, filters)
+    cohorts = reports.task_cohorts(spark, root, filters)
     packed = pages.packed_convert_rate(pages.split_convert_rate(
-        pages.page_views(acts, pages.flow_steps(spark, filters))))
+        pages.page_views(cohorts, pages.flow_steps(spark, filters))))
     return _saved(spark, f"{out}/page_conversion", "page_split_convert_rate", packed.select("task_id", "convert_rate"), filters)
 
 

@@ -13,9 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicklens.operators import ads, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions
+from clicklens.operators import ads, attribution, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions
 from clicklens.operators.tasks import TaskFilter, load_filters, task_params as decode_tasks
-from clicklens.schemas import COHORT_COLUMNS
 from clicklens.sources import tables
 
 DEFAULT_SEED = 42
@@ -34,28 +33,14 @@ def task_id_rows(spark: SparkSession, filters: list[TaskFilter]) -> DataFrame:
     return spark.createDataFrame([(f.task_id,) for f in filters], "task_id int")
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
+def task_cohorts(spark: SparkSession, root: str, filters: list[TaskFilter], **kw) -> cohort.Cohorts:
+    """The cohorts of the given tasks, read from ``root`` (no rows when no task is selected)."""
+    return cohort.Cohorts(tables.raw_actions(spark, root), tables.users(spark, root), filters, **kw)
 
 
-COHORT_DDL = ("task_id int, user_id bigint, session_id string, page_id bigint, action_time timestamp_ntz, "
-              "search_keyword string, click_category_id bigint, click_product_id bigint, "
-              "order_category_ids string, order_product_ids string, pay_category_ids string, "
-              "pay_product_ids string")
-
-
-def task_cohort(spark: SparkSession, root: str, filters: list[TaskFilter], **kw) -> DataFrame:
-    """Cohort action rows of the given tasks, read from ``root`` (no rows when no task is selected)."""
-    if not filters:
-        carry = "".join(f", {c} string" for c in kw.get("carry", ()))
-        return _empty(spark, COHORT_DDL + carry)
-    return cohort.cohort_actions(tables.raw_actions(spark, root), tables.users(spark, root), filters, **kw)
-
-
-def cohort_of_task(spark: SparkSession, root: str, task_id: int | None):
-    """The selected tasks and their cohort rows."""
-    filters = task_filters(spark, root, task_id)
-    return filters, task_cohort(spark, root, filters)
+def cohorts_of_task(spark: SparkSession, root: str, task_id: int | None) -> cohort.Cohorts:
+    """The cohort of one task, or of every valid one."""
+    return task_cohorts(spark, root, task_filters(spark, root, task_id))
 
 
 # -- ingest and dimensions --------------------------------------------------
@@ -87,29 +72,24 @@ def city_area_levels(spark: SparkSession, root: str) -> DataFrame:
 # -- cohorts ----------------------------------------------------------------
 
 def user_cohort(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    filters = task_filters(spark, root, task_id)
-    if not filters:
-        return _empty(spark, "task_id int, user_id bigint")
-    return cohort.user_cohort(tables.users(spark, root), filters).select("task_id", "user_id")
+    return cohort.user_cohort(tables.users(spark, root), task_filters(spark, root, task_id))
 
 
 def cohort_actions(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return cohort_of_task(spark, root, task_id)[1]
+    return cohorts_of_task(spark, root, task_id).rows()
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     filters = task_filters(spark, root)
-    if not filters:
-        return _empty(spark, "task_id int, users bigint, active_users bigint, sessions bigint, actions bigint")
-    users = tables.users(spark, root)
-    matched = cohort.user_cohort(users, filters)
-    acts = task_cohort(spark, root, filters)
-    return cohort.cohort_sizes(acts, filters, matched)
+    matched = cohort.user_cohort(tables.users(spark, root), filters)
+    return cohort.cohort_sizes(task_cohorts(spark, root, filters), task_id_rows(spark, filters), matched)
 
 
 def cohort_retention(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Share of each task's cohort users who are active again on each day after their first."""
-    return retention.retention(cohort_of_task(spark, root, task_id)[1])
+    cohorts = cohorts_of_task(spark, root, task_id)
+    days = cohorts.actions.withColumn("day", F.to_date("action_time"))
+    return retention.retention(cohorts.totals(days, ["user_id", "day"]))
 
 
 def search_term_report(spark: SparkSession, root: str) -> DataFrame:
@@ -120,31 +100,26 @@ def search_term_report(spark: SparkSession, root: str) -> DataFrame:
 # -- sessions ---------------------------------------------------------------
 
 def session_metrics(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return sessions.session_metrics(cohort_of_task(spark, root, task_id)[1])
+    return sessions.session_metrics(cohorts_of_task(spark, root, task_id))
 
 
 def session_duration_buckets(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    filters, acts = cohort_of_task(spark, root, task_id)
-    return sessions.duration_buckets(sessions.session_metrics(acts), task_id_rows(spark, filters))
+    filters = task_filters(spark, root, task_id)
+    metrics = sessions.session_metrics(task_cohorts(spark, root, filters))
+    return sessions.duration_buckets(metrics, task_id_rows(spark, filters))
 
 
 def session_step_buckets(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    filters, acts = cohort_of_task(spark, root, task_id)
-    return sessions.step_buckets(sessions.session_metrics(acts), task_id_rows(spark, filters))
+    filters = task_filters(spark, root, task_id)
+    metrics = sessions.session_metrics(task_cohorts(spark, root, filters))
+    return sessions.step_buckets(metrics, task_id_rows(spark, filters))
 
 
 def session_aggr_stat(spark: SparkSession, root: str, task_id: int | None = None,
                       task_type: str | None = None) -> DataFrame:
     filters = task_filters(spark, root, task_id, task_type)
-    if not filters:
-        return sessions.session_shares(_empty_metrics(spark), key_rows=task_id_rows(spark, filters))
-    acts = task_cohort(spark, root, filters)
-    return sessions.session_shares(sessions.session_metrics(acts), key_rows=task_id_rows(spark, filters))
-
-
-def _empty_metrics(spark):
-    return _empty(spark, "task_id int, session_id string, steps bigint, start_time timestamp_ntz, "
-                         "end_time timestamp_ntz, duration_s bigint")
+    metrics = sessions.session_metrics(task_cohorts(spark, root, filters))
+    return sessions.session_shares(metrics, key_rows=task_id_rows(spark, filters))
 
 
 def session_aggr_stat_all_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -156,26 +131,26 @@ def daily_session_stat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return sessions.session_summary(cohort_of_task(spark, root, task_id)[1])
+    return sessions.session_summary(cohorts_of_task(spark, root, task_id))
 
 
 def hourly_action_share(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return sampling.hourly_action_share(cohort_of_task(spark, root, task_id)[1])
+    return sampling.hourly_action_share(cohorts_of_task(spark, root, task_id))
 
 
 def hourly_session_quota(spark: SparkSession, root: str, task_id: int | None = None,
                          n: int = sampling.DEFAULT_SAMPLE_SIZE) -> DataFrame:
-    return sampling.hourly_session_quota(sessions.session_metrics(cohort_of_task(spark, root, task_id)[1]), n)
+    return sampling.hourly_session_quota(sessions.session_metrics(cohorts_of_task(spark, root, task_id)), n)
 
 
 def session_sample(spark: SparkSession, root: str, task_id: int | None = None,
                    n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.session_sample(sessions.session_metrics(cohort_of_task(spark, root, task_id)[1]), n, seed)
+    return sampling.session_sample(sessions.session_metrics(cohorts_of_task(spark, root, task_id)), n, seed)
 
 
 def session_random_extract(spark: SparkSession, root: str, task_id: int | None = None,
                            n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    profiles = sessions.session_profiles(cohort_of_task(spark, root, task_id)[1])
+    profiles = sessions.session_profiles(cohorts_of_task(spark, root, task_id))
     sample = sampling.session_sample(profiles, n, seed)
     return (profiles.join(sample.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
             .select("task_id", "session_id", "start_time", "end_time", "search_keywords"))
@@ -183,58 +158,55 @@ def session_random_extract(spark: SparkSession, root: str, task_id: int | None =
 
 def session_detail(spark: SparkSession, root: str, task_id: int | None = None,
                    n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    acts = cohort_of_task(spark, root, task_id)[1]
-    sample = sampling.session_sample(sessions.session_metrics(acts), n, seed)
-    return sampling.rows_of_sessions(acts, sample).select(*COHORT_COLUMNS)
+    cohorts = cohorts_of_task(spark, root, task_id)
+    sample = sampling.session_sample(sessions.session_metrics(cohorts), n, seed)
+    return sampling.rows_of_sessions(cohorts, sample)
 
 
 def sample_actions_with_replacement(spark: SparkSession, root: str, task_id: int | None = None,
                                     n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED,
                                     bucket_rows: int = sampling.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    acts = cohort_of_task(spark, root, task_id)[1]
+    acts = cohort_actions(spark, root, task_id)
     return sampling.sample_actions_with_replacement(acts, n, seed, bucket_rows)
 
 
 # -- categories -------------------------------------------------------------
 
 def category_clicks(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.category_clicks(cohort_of_task(spark, root, task_id)[1])
+    return categories.category_clicks(cohorts_of_task(spark, root, task_id))
 
 
 def category_funnel(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.category_funnel(cohort_of_task(spark, root, task_id)[1])
+    return categories.category_funnel(cohorts_of_task(spark, root, task_id))
 
 
 def top10_category(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.top_categories(categories.category_funnel(cohort_of_task(spark, root, task_id)[1]))
+    return categories.top_categories(categories.category_funnel(cohorts_of_task(spark, root, task_id)))
 
 
 def category_session_clicks(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return categories.category_session_clicks(cohort_of_task(spark, root, task_id)[1])
+    return categories.category_session_clicks(cohorts_of_task(spark, root, task_id))
 
 
-def _top_sessions(acts: DataFrame) -> DataFrame:
-    top = categories.top_categories(categories.category_funnel(acts))
-    return categories.top_category_sessions(categories.category_session_clicks(acts), top)
+def _top_sessions(cohorts: cohort.Cohorts) -> DataFrame:
+    top = categories.top_categories(categories.category_funnel(cohorts))
+    return categories.top_category_sessions(categories.category_session_clicks(cohorts), top)
 
 
 def top10_category_session(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    return _top_sessions(cohort_of_task(spark, root, task_id)[1])
+    return _top_sessions(cohorts_of_task(spark, root, task_id))
 
 
 def top_session_detail(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
-    acts = cohort_of_task(spark, root, task_id)[1]
-    return sampling.rows_of_sessions(acts, _top_sessions(acts)).select(*COHORT_COLUMNS)
+    cohorts = cohorts_of_task(spark, root, task_id)
+    return sampling.rows_of_sessions(cohorts, _top_sessions(cohorts))
 
 
 # -- pages ------------------------------------------------------------------
 
 def _page_views(spark, root, task_id, task_type=None):
     filters = task_filters(spark, root, task_id, task_type, need_flow=True)
-    if not filters:
-        return _empty(spark, "task_id int, step int, page_id bigint, views bigint")
-    acts = task_cohort(spark, root, filters)
-    return pages.page_views(acts, pages.flow_steps(spark, filters))
+    return pages.page_views(task_cohorts(spark, root, filters), pages.flow_steps(spark, filters))
 
 
 def page_views_in_flow(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
@@ -245,6 +217,14 @@ def page_split_convert_rate(spark: SparkSession, root: str, task_id: int | None
     return pages.split_convert_rate(_page_views(spark, root, task_id))
 
 
+def session_funnel_by_order(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
+    """Conversion along each task's page flow within sessions, next to the ratio of page totals."""
+    filters = task_filters(spark, root, task_id, need_flow=True)
+    cohorts, steps = task_cohorts(spark, root, filters), pages.flow_steps(spark, filters)
+    return pages.session_funnel(pages.split_convert_rate(pages.page_views(cohorts, steps)),
+                                pages.sessions_in_order(cohorts, steps))
+
+
 def page_convert_rate_packed(spark: SparkSession, root: str, task_id: int | None = None,
                              task_type: str | None = "page") -> DataFrame:
     return pages.packed_convert_rate(pages.split_convert_rate(_page_views(spark, root, task_id, task_type)))
@@ -258,9 +238,10 @@ def page_conversion_all_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def area_clicks(spark: SparkSession, root: str, filters: list[TaskFilter]) -> DataFrame:
     """Clicks per area and product within each task's time range; user filters do not apply."""
-    clicks = task_cohort(spark, root, filters, user_filters=False, carry=("city",),
-                     action_filter=F.col("click_product_id").isNotNull())
-    return products.area_product_clicks(clicks, tables.cities(spark, root))
+    cohorts = task_cohorts(spark, root, filters, user_filters=False, carry=("city",))
+    clicks = cohorts.actions.where("click_product_id is not null").withColumnRenamed("click_product_id", "product_id")
+    per_city = cohorts.totals(clicks, ["city", "product_id"], clicks=cohort.row_count())
+    return products.area_product_clicks(per_city, tables.cities(spark, root))
 
 
 def area_product_clicks(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
@@ -276,9 +257,6 @@ def area_top3_products(spark: SparkSession, root: str, task_id: int | None = Non
 def hot_products(spark: SparkSession, root: str, task_id: int | None = None,
                  task_type: str | None = "product") -> DataFrame:
     filters = task_filters(spark, root, task_id, task_type)
-    if not filters:
-        return _empty(spark, "task_id int, area string, area_level string, product_id bigint, city_names string, "
-                             "click_count bigint, product_name string, product_status string")
     prods = tables.products(spark, root)
     top = products.area_top_products(area_clicks(spark, root, filters), prods)
     return products.hot_products(top, prods)
@@ -356,6 +334,12 @@ def ad_click_trend_windows(spark: SparkSession, root: str, threshold: int = ads.
     return ads.sliding_window_totals(_clean_keyed(spark, root, threshold), length_minutes)
 
 
+def ad_order_attribution(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
+                         zone: str = ads.DEFAULT_ZONE) -> DataFrame:
+    """Orders and payments per ad that their user clicked last."""
+    return attribution.last_click_attribution(_clean_keyed(spark, root, threshold), actions_ingest(spark, root), zone)
+
+
 def latest_click_minute(clicks: DataFrame) -> dt.datetime | None:
     """The whole minute just after the last click (UTC), or None without clicks."""
     last = clicks.agg(F.max(F.unix_micros("ts")).alias("m")).first()["m"]

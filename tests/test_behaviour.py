@@ -6,7 +6,7 @@ def test_users_who_return_are_counted_by_days_after_their_first(spark):
     rows = [(1, 1, "2024-03-01 23:59:59"), (1, 1, "2024-03-03 00:00:00"), (1, 1, "2024-03-03 08:00:00"),
             (1, 2, "2024-03-01 10:00:00"), (1, 2, "2024-03-01 10:00:00"), (2, 1, "2024-03-03 00:00:00")]
     cohort = spark.createDataFrame(rows, "task_id int, user_id long, t string").selectExpr(
-        "task_id", "user_id", "cast(t as timestamp_ntz) as action_time")
+        "task_id", "user_id", "to_date(t) as day")
     found = {(r.task_id, str(r.first_day), r.days_after, r.users, r.active_users, r.share) for r in retention(cohort).collect()}
     assert found == {(1, "2024-03-01", 0, 2, 2, 1.0), (1, "2024-03-01", 2, 2, 1, 0.5), (2, "2024-03-03", 0, 1, 1, 1.0)}
     assert retention(cohort.limit(0)).count() == 0

@@ -1,11 +1,11 @@
 from clicklens.operators import categories, pages
-from clicklens.operators.cohort import cohort_actions
+from clicklens.operators.cohort import Cohorts
 from clicklens.operators.tasks import TaskFilter
 from tests.factories import actions, users
 
 
 def _cohort(spark, rows):
-    return cohort_actions(actions(spark, rows), users(spark, [{"user_id": 1}]), [TaskFilter(1)])
+    return Cohorts(actions(spark, rows), users(spark, [{"user_id": 1}]), [TaskFilter(1)])
 
 
 def test_funnel_splits_id_lists_and_counts_an_id_once(spark):

@@ -31,7 +31,7 @@ def test_time_bounds_inclusive_and_unknown_users_dropped(spark):
     people = users(spark, [{"user_id": 1}])
     f = [TaskFilter(1, start_time=dt.datetime(2026, 3, 1), end_time=dt.datetime(2026, 3, 1, 23, 59, 59)),
          TaskFilter(2)]
-    rows = cohort.cohort_actions(acts, people, f).collect()
+    rows = cohort.Cohorts(acts, people, f).rows().collect()
     assert sorted(r.task_id for r in rows) == [1, 1, 1, 1, 2, 2, 2, 2, 2]
 
 
@@ -40,8 +40,35 @@ def test_time_filter_reaches_the_scan(spark, tmp_path):
     actions(spark, [{"user_id": 1}]).write.parquet(path)
     from clicklens.sources import tables
     raw = tables.read_table(spark, str(tmp_path), "user_visit_action")
-    df = cohort.cohort_actions(raw, users(spark, [{"user_id": 1}]),
-                               [TaskFilter(1, start_time=dt.datetime(2026, 3, 1))])
+    df = cohort.Cohorts(raw, users(spark, [{"user_id": 1}]), [TaskFilter(1, start_time=dt.datetime(2026, 3, 1))]).rows()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(action_time,2026-03-01 00:00:00)" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_totals_of_many_overlapping_ranges_equal_a_count_per_task(spark):
+    start = dt.datetime(2026, 3, 1)
+    times = [start + dt.timedelta(minutes=17 * i) for i in range(200)]
+    acts = actions(spark, [{"user_id": i % 3, "action_time": str(t), "page_id": i % 2} for i, t in enumerate(times)])
+    people = users(spark, [{"user_id": 0, "age": 20}, {"user_id": 1, "age": 30}, {"user_id": 2, "age": None}])
+    filters = [TaskFilter(n, age_lo=25 if n % 2 else None, age_hi=40 if n % 2 else None,
+                          start_time=None if n % 7 == 0 else start + dt.timedelta(minutes=17 * n),
+                          end_time=None if n % 5 == 0 else start + dt.timedelta(minutes=17 * 2 * n)) for n in range(60)]
+    cohorts = cohort.Cohorts(acts, people, filters)
+    got = {(r.task_id, r.page_id): r.n for r in cohorts.totals(cohorts.actions, ["page_id"], n=cohort.row_count()).collect()}
+    want = {}
+    for f in filters:
+        for i, t in enumerate(times):
+            in_range = (f.start_time is None or t >= f.start_time) and (f.end_time is None or t <= f.end_time)
+            if in_range and (f.age_lo is None or i % 3 == 1):
+                want[f.task_id, i % 2] = want.get((f.task_id, i % 2), 0) + 1
+    assert got == want
+
+
+def test_plan_size_does_not_grow_with_the_tasks(spark):
+    def size(n):
+        filters = [TaskFilter(i, cities=(f"c{i}",), start_time=dt.datetime(2026, 3, 1) + dt.timedelta(hours=i)) for i in range(n)]
+        cohorts = cohort.Cohorts(actions(spark, [{}]), users(spark, [{}]), filters)
+        plan = cohorts.totals(cohorts.actions, ["page_id"], n=cohort.row_count())._jdf.queryExecution().analyzed()
+        return plan.treeString().count("\n")
+    assert size(2) == size(2000)

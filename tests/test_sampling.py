@@ -22,7 +22,7 @@ def test_draw_counts_follow_floored_quotas(spark):
     root = data_dir("sf0.001")
     acts = reports.cohort_actions(spark, root, 6)
     draws = sampling.sample_actions_with_replacement(acts, n=100, seed=1, bucket_rows=5)
-    hours = sampling.hourly_action_share(acts).collect()
+    hours = reports.hourly_action_share(spark, root, 6).collect()
     total = sum(h.actions for h in hours)
     m = min(100, total)
     expected = {h.hour: m * h.actions // total for h in hours if m * h.actions // total > 0}

@@ -3,7 +3,7 @@ import datetime as dt
 from clicklens.functions.buckets import PERIOD_COLUMNS, STEP_COLUMNS
 from clicklens.operators import sampling, sessions
 from clicklens.operators.tasks import TaskFilter
-from clicklens.operators.cohort import cohort_actions
+from clicklens.operators.cohort import Cohorts
 from tests.factories import actions, users
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -52,7 +52,7 @@ def test_metrics_and_summary(spark):
         {"session_id": "z", "action_time": "2026-03-02 00:00:09", "search_keyword": "Tea"},
         {"session_id": "z", "action_time": "2026-03-02 00:00:10", "search_keyword": "tea"},
     ])
-    c = cohort_actions(acts, users(spark, [{"user_id": 1}]), [TaskFilter(1)])
+    c = Cohorts(acts, users(spark, [{"user_id": 1}]), [TaskFilter(1)])
     m = {r.session_id: r for r in sessions.session_metrics(c).collect()}
     assert (m["a"].steps, m["a"].duration_s, m["z"].duration_s) == (4, 60, 11)
     s = {r.session_id: r.search_keywords for r in sessions.session_summary(c).collect()}
