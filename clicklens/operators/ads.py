@@ -132,7 +132,11 @@ def sliding_window_totals(clicks: DataFrame, length_minutes: int = 60) -> DataFr
     ``window(ts, length, '1 minute')``; windows without clicks have no row.
     """
     minute = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / 60) * 60)
-    totals = clicks.groupBy("ad_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    return windows_of_minutes(clicks.groupBy("ad_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n")), length_minutes)
+
+
+def windows_of_minutes(totals: DataFrame, length_minutes: int = 60) -> DataFrame:
+    """The sliding windows from the clicks ``n`` of every ad and ``minute``."""
     starts = totals.select("ad_id", "n", F.explode(F.sequence(F.lit(0), F.lit(length_minutes - 1))).alias("k"),
                            "minute")
     starts = starts.select("ad_id", "n", (F.col("minute") - F.make_dt_interval(mins=F.col("k"))).alias("window_start"))

@@ -26,25 +26,39 @@ def category_clicks(cohorts: Cohorts) -> DataFrame:
     return cohorts.totals(_clicks(cohorts), ["category_id"], click_count=row_count())
 
 
-def category_funnel(cohorts: Cohorts) -> DataFrame:
-    """(task_id, category_id, click/order/pay counts) for every clicked category."""
+def _steps(cohorts: Cohorts, keys: list[str]) -> DataFrame:
+    """Clicks, orders and payments per task and ``keys``, which may name ``category_id``."""
+    pair = "array<struct<category_id:bigint,kind:string>>"
+
     def tagged(ids, kind):
-        return F.transform(ids, lambda i: F.struct(i.alias("category_id"), F.lit(kind).alias("kind")))
-
-    click = F.when(F.col("click_category_id").isNotNull(),
-                   F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit("c").alias("kind"))))
-    pairs = F.concat(F.coalesce(click, F.array().cast("array<struct<category_id:bigint,kind:string>>")),
-                     F.coalesce(tagged(id_set(F.col("order_category_ids")), "o"),
-                                F.array().cast("array<struct<category_id:bigint,kind:string>>")),
-                     F.coalesce(tagged(id_set(F.col("pay_category_ids")), "p"),
-                                F.array().cast("array<struct<category_id:bigint,kind:string>>")))
+        pairs = F.transform(ids, lambda i: F.struct(i.alias("category_id"), F.lit(kind).alias("kind")))
+        return F.coalesce(pairs, F.array().cast(pair))
+
+    clicked = F.when(F.col("click_category_id").isNotNull(), F.array("click_category_id"))
+    pairs = F.concat(tagged(clicked, "c"), tagged(id_set(F.col("order_category_ids")), "o"),
+                     tagged(id_set(F.col("pay_category_ids")), "p"))
+
     def counted(kind):
         return F.count_if(F.col("kind") == kind), F.sum
 
-    steps = cohorts.actions.select("*", F.inline(pairs))
-    counts = cohorts.totals(steps, ["category_id"], click_count=counted("c"), order_count=counted("o"),
-                            pay_count=counted("p"))
-    return counts.where(F.col("click_count") > 0)
+    return cohorts.totals(cohorts.actions.select("*", F.inline(pairs)), keys, click_count=counted("c"),
+                          order_count=counted("o"), pay_count=counted("p"))
+
+
+def category_funnel(cohorts: Cohorts) -> DataFrame:
+    """(task_id, category_id, click/order/pay counts) for every clicked category."""
+    return _steps(cohorts, ["category_id"]).where("click_count > 0")
+
+
+def category_sessions(cohorts: Cohorts) -> DataFrame:
+    """The same counts for every session and category, from which both rankings can be made."""
+    return _steps(cohorts, ["category_id", "session_id"])
+
+
+def funnel_of_sessions(per_session: DataFrame) -> DataFrame:
+    """The category funnel from ``category_sessions``."""
+    counts = [F.sum(name).alias(name) for name in ("click_count", "order_count", "pay_count")]
+    return per_session.groupBy("task_id", "category_id").agg(*counts).where("click_count > 0")
 
 
 def top_categories(funnel: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
@@ -61,7 +75,7 @@ def category_session_clicks(cohorts: Cohorts) -> DataFrame:
 
 def top_category_sessions(session_clicks: DataFrame, top: DataFrame, n: int = TOP_SESSIONS) -> DataFrame:
     """The n sessions clicking each top category most, ties to the lower session id."""
-    leaders = session_clicks.join(top.select("task_id", "category_id"), ["task_id", "category_id"], "left_semi")
+    leaders = session_clicks.where("click_count > 0").join(top.select("task_id", "category_id"), ["task_id", "category_id"], "left_semi")
     order = Window.partitionBy("task_id", "category_id").orderBy(F.col("click_count").desc(),
                                                                  F.col("session_id").asc())
     return (leaders.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)

@@ -24,11 +24,11 @@ from clicklens.operators.tasks import TaskFilter
 from clicklens.schemas import COHORT_COLUMNS
 
 _TIME_TEXT = "%Y-%m-%d %H:%M:%S"
-_EPOCH = dt.datetime(1970, 1, 1)
+_JUST_AFTER = dt.timedelta(microseconds=1)
 _FILTERS = ("array<struct<age_lo:int, age_hi:int, genders:array<string>, professionals:array<string>, "
             "cities:array<string>>>")
 _SPANS = "array<struct<task_id:int, first:int, last:int>>"
-_BLOCKS = "array<struct<start:bigint, bounds:array<bigint>>>"
+_BLOCKS = "array<struct<start:{0}, bounds:array<{0}>>>"
 _INTERNAL = ("_tasks", "_period")
 
 
@@ -84,23 +84,20 @@ def actions_in_ranges(actions: DataFrame, filters: list[TaskFilter]) -> DataFram
     return typed_actions(actions) if raw else actions
 
 
-def _micros(time: dt.datetime) -> int:
-    return (time - _EPOCH) // dt.timedelta(microseconds=1)
-
-
-def _bounds(filters: list[TaskFilter]) -> list[int]:
+def _bounds(filters: list[TaskFilter]) -> list[dt.datetime]:
     """The sorted instants at which some task's time range starts or has just ended."""
-    starts = {_micros(f.start_time) for f in filters if f.start_time is not None}
-    ends = {_micros(f.end_time) + 1 for f in filters if f.end_time is not None}
+    starts = {f.start_time for f in filters if f.start_time is not None}
+    ends = {f.end_time + _JUST_AFTER for f in filters if f.end_time is not None}
     return sorted(starts | ends)
 
 
-def _period(bounds: list[int]) -> Column:
+def _period(bounds: list[dt.datetime]) -> Column:
     """How many of ``bounds`` an action's time has reached, found by block and then within the block."""
     width = max(1, math.isqrt(len(bounds)))
-    blocks = [{"start": bounds[i], "bounds": bounds[i:i + width]} for i in range(0, len(bounds), width)]
-    table = _constant(blocks, _BLOCKS)
-    time = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), F.col("action_time"))
+    texts = [str(bound) for bound in bounds]
+    blocks = [{"start": texts[i], "bounds": texts[i:i + width]} for i in range(0, len(texts), width)]
+    table = _constant(blocks, _BLOCKS.format("string")).cast(_BLOCKS.format("timestamp_ntz"))
+    time = F.col("action_time")
     block = F.size(F.filter(table, lambda one: one["start"] <= time)) - 1
     within = F.size(F.filter(F.get(table, block)["bounds"], lambda bound: bound <= time))
     return F.when(block < 0, 0).otherwise(block * width + within)
@@ -119,8 +116,8 @@ class Cohorts:
         self.carry = carry
         self._spans = _constant(
             [{"task_id": f.task_id,
-              "first": 0 if f.start_time is None else bisect_right(bounds, _micros(f.start_time)),
-              "last": len(bounds) if f.end_time is None else bisect_right(bounds, _micros(f.end_time))}
+              "first": 0 if f.start_time is None else bisect_right(bounds, f.start_time),
+              "last": len(bounds) if f.end_time is None else bisect_right(bounds, f.end_time)}
              for f in filters], _SPANS)
         tasks = matching_tasks(filters) if user_filters else _constant(list(range(len(filters))), "array<int>")
         members = users.select("user_id", *carry, tasks.alias("_tasks")).where(F.size("_tasks") > 0)

@@ -45,19 +45,21 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
         return reports.session_aggr_stat(spark, root, task_type="session")
     cohorts = reports.task_cohorts(spark, root, filters)
     profiles = sessions.session_profiles(cohorts).persist(StorageLevel.MEMORY_AND_DISK)
+    per_session = categories.category_sessions(cohorts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stat = sessions.session_shares(profiles, key_rows=reports.task_id_rows(spark, filters))
         sample = sampling.session_sample(profiles, n, seed)
         extract = profiles.join(sample.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi") \
             .select("task_id", "session_id", "start_time", "end_time", "search_keywords")
-        top = categories.top_categories(categories.category_funnel(cohorts))
-        top_sessions = categories.top_category_sessions(categories.category_session_clicks(cohorts), top)
+        top = categories.top_categories(categories.funnel_of_sessions(per_session))
+        top_sessions = categories.top_category_sessions(per_session, top)
         saved = {"session_aggr_stat": stat.select(*SESSION_AGGR_STAT_COLUMNS), "session_random_extract": extract,
                  "session_detail": sampling.rows_of_sessions(cohorts, sample), "top10_category": top,
                  "top10_category_session": top_sessions}
         runs = TaskRuns(spark, f"{out}/session_analysis")
         runs.publish(saved, ids)
     finally:
+        per_session.unpersist()
         profiles.unpersist()
     return runs.read("session_aggr_stat", saved["session_aggr_stat"].schema, ids)
 

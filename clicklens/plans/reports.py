@@ -189,8 +189,8 @@ def category_session_clicks(spark: SparkSession, root: str, task_id: int | None
 
 
 def _top_sessions(cohorts: cohort.Cohorts) -> DataFrame:
-    top = categories.top_categories(categories.category_funnel(cohorts))
-    return categories.top_category_sessions(categories.category_session_clicks(cohorts), top)
+    per_session = categories.category_sessions(cohorts)
+    return categories.top_category_sessions(per_session, categories.top_categories(categories.funnel_of_sessions(per_session)))
 
 
 def top10_category_session(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:

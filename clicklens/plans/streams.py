@@ -1,19 +1,23 @@
 """Stream entry points: replay the stored ad-click log as a stream and return the final tables.
 
-Each call reads ``<root>/ad_click_log.parquet`` with the streaming file source,
-runs the query with ``availableNow`` (every file, then stop) under a fresh
-store and checkpoint in the shared checkpoint folder, and returns the stored
-result.  Against a live topic, use ``clicklens.sources.streams.kafka_stream``
+Each call runs its query with ``availableNow`` (every new file, then stop) under a
+fresh store and checkpoint in the shared checkpoint folder, and returns the stored
+result.  Queries on clean clicks get the log in the order of arrival, some days at a
+time, since a ban applies from the next micro-batch; each part resumes the query from
+its checkpoint.  Against a live topic, use ``clicklens.sources.streams.kafka_stream``
 with the ``start_*`` functions of ``clicklens.streaming.ad_traffic``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clicklens.operators import ads
 from clicklens.schemas import AD_CLICK_COLUMNS
 from clicklens.sources.streams import log_file_stream
+from clicklens.sources import tables
 from clicklens.sources.tables import table_path
 from clicklens.streaming import ad_traffic as at
 
@@ -29,13 +33,19 @@ def _store(spark, name, store):
 
 
 def run_ad_traffic(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
-                   store: str | None = None, max_files_per_trigger: int | None = None,
-                   zone: str = ads.DEFAULT_ZONE) -> at.AdTrafficStore:
-    """Run the full job over the stored log and return its store."""
+                   store: str | None = None, days_per_batch: int = 7, zone: str = ads.DEFAULT_ZONE,
+                   sink: type[at.AdTrafficSink] = at.AdTrafficSink) -> at.AdTrafficStore:
+    """Run the job over the stored log, one micro-batch per ``days_per_batch`` days of arrival, and return its store."""
     s = _store(spark, "ad_traffic", store)
-    q = at.start_ad_traffic(_source(spark, root, max_files_per_trigger), s, s.path("_checkpoint"),
-                            threshold, zone, trigger=ONCE)
-    at.run_to_end(q)
+    log, arrived = tables.ad_click_log(spark, root), s.path("_arrived")
+    day = F.to_date("received_at")
+    days = [row.day for row in log.select(day.alias("day")).distinct().orderBy("day").collect()]
+    while days:
+        end = days[0] + dt.timedelta(days=days_per_batch)
+        log.where((day >= F.lit(days[0])) & (day < F.lit(end))).write.mode("append").parquet(arrived)
+        at.run_to_end(at.start_ad_traffic(log_file_stream(spark, arrived), s, s.path("_checkpoint"), threshold, zone,
+                                          trigger=ONCE, sink=sink))
+        days = [later for later in days if later >= end]
     return s
 
 
@@ -69,6 +79,16 @@ def ad_click_trend_stream(spark: SparkSession, root: str, threshold: int = ads.D
     return run_ad_traffic(spark, root, threshold, store).click_trend(spark)
 
 
+def ad_click_trend_windows_stream(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
+                                  store: str | None = None) -> DataFrame:
+    """Clean clicks per ad in every 60-minute window moving on by a minute, with one micro-batch per arrival day."""
+    s = run_ad_traffic(spark, root, threshold, store, days_per_batch=1, sink=at.TrendSink)
+    minute = F.to_timestamp_ntz(F.concat("hour", "minute"), F.lit("yyyyMMddHHmm"))
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), minute)
+    totals = s.click_trend(spark).select("ad_id", F.timestamp_seconds(seconds).alias("minute"), F.col("click_count").alias("n"))
+    return ads.windows_of_minutes(totals).select("window_start", "ad_id", "click_count")
+
+
 def ad_clicks_parsed_stream(spark: SparkSession, root: str, store: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     s = _store(spark, "ad_clicks_parsed", store)

@@ -185,6 +185,22 @@ class AdTrafficSink:
                  zone: str = ads.DEFAULT_ZONE, compact_every: int = COMPACT_EVERY):
         self.store, self.threshold, self.zone, self.compact_every = store, threshold, zone, compact_every
 
+    def _clean(self, keyed: DataFrame, logs: dict, days: list, batch_id: int) -> DataFrame:
+        """Count the batch's clicks per user, record new bans, and return the clicks of users banned in no earlier batch."""
+        users = _add_to_latest(ads.user_click_counts(keyed),
+                               logs["user_click_count"].read(before=batch_id, only=days), USER_COUNT_KEYS)
+        logs["user_click_count"].write(users, batch_id)
+        banned = logs["blacklist"].read(before=batch_id).select("user_id").distinct()
+        stored_users = logs["user_click_count"].read(upto=batch_id, only=days).where(F.col("batch_id") == batch_id)
+        new_bans = (ads.blacklist(stored_users, self.threshold).join(banned, "user_id", "left_anti")
+                    .withColumn("banned_batch", F.lit(batch_id).cast("long")))
+        logs["blacklist"].write(new_bans, batch_id)
+        return ads.without_blacklisted(keyed, banned)
+
+    def _add_trend(self, clean: DataFrame, logs: dict, days: list, batch_id: int) -> None:
+        trend = _add_to_latest(ads.click_trend(clean), logs["click_trend"].read(before=batch_id, only=days), TREND_KEYS)
+        logs["click_trend"].write(trend, batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, s = batch.sparkSession, self.store
         _compact(s, spark, FOLDS, batch_id, self.compact_every)
@@ -199,23 +215,10 @@ class AdTrafficSink:
             days = _values(keyed, "date")
             trend_days = _values(keyed.select(F.substring("hour", 1, 8).alias("day")), "day")
 
-            users = _add_to_latest(ads.user_click_counts(keyed),
-                                   logs["user_click_count"].read(before=batch_id, only=days), USER_COUNT_KEYS)
-            logs["user_click_count"].write(users, batch_id)
-
-            banned = logs["blacklist"].read(before=batch_id).select("user_id").distinct()
-            stored_users = logs["user_click_count"].read(upto=batch_id, only=days) \
-                .where(F.col("batch_id") == batch_id)
-            new_bans = (ads.blacklist(stored_users, self.threshold).join(banned, "user_id", "left_anti")
-                        .withColumn("banned_batch", F.lit(batch_id).cast("long")))
-            logs["blacklist"].write(new_bans, batch_id)
-
-            clean = ads.without_blacklisted(keyed, banned)
+            clean = self._clean(keyed, logs, days, batch_id)
             stat = _add_to_latest(ads.ad_stat(clean), logs["ad_stat"].read(before=batch_id, only=days), AD_STAT_KEYS)
             logs["ad_stat"].write(stat, batch_id)
-            trend = _add_to_latest(ads.click_trend(clean), logs["click_trend"].read(before=batch_id, only=trend_days),
-                                   TREND_KEYS)
-            logs["click_trend"].write(trend, batch_id)
+            self._add_trend(clean, logs, trend_days, batch_id)
 
             touched = clean.select("date", "province").distinct()
             current = latest_totals(logs["ad_stat"].read(upto=batch_id, only=days)
@@ -227,6 +230,23 @@ class AdTrafficSink:
             batch.unpersist()
 
 
+class TrendSink(AdTrafficSink):
+    """``foreachBatch`` handler that keeps only the clean minute trend, and the counts and bans it needs."""
+
+    TABLES = ("user_click_count", "blacklist", "click_trend")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _compact(self.store, spark, self.TABLES, batch_id, self.compact_every)
+        logs = {name: self.store.log(spark, name) for name in self.TABLES}
+        keyed = ads.with_time_keys(ads.parsed_clicks(batch, dedupe=False), self.zone).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = _values(keyed, "date")
+            self._add_trend(self._clean(keyed, logs, days, batch_id), logs, days, batch_id)
+        finally:
+            keyed.unpersist()
+
+
 def default_store(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
@@ -234,10 +254,10 @@ def default_store(spark: SparkSession, name: str) -> str:
 def start_ad_traffic(stream: DataFrame, store: AdTrafficStore, checkpoint: str,
                      threshold: int = ads.DEFAULT_THRESHOLD, zone: str = ads.DEFAULT_ZONE,
                      trigger: dict | None = None,
-                     compact_every: int = COMPACT_EVERY):
-    """Start the full job; ``trigger`` defaults to a 2-second micro-batch."""
+                     compact_every: int = COMPACT_EVERY, sink: type[AdTrafficSink] = AdTrafficSink):
+    """Start the full job, or the part that ``sink`` keeps; ``trigger`` defaults to a 2-second micro-batch."""
     writer = (deduplicated(stream).writeStream
-              .foreachBatch(AdTrafficSink(store, threshold, zone, compact_every))
+              .foreachBatch(sink(store, threshold, zone, compact_every))
               .option("checkpointLocation", checkpoint)
               .queryName(f"ad_traffic_{uuid.uuid4().hex[:8]}"))
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()

@@ -170,3 +170,17 @@ def test_a_lagging_partition_and_a_late_copy_lose_and_add_nothing(spark, tmp_pat
     at.run_to_end(at.start_ad_traffic(stream, store, str(tmp_path / "checkpoint"), trigger={"availableNow": True}))
     assert sorted(r.user_id for r in store.parsed(spark).collect()) == [1, 2, 3, 4, 5]
     assert store.ad_stat(spark).agg(F.sum("click_count")).first()[0] == 5
+
+
+def test_replay_in_arrival_order_applies_bans_to_later_days(spark, tmp_path):
+    # made-up clicks: user 1 clicks ad 9 three times on the first day and once on each day after
+    first = [(0, i, dt.datetime(2026, 3, 1, 10), f"{MS + i} p c 1 9") for i in range(3)]
+    later = [(0, 10 + day, dt.datetime(2026, 3, day, 10), f"{MS + 60_000} p c {user} 9")
+             for day, user in ((2, 2), (3, 1), (4, 3))]
+    copy = [(0, 0, dt.datetime(2026, 3, 1, 10), f"{MS} p c 1 9")]
+    messages = spark.createDataFrame(later + copy + first, "topic_partition int, log_offset long, received_at timestamp_ntz, value string")
+    messages.write.parquet(str(tmp_path / "ad_click_log.parquet"))
+    windows = streams.ad_click_trend_windows_stream(spark, str(tmp_path), threshold=2)
+    found = {(r.window_start.astimezone(dt.timezone.utc).strftime("%H:%M"), r.click_count) for r in windows.collect()}
+    assert found == {("09:01", 3), ("10:01", 2)} | {
+        ((dt.datetime(2026, 3, 1, 9, 2) + dt.timedelta(minutes=i)).strftime("%H:%M"), 5) for i in range(59)}
