@@ -80,10 +80,17 @@ class TextBlock:
         return self.span_hashes(begins, ends)
 
     def span_hashes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        size = len(self.data)
-        powers, inverses = _powers(max(2 * BLOCK_BYTES, 1 << (size + 1).bit_length()))
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * powers[:size], out=sums[1:])
+        """64-bit hash of the bytes of every span."""
+        return self._run_hashes(_BYTE_VALUES[self.data], begins, ends)
+
+    def phrase_hashes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """64-bit hash of every run of words, given by word indexes, whatever white space is between them."""
+        return self._run_hashes(self.word_hashes, begins, ends)
+
+    def _run_hashes(self, values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        powers, inverses = _powers(max(2 * BLOCK_BYTES, 1 << (len(self.data) + 1).bit_length()))
+        sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * powers[: len(values)], out=sums[1:])
         return mix((sums[ends] - sums[begins]) * inverses[begins] + (ends - begins).astype(np.uint64))
 
     def first_words(self) -> np.ndarray:
