@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.text_blocks import TextBlock, mix, text_blocks
+from clicklens.llm.text_blocks import LOWER, TextBlock, mix, text_blocks
 
 #: Words in a chunk, on average.
 CHUNK_WORDS = 4
 #: Words and characters that a repeated passage has at least, with one blank between words.
 MIN_WORDS = 14
 MIN_CHARS = 80
-_GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 2**16, 256, dtype=np.uint16)
+_GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 2**16, 256, dtype=np.uint16)[LOWER]
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
