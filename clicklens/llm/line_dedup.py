@@ -46,8 +46,11 @@ class Lines:
             taken = wanted(row, every - row_lines[row])[line]
             line, hashes = line[taken], hashes[taken]
         rank = order[hashes >> np.uint64(64 - COUNT_BITS)].astype(np.uint64)
-        # a block has under 2**20 lines, ranks are under 2**12
-        place = np.argsort(line.astype(np.uint64) << np.uint64(44) | rank << np.uint64(32) | hashes >> np.uint64(32))
+        if len(breaks) < 1 << 20:
+            # ranks are under 2**12
+            place = np.argsort(line.astype(np.uint64) << np.uint64(44) | rank << np.uint64(32) | hashes >> np.uint64(32))
+        else:
+            place = np.lexsort((hashes, rank, line))
         line, hashes = line[place], hashes[place]
         fresh = np.ones(len(line), dtype=bool)
         fresh[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])

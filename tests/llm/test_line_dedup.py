@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicklens.llm import line_dedup
+from clicklens.llm.text_blocks import text_blocks
 
 
 def plain_repeats(rows):
@@ -44,3 +47,11 @@ def test_text_keeps_its_other_lines_and_columns(spark):
     kept = {r.links: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert kept == {5: "a b c d\n\nnew words here", 6: "x\ny", 7: "x", 8: None}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_a_very_long_text_stay_apart():
+    count = (1 << 20) + 50
+    text = "\n".join(f"a{n} b{n}" for n in range(count))
+    (block,) = text_blocks(pa.record_batch([pa.array([text])], ["text"]))
+    lines = line_dedup.Lines(block, np.zeros(1 << line_dedup.COUNT_BITS, dtype=np.uint16))
+    assert len(lines.sizes) == count and (lines.sizes == 2).all()
