@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Levels from the widest; a host's registered domain is its last two labels.
+#: Second-level labels under which these countries register domains, as ``bbc`` under ``co.uk``; other suffixes have one label.
+SECOND_LEVELS = {
+    "ar": "com edu gob gov net org", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov idv net org", "il": "ac co gov net org", "in": "ac co edu firm gen gov ind net org", "jp": "ac ad co ed go gr lg ne or",
+    "kr": "ac co go ne or re", "mx": "com edu gob net org", "my": "com edu gov net org", "nz": "ac co geek gen govt net org school",
+    "sg": "com edu gov net org", "tr": "com edu gov net org", "tw": "com edu gov idv net org", "uk": "ac co gov ltd me net nhs org plc",
+    "za": "ac co gov net org web",
+}
+LONG_SUFFIXES = [f"{label}.{country}" for country, labels in SECOND_LEVELS.items() for label in labels.split()]
+#: Levels from the widest; a host's registered domain is its suffix and the label before.
 LEVELS = ("everything", "suffix", "domain", "host")
 #: A host is blocked if its share of good pages is below this, ``DEVIATIONS`` standard deviations up included.
 MIN_GOOD_SHARE = 0.5
@@ -57,9 +66,9 @@ def matching_rule(rules: list[Rule]) -> Column:
 
 def _at_levels(hosts: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
-    return hosts.withColumns(
-        {"everything": F.lit(""), "suffix": F.element_at(labels, -1), "domain": F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".")}
-    )
+    last = lambda count: F.array_join(F.slice(labels, -F.least(F.size(labels), count), count), ".")
+    size = F.when(last(F.lit(2)).isin(LONG_SUFFIXES), 2).otherwise(1)
+    return hosts.withColumns({"everything": F.lit(""), "suffix": last(size), "domain": last(size + 1)})
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
