@@ -9,17 +9,16 @@ are not shuffled and a task that runs again gives the same windows.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+
+from clicklens.llm.word_encoder import ID_BYTES, json_encoder
 
 CONTEXT_SIZES = (512, 1024, 2048, 4096)
 #: Windows that end a task go down in powers of two to this size; only fewer tokens are ever padded.
@@ -28,9 +27,6 @@ LAST_SIZE = 64
 STEP_TOKENS = 32 * 4096
 #: Tokens that a task holds before it packs them.
 BUFFER_TOKENS = 1 << 21
-#: Words in each of the two generations whose ids a worker process remembers.
-CACHED_WORDS = 400_000
-ID_BYTES = 4
 
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -38,47 +34,6 @@ SCHEMA = (
 )
 
 
-class WordEncoder:
-    """Token ids of texts, each white-space-separated word encoded once.
-
-    Only for tokenizers that never join characters across white space.
-    """
-
-    def __init__(self, model: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        new = words - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((word, self.older[word]) for word in again)
-        new = list(new - again)
-        self.known.update(zip(new, self._encode(new), strict=True))
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        words = [text.split() for text in texts]
-        self._learn(set().union(*words))
-        for text, parts in zip(texts, words, strict=True):
-            # str.split() also cuts at the four separators U+001C to U+001F, the tokenizer doesn't
-            whole = any(mark in text for mark in "\x1c\x1d\x1e\x1f")
-            yield self._encode([text])[0] if whole else b"".join(map(self.known.__getitem__, parts))
-
-
-@lru_cache(maxsize=1)
-def word_encoder(model: str) -> WordEncoder:
-    """The worker process's encoder, which keeps its words from task to task."""
-    return WordEncoder(model)
-
-
 class Packer:
     """Packs pieces ``(length, doc_id, start, doc_tokens, ids)`` into windows of the given context sizes."""
 
@@ -174,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sizes: tup
     A document is its text's ids and ``end_id``; a null text is empty.  ``start`` is
     the piece's place in its document and ``offset`` its place in the window;
     ``context_size`` is the window's size and ``step_id`` groups windows of one size and
-    like attention cost.  Only the last few tokens of each task can leave a window short.
+    like attention cost.  The tokenizer must drop white space.  Only the last few tokens of each task can leave a window short.
     Rows without ``doc_id`` and repeated rows are packed like any other.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -182,13 +137,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sizes: tup
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = word_encoder(model.value), Packer(sizes, TaskContext.get().partitionId())
+        encoder, packer = json_encoder(model.value, keeps_blanks=False), Packer(sizes, TaskContext.get().partitionId())
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):
-                    packer.add(doc_id, ids + end)
+            doc_ids = batch.column("doc_id").to_pylist()
+            for row, ids, places in encoder.blocks(batch.column("text")):
+                for doc_id, begin, finish in zip(doc_ids[row:], places.tolist(), places[1:].tolist(), strict=False):
+                    packer.add(doc_id, ids[begin:finish].tobytes() + end)
                 if packer.tokens > BUFFER_TOKENS:
                     packer.pack(last=False)
                     yield packer.take()

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import decontamination, line_dedup, packing, passages, quality, secrets, simhash, text_rules, url_reputation
+from clicklens.llm import alignment, decontamination, line_dedup, packing, passages, quality, resampling, secrets, simhash, text_rules, token_files, url_reputation
 from clicklens.llm import personal_data as personal_data_spans
 from clicklens.llm.url_reputation import Rule
+from clicklens.session import checkpoint_root
 
 URL_RULES = [
     Rule("allow", "org", "/"),
@@ -129,3 +131,23 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def token_file_contents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files and say what the files hold of each document."""
+    folder = f"{checkpoint_root(spark)}/tokens-{uuid4().hex}"
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, root, "documents"), folder, tokenizer, end_id=0)
+    return token_files.with_checksums(token_files.read_token_files(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokens(_table(spark, root, "documents"), *files)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they are like the benchmark's texts."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=25, seed=7)
