@@ -9,10 +9,13 @@ that cannot reach the similarity, and the word sets of the rest are compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.text_blocks import TextBlock, mix, text_blocks
@@ -29,6 +32,33 @@ FEW_BITS = 32
 PAIRS_AT_ONCE = 1 << 18
 
 
+def _keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each set of words, whatever their order."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words))])
+    return mix(sums[first + sizes] - sums[first])
+
+
+@dataclass
+class WordSets:
+    """Sets of words, one after another: set i has ``sizes[i]`` words from place ``first[i]``."""
+
+    words: np.ndarray
+    first: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of_column(cls, column: pa.ListArray, order: np.ndarray) -> WordSets:
+        """The sets of an Arrow column, their words sorted as those of :class:`Lines` are."""
+        words, ends = column.flatten().to_numpy().view(np.uint64), np.diff(column.offsets.to_numpy())
+        rank = order[words >> np.uint64(64 - COUNT_BITS)]
+        place = np.lexsort((words >> np.uint64(32), rank, np.repeat(np.arange(len(ends)), ends)))
+        return cls(words[place], np.cumsum(ends) - ends, ends)
+
+    @property
+    def keys(self) -> np.ndarray:
+        return _keys(self.words, self.first, self.sizes)
+
+
 class Lines:
     """The lines of a block with their distinct words in ``order``, a rank per hash bucket.
 
@@ -60,8 +90,7 @@ class Lines:
         line = line[self.first]
         self.row = np.searchsorted(row_lines, line, side="right") - 1
         self.number = line - row_lines[self.row]
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.words))])
-        self.keys = mix(sums[self.first + self.sizes] - sums[self.first])
+        self.keys = _keys(self.words, self.first, self.sizes)
 
     def sketch(self, part: int) -> np.ndarray:
         """Parity, per bit, of the words that fall on it; two halves of 64 bits."""
@@ -98,11 +127,14 @@ def _slot(doc_id, line):
     return (doc_id % (1 << 24) * 1_000_003 + line) % (1 << 24)
 
 
-def _membership(lines: DataFrame) -> np.ndarray:
-    """Bitmap that holds every ``doc_id`` and ``line``; others may seem to be in it."""
-    slot = (_slot(F.col("doc_id"), F.col("line")) + (1 << 24)) % (1 << 24)
+def _is_in(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bitmap[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _membership(rows: DataFrame, slot: Column) -> np.ndarray:
+    """Bitmap of 2**24 bits that holds the ``slot`` of all rows."""
     found = (
-        lines.select(slot.alias("slot"))
+        rows.select(F.pmod(slot, F.lit(1 << 24)).alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
         .toArrow()
@@ -117,9 +149,11 @@ def _need(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def _early_words(lines: Lines, order: np.ndarray) -> pa.ListArray:
+def _early_words(lines: Lines | WordSets, order: np.ndarray, places: np.ndarray | None = None) -> pa.ListArray:
     """Meeting places of every line: a hash of each early word in the high half, the word's position in the low half.
 
+    With a bitmap of ``places``, only those in it are given.
+
     Lines that a very frequent word would gather are dealt into blocks, and each block
     meets each other block apart.
     """
@@ -134,15 +168,19 @@ def _early_words(lines: Lines, order: np.ndarray) -> pa.ListArray:
     own = (lines.keys[line[entry]] % blocks[entry].astype(np.uint64)).astype(np.int64)
     other = np.arange(len(entry)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     pair = (np.minimum(own, other) * blocks[entry] + np.maximum(own, other)).astype(np.uint64)
-    places = mix(words[entry] + pair) >> np.uint64(32) << np.uint64(32) | at[entry].astype(np.uint64)
-    counts = np.bincount(line[entry], minlength=len(early))
-    return _lists(places, np.cumsum(counts) - counts, counts)
+    found = mix(words[entry] + pair) >> np.uint64(32) << np.uint64(32) | at[entry].astype(np.uint64)
+    line = line[entry]
+    if places is not None:
+        wanted = _is_in(places, (found >> np.uint64(32)).astype(np.int64) % (1 << 24))
+        found, line = found[wanted], line[wanted]
+    counts = np.bincount(line, minlength=len(early))
+    return _lists(found, np.cumsum(counts) - counts, counts)
 
 
 def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
     """Lines and earlier ones at the same place that pass the size, position and sketch filters.
 
-    A line is done after ``enough`` pairs that look twice as close as needed, so a large
+    Without ``enough``, all such pairs of the lines that are ``open``.  Else a line is done after ``enough`` pairs that look twice as close as needed, so a large
     group of near copies does not give all its pairs; the last pair of a line that is ``done``
     says so.  ``slack`` is by how much a pair looks closer than needed.
     """
@@ -152,7 +190,7 @@ def _pairs(table: pa.Table, enough: int | None) -> Iterator[pa.RecordBatch]:
     place, size, at, low, high = (table[name].to_numpy()[order] for name in ("place", "size", "at", "low", "high"))
     first = np.searchsorted(place, place, side="left")
     found = np.zeros(len(place), dtype=np.int64)
-    later = np.arange(len(place))
+    later = np.arange(len(place)) if enough else np.flatnonzero(table["open"].to_numpy()[order])
     step = 0
     while len(later):
         step += 1
@@ -202,36 +240,48 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(alike).select("doc_id", "line").distinct()
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` of the lines of which a pair really has the similarity; reads the word sets of paired lines only.
-
-    The closest pair of each line is tried first, and the others only where that one fails.
-    """
+def _word_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``words`` of the lines in ``pairs``, and of few others."""
     ends = F.explode(F.array(F.struct("doc_id", "line"), F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line").alias("line"))))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_membership(pairs.select(ends.alias("end")).select("end.*")))
+    slot = _slot(F.col("doc_id"), F.col("line"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_membership(pairs.select(ends.alias("end")).select("end.*"), slot))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.zeros(1 << COUNT_BITS, dtype=np.uint16)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for block in text_blocks(batch):
-                def paired(row: np.ndarray, number: np.ndarray) -> np.ndarray:
-                    slot = _slot(ids[row + block.first_row], number)
-                    return (bitmap.value[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-
-                found = Lines(block, order, paired)
+                found = Lines(block, order, lambda row, number: _is_in(bitmap.value, _slot(ids[row + block.first_row], number)))
                 if len(found.first):
                     words = _lists(found.words, found.first, found.sizes)
                     place = [pa.array(ids[found.row + block.first_row]), pa.array(found.number.astype(np.int32))]
                     yield pa.record_batch([*place, words], ["doc_id", "line", "words"])
 
-    sets = docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>").checkpoint()
+    return docs.select("doc_id", "text").mapInArrow(read_sets, "doc_id bigint, line int, words array<bigint>").checkpoint()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line`` of the lines of which a pair really has the similarity.
+
+    The closest pair of each line is tried first, and the others only where that one fails.
+    """
     closest = F.max(F.struct("slack", "earlier_doc_id", "earlier_line")).alias("closest")
     first = _alike(pairs.groupBy("doc_id", "line").agg(closest).select("doc_id", "line", "closest.*"), sets).checkpoint()
     others = pairs.join(first, ["doc_id", "line"], "left_anti")
     return first.unionByName(_alike(others, sets)).checkpoint()
 
 
+def _meeting_places(sets: DataFrame, order: np.ndarray) -> np.ndarray:
+    """Bitmap of the places where the lines with the word ``sets`` meet others."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            early = _early_words(WordSets.of_column(batch.column("words"), order), order)
+            yield pa.record_batch([early.flatten()], ["early"])
+
+    return _membership(sets.select("words").mapInArrow(find, "early bigint"), F.shiftright("early", 32))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` that are like an earlier one, by ``doc_id``.
 
@@ -244,7 +294,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null")
     order = _rarity(docs)
 
-    def scan(batches: Iterator[pa.RecordBatch], full: bool = True) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch], full: bool = True, places: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64())
             for block in text_blocks(batch):
@@ -254,37 +304,48 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     "line": pa.array(lines.number.astype(np.int32)),
                     "key": pa.array(lines.keys.view(np.int64)),
                 }
-                yield pa.RecordBatch.from_pydict(
-                    place
-                    if not full
-                    else place
-                    | {
+                if full:
+                    place |= {
                         "size": pa.array(lines.sizes.astype(np.int32)),
                         "low": pa.array(lines.sketch(0).view(np.int64)),
                         "high": pa.array(lines.sketch(1).view(np.int64)),
-                        "early": _early_words(lines, order),
+                        "early": _early_words(lines, order, places and places.value),
                     }
-                )
+                found = pa.RecordBatch.from_pydict(place)
+                if places:
+                    found = found.append_column("words", _lists(lines.words, lines.first, lines.sizes))
+                    found = found.filter(pc.greater(pc.list_value_length(found.column("early")), 0))
+                yield found
 
     names = "doc_id bigint, line int, key bigint"
     texts = docs.select("doc_id", "text")
-    lines = texts.mapInArrow(scan, f"{names}, size int, low bigint, high bigint, early array<bigint>")
     place = F.struct("doc_id", "line")
-    shape = ["size", "low", "high", "early"]
-    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), *[F.first(name).alias(name) for name in shape])
-    entries = distinct.select("first.*", "size", "low", "high", F.explode("early").alias("early")).select(
-        F.shiftright("early", 32).cast("int").alias("place"),
-        F.col("early").bitwiseAND(0xFFFF_FFFF).cast("int").alias("at"),
-        *["doc_id", "line", "size", "low", "high"],
-    )
-    pairs = _candidates(entries, ENOUGH)
-    similar = _verified(docs, pairs)
+    shape = {"size": "int", "low": "bigint", "high": "bigint", "early": "array<bigint>"}
+
+    def distinct(lines: DataFrame) -> DataFrame:
+        """The first of equal lines."""
+        others = [F.first(name).alias(name) for name in lines.columns if name not in ("doc_id", "line", "key")]
+        return lines.groupBy("key").agg(F.min(place).alias("first"), *others).select("first.*", *[name for name in lines.columns[3:]])
+
+    def entries(lines: DataFrame) -> DataFrame:
+        """A row for each line and place where it meets others."""
+        return lines.withColumn("early", F.explode("early")).select(
+            F.shiftright("early", 32).cast("int").alias("place"),
+            F.col("early").bitwiseAND(0xFFFF_FFFF).cast("int").alias("at"),
+            *[name for name in lines.columns if name not in ("early", "words")],
+        )
+
+    schema = ", ".join([names, *(f"{name} {kind}" for name, kind in shape.items())])
+    pairs = _candidates(entries(distinct(texts.mapInArrow(scan, schema))), ENOUGH)
+    sets = _word_sets(docs, pairs)
+    similar = _verified(pairs, sets)
     # lines that were done early, yet none of their pairs holds: all their pairs are tried
     open_lines = pairs.where("done").select("doc_id", "line").distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
-        places = entries.join(open_lines, ["doc_id", "line"], "left_semi").select("place").distinct()
-        rest = _candidates(entries.join(places, "place", "left_semi"), None).join(open_lines, ["doc_id", "line"], "left_semi")
-        similar = similar.unionByName(_verified(docs, rest.checkpoint()))
+        places = docs.sparkSession.sparkContext.broadcast(_meeting_places(sets.join(open_lines, ["doc_id", "line"], "left_semi"), order))
+        near = distinct(texts.mapInArrow(lambda batches: scan(batches, places=places), f"{schema}, words array<bigint>")).checkpoint()
+        marked = near.join(open_lines.withColumn("open", F.lit(True)), ["doc_id", "line"], "left").withColumn("open", F.col("open").isNotNull())
+        similar = similar.unionByName(_verified(_candidates(entries(marked), None), near.select("doc_id", "line", "words")))
 
     keyed = texts.mapInArrow(lambda batches: scan(batches, full=False), names).checkpoint()
     firsts = keyed.groupBy("key").agg(F.min(place).alias("first"))

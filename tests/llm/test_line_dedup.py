@@ -55,3 +55,23 @@ def test_lines_of_a_very_long_text_stay_apart():
     (block,) = text_blocks(pa.record_batch([pa.array([text])], ["text"]))
     lines = line_dedup.Lines(block, np.zeros(1 << line_dedup.COUNT_BITS, dtype=np.uint16))
     assert len(lines.sizes) == count and (lines.sizes == 2).all()
+
+
+def test_line_behind_others_that_only_look_alike_is_found(spark, monkeypatch):
+    """Twins of a word fall on the same bit of a line's sketch, so lines that differ in twins only look alike."""
+    words = [f"w{n}" for n in range(4000)]
+    (block,) = text_blocks(pa.record_batch([pa.array([" ".join(words)])], ["text"]))
+    twins = {}
+    for word, bit in zip(words, (block.word_hashes & np.uint64(127)).tolist(), strict=True):
+        twins.setdefault(bit, []).append(word)
+    line = [found[0] for found in twins.values()][:40]
+    others = [[found[turn] for found in twins.values()][:40] for turn in range(1, 6)]
+    alike = [*line[:37], "x", "y", "z"]
+    looks = [[*line[:20], *other[20:]] for other in others]
+    rows = list(enumerate(" ".join(one) for one in [alike, *looks, line]))
+    searched = []
+    places = line_dedup._meeting_places
+    monkeypatch.setattr(line_dedup, "_meeting_places", lambda *given: searched.append(1) or places(*given))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, n) for r in found for n in r.repeated} == plain_repeats(rows) == {(6, 0)}
+    assert searched, "the line was not among those whose pairs are all tried"

@@ -139,9 +139,14 @@ def plain_sample(texts, target, percent, seed):
     return [(*row, rank.get(row[0])) for row in rows]
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 22, 10])
-def test_resampling_matches_a_full_sort(spark, monkeypatch, part_bytes):
-    monkeypatch.setattr(resampling, "PART_BYTES", part_bytes)
+def test_long_texts_are_cut_into_parts(monkeypatch):
+    monkeypatch.setattr(resampling, "PART_BYTES", 10)
+    text = "Many words, ünd  a_few more in one text " * 3
+    words, buckets = zip(*resampling._features(text.encode()), strict=True)
+    assert (sum(words), sorted(np.concatenate(buckets))) == (len(text.replace("_", " ").split()), sorted(plain_features(text)[1]))
+
+
+def test_resampling_matches_a_full_sort(spark):
     draw = random.Random(5)
     words = [f"{a}{b}" for a in ("Word", "é", "x-", "9") for b in range(30)]
     texts = [*ODD, *(" ".join(draw.choices(words, k=draw.choice([5, 19, 20, 60]))) for _ in range(500))]
