@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: Stems of words in each of the two generations whose ids a worker process remembers.
-CACHED_STEMS = 500_000
+CACHED_STEMS = 250_000
+#: New stems that go to the tokenizer together, whose answer takes far more memory than the ids.
+ENCODED_AT_ONCE = 5_000
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 MARKS = ".,;:!?#$%&*()"
 #: A letter and a mark or white space after it are never joined; İ is lower-cased to a letter with an accent.
@@ -66,7 +68,9 @@ class WordEncoder:
                 known[stem] = older[stem]
             else:
                 new.append(stem)
-        known.update((stem, pack(f"<{len(ids)}I", *ids)) for stem, ids in zip(new, self.encode_strings(new), strict=True))
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[at : at + ENCODED_AT_ONCE]
+            known.update((stem, pack(f"<{len(ids)}I", *ids)) for stem, ids in zip(part, self.encode_strings(part), strict=True))
         for at in missing:
             found[at] = known[stems[at]]
         return found

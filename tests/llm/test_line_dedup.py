@@ -68,7 +68,9 @@ def test_line_behind_others_that_only_look_alike_is_found(spark, monkeypatch):
     others = [[found[turn] for found in twins.values()][:40] for turn in range(1, 6)]
     alike = [*line[:37], "x", "y", "z"]
     looks = [[*line[:20], *other[20:]] for other in others]
-    rows = list(enumerate(" ".join(one) for one in [alike, *looks, line]))
+    # the words that all of these lines share have to be the rare ones
+    common = " ".join({word for one in [alike, *looks, line] for word in one[20:]})
+    rows = list(enumerate([*(" ".join(one) for one in [alike, *looks, line]), " ".join([common] * 50)]))
     searched = []
     places = line_dedup._meeting_places
     monkeypatch.setattr(line_dedup, "_meeting_places", lambda *given: searched.append(1) or places(*given))
