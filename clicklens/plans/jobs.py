@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.functions.buckets import SHARE_COLUMNS
 from clicklens.operators import categories, ingest, pages, products, sampling, sessions
+from clicklens.operators.tasks import TaskFilter
 from clicklens.plans import reports
 from clicklens.schemas import ACTION_COLUMNS
 from clicklens.session import checkpoint_root
@@ -38,11 +39,16 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
 
     Returns the saved ``session_aggr_stat`` rows of the tasks run.
     """
-    out = results_root(spark, out)
     filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "session", strict=True)
-    ids = [f.task_id for f in filters]
     if not filters:
         return reports.session_aggr_stat(spark, root, task_type="session")
+    return analyse_sessions(spark, root, filters, out, n, seed)
+
+
+def analyse_sessions(spark: SparkSession, root: str, filters: list[TaskFilter], out: str | None = None,
+                     n: int = sampling.DEFAULT_SAMPLE_SIZE, seed: int = reports.DEFAULT_SEED) -> DataFrame:
+    """Run the session analysis of the given tasks in one pass and save it; see :func:`session_analysis_job`."""
+    out, ids = results_root(spark, out), [f.task_id for f in filters]
     cohorts = reports.task_cohorts(spark, root, filters)
     profiles = sessions.session_profiles(cohorts).persist(StorageLevel.MEMORY_AND_DISK)
     per_session = categories.category_sessions(cohorts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -67,11 +73,16 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int | None = N
 def page_conversion_job(spark: SparkSession, root: str, task_id: int | None = None,
                         out: str | None = None) -> DataFrame:
     """Packed page conversion rates of one page task (or every valid page task), saved by task."""
-    out = results_root(spark, out)
     filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "page", need_flow=True,
                                    strict=True)
     if not filters:
         return reports.page_conversion_all_tasks(spark, root)
+    return convert_pages(spark, root, filters, out)
+
+
+def convert_pages(spark: SparkSession, root: str, filters: list[TaskFilter], out: str | None = None) -> DataFrame:
+    """Save the packed page conversion rates of the given tasks, which have page flows."""
+    out = results_root(spark, out)
     cohorts = reports.task_cohorts(spark, root, filters)
     packed = pages.packed_convert_rate(pages.split_convert_rate(
         pages.page_views(cohorts, pages.flow_steps(spark, filters))))
@@ -85,10 +96,15 @@ HOT_PRODUCT_COLUMNS = ["task_id", "area", "area_level", "product_id", "city_name
 def hot_products_job(spark: SparkSession, root: str, task_id: int | None = None,
                      out: str | None = None) -> DataFrame:
     """Top 3 products per sales area of one product task (or every valid one), saved by task."""
-    out = results_root(spark, out)
     filters = reports.task_filters(spark, root, task_id, None if task_id is not None else "product", strict=True)
     if not filters:
         return reports.hot_products_all_tasks(spark, root)
+    return rank_products(spark, root, filters, out)
+
+
+def rank_products(spark: SparkSession, root: str, filters: list[TaskFilter], out: str | None = None) -> DataFrame:
+    """Save the top 3 products per sales area of the given tasks."""
+    out = results_root(spark, out)
     prods = tables.products(spark, root)
     top = products.area_top_products(reports.area_clicks(spark, root, filters), prods)
     found = products.hot_products(top, prods).select(*HOT_PRODUCT_COLUMNS)

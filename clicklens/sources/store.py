@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
@@ -26,50 +28,74 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def finished(spark: SparkSession, root: str, prefix: str, part: str = "") -> list[int]:
-    """Numbers of the folders ``<prefix><number>`` under ``root`` (of their sub-folder ``part``) that Spark wrote to the end."""
+def finished(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` under ``root`` that Spark wrote to the end."""
     fs, folder = _fs(spark, root)
     if not fs.exists(folder):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(folder)]
     found = [name for name in names if name.startswith(prefix) and name[len(prefix):].isdigit()]
-    return [int(name[len(prefix):]) for name in found if path_exists(spark, f"{root}/{name}/{part}/_SUCCESS".replace("//_", "/_"))]
+    return [int(name[len(prefix):]) for name in found if path_exists(spark, f"{root}/{name}/_SUCCESS")]
 
 
 class TaskRuns:
     """Result tables of a job, saved run by run under ``root``.
 
-    A run writes all its tables to ``run=<n>`` and last the list of its tasks, which
-    publishes them at once.  A task's rows are those of its latest published run,
-    none included, so a re-run replaces everything and a failed one changes nothing.
+    A run writes all its tables to a folder that no other run can have,
+    ``run=<number>-<random part>``, and last the list of its tasks, which publishes them at
+    once.  A task's rows are those of its latest published run, none included, so a re-run
+    replaces everything and a failed one changes nothing.  Runs that start together may share
+    a number; each keeps its tasks, and the random part decides between them for a task of both.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
+    def published(self) -> list[str]:
+        """Names of all complete runs, in their order."""
+        fs, folder = _fs(self.spark, self.root)
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        runs = [name.removeprefix("run=") for name in names if name.startswith("run=")]
+        return sorted(run for run in runs if path_exists(self.spark, f"{self.root}/run={run}/tasks/_SUCCESS"))
+
     def publish(self, tables: dict[str, DataFrame], task_ids: list[int]) -> None:
-        run = max(finished(self.spark, self.root, "run=", "tasks"), default=0) + 1
+        earlier = self.published()
+        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
+        folder = f"{self.root}/run={number:08d}-{uuid4().hex}"
         for name, rows in tables.items():
-            rows.write.mode("overwrite").parquet(f"{self.root}/run={run}/{name}")
+            rows.write.parquet(f"{folder}/{name}")
         tasks = self.spark.createDataFrame([(task_id,) for task_id in task_ids], "task_id int")
-        tasks.write.mode("overwrite").parquet(f"{self.root}/run={run}/tasks")
+        tasks.coalesce(1).write.parquet(f"{folder}/tasks")
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        runs = finished(self.spark, self.root, "run=", "tasks")
-        full = T.StructType([*schema.fields, T.StructField("run", T.IntegerType())])
+    def _read(self, name: str, schema: T.StructType, runs: list[str]) -> DataFrame:
+        full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
         if not runs:
             return self.spark.createDataFrame([], full)
         paths = [f"{self.root}/run={run}/{name}" for run in runs]
         return self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
 
-    def read(self, name: str, schema: T.StructType, task_ids: list[int] | None = None) -> DataFrame:
-        """The current rows of one table, of all tasks or those given."""
-        latest = self._read("tasks", T.StructType([T.StructField("task_id", T.IntegerType())])).groupBy("task_id").agg(F.max("run").alias("run"))
-        rows = self._read(name, schema)
+    def _latest(self, runs: list[str], task_ids: list[int] | None = None) -> DataFrame:
+        """The run of each task that holds its rows."""
+        tasks = self._read("tasks", T.StructType([T.StructField("task_id", T.IntegerType())]), runs)
         if task_ids is not None:
-            rows = rows.where(F.col("task_id").isin(task_ids))
+            tasks = tasks.where(F.col("task_id").isin(task_ids))
+        return tasks.groupBy("task_id").agg(F.max("run").alias("run"))
+
+    def read(self, name: str, schema: T.StructType, task_ids: list[int] | None = None) -> DataFrame:
+        """The current rows of one table, of all tasks or those given; reads no run that a later one replaced wholly."""
+        latest = self._latest(self.published(), task_ids)
+        needed = sorted(row["run"] for row in latest.select("run").distinct().collect())
+        rows = self._read(name, schema, needed)
         return rows.join(latest, ["task_id", "run"], "left_semi").select(*schema.names)
 
+    def replaced(self) -> list[str]:
+        """Folders of complete runs that no task needs any more, for whoever cleans up the storage."""
+        runs = self.published()
+        needed = {row["run"] for row in self._latest(runs).select("run").distinct().collect()}
+        return [f"{self.root}/run={run}" for run in runs if run not in needed]
+
 
 class VersionedTable:
     """A table published as whole versions under ``root``."""

@@ -1,9 +1,15 @@
 """Saved job outputs: every table is written per task, and a re-run replaces only that task's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clicklens.plans import jobs, reports
+from clicklens.operators.tasks import TaskFilter
+from clicklens.plans import jobs, reports, task_runner
 from clicklens.plans.reference import reference_sql
+from clicklens.schemas import TASKS
 from clicklens.sources.store import TaskRuns
 from tests.compare import data_dir, duck, duck_rows, spark_rows
 
@@ -68,7 +74,60 @@ def test_a_run_replaces_all_rows_of_its_tasks_or_none(spark, tmp_path):
     assert rows() == set()
     runs.publish({"names": one}, [1, 2])
     # a run that stops before its tasks are listed
-    one.withColumn("name", F.lit("half")).write.parquet(f"{runs.root}/run=3/names")
+    one.withColumn("name", F.lit("half")).write.parquet(f"{runs.root}/run=00000003-stopped/names")
     assert rows() == {(1, "a"), (1, "b"), (2, "c")}
     runs.publish({"names": one.limit(0)}, [1])
     assert rows() == {(2, "c")}
+    assert [folder.rsplit("run=")[1][:8] for folder in runs.replaced()] == ["00000001"]
+
+
+def test_runs_that_start_together_both_keep_their_rows(spark, tmp_path):
+    runs = [TaskRuns(spark, str(tmp_path / "runs")) for _ in range(4)]
+    together = Barrier(len(runs))
+
+    def publish(task_id):
+        rows = spark.range(3).select(F.lit(task_id).alias("task_id"), "id")
+        listed = runs[task_id].published
+        # every run looks at what is published before any has written
+        runs[task_id].published = lambda: (listed(), together.wait(60))[0]
+        runs[task_id].publish({"ids": rows}, [task_id])
+
+    with ThreadPoolExecutor(len(runs)) as pool:
+        list(pool.map(publish, range(len(runs))))
+    saved = TaskRuns(spark, str(tmp_path / "runs")).read("ids", spark.range(1).select(F.lit(1).alias("task_id"), "id").schema)
+    assert sorted(map(tuple, saved.collect())) == [(task, n) for task in range(4) for n in range(3)]
+
+
+def waiting_tasks(spark, folder):
+    """A copy of the small tables with a few tasks made up for the test."""
+    for name in ("user_visit_action", "user_info", "city_info", "product_info"):
+        (folder / f"{name}.parquet").symlink_to(f"{ROOT}/{name}.parquet")
+    rows = [(1, "session", "new", "{}"), (2, "page", "new", '{"page_flow": [1, 2, 3]}'), (3, "product", "new", "{"),
+            (4, "product", "new", '{"start_time": "2031-01-01 00:00:00"}'), (5, "other", "new", "{}"),
+            (6, "session", "finished", "{}"), (7, "page", "new", "{}")]
+    tasks = [(n, f"task {n}", "2026-03-01 00:00:00", None, None, kind, status, param) for n, kind, status, param in rows]
+    spark.createDataFrame(tasks, TASKS).write.parquet(str(folder / "task.parquet"))
+    return str(folder)
+
+
+def test_waiting_tasks_run_and_bad_ones_fail_alone(spark, tmp_path):
+    root, out = waiting_tasks(spark, tmp_path), str(tmp_path / "out")
+    expected = [(1, "session", "finished", 1), (2, "page", "finished", 1), (3, "product", "failed", 0),
+                (4, "product", "finished", 0), (5, "other", "failed", 0), (7, "page", "failed", 0)]
+    assert sorted(map(tuple, task_runner.run_tasks(spark, root, out=out).collect())) == expected
+    assert list(map(tuple, task_runner.run_tasks(spark, root, task_id=6, out=out).collect())) == [(6, "session", "finished", 1)]
+    assert task_runner.run_tasks(spark, root, task_id=99, out=out).count() == 0
+    stat = TaskRuns(spark, f"{out}/session_analysis").read("session_aggr_stat", reports.session_aggr_stat(spark, root, 1).schema)
+    assert sorted(row.task_id for row in stat.collect()) == [1, 6]
+    status = TaskRuns(spark, f"{out}/task_status").read("task_status", spark.createDataFrame([], task_runner.STATUS).schema).collect()
+    assert {row.task_id: row.task_status for row in status} == {n: end for n, _, end, _ in expected} | {6: "finished"}
+    assert all(row.start_time <= row.finish_time for row in status)
+
+
+def test_a_task_that_breaks_does_not_stop_the_others(spark):
+    def breaks(filters):
+        if any(one.task_id == 4 for one in filters):
+            raise AnalysisException("made up for the test")
+        return spark.createDataFrame([(one.task_id,) for one in filters], "task_id int")
+
+    assert task_runner._run_together(breaks, [TaskFilter(3), TaskFilter(4), TaskFilter(5)]) == {3: 1, 5: 1}
