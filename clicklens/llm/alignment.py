@@ -31,7 +31,11 @@ from clicklens.session import checkpoint_root
 UNCUT_SPACE = f"  |{LONG_SPACE}"
 #: Linked id pairs whose counts are sent to the tasks at a time; more take another pass over the aligned texts.
 SENT_PAIRS = 1 << 22
-ROW_GROUP_BYTES = 1 << 25
+ROW_GROUP_BYTES = 1 << 24
+#: Bytes of text that are aligned together; aligning takes many times their memory.
+ALIGNED_BYTES = 1 << 21
+#: Stems whose ids each of the two encoders remembers.
+CACHED_STEMS = 120_000
 
 
 @dataclass
@@ -53,7 +57,7 @@ def byte_level_side(model: str) -> Side:
     byte_of = {chr(code): code for code in printable} | {chr(0x100 + rank): code for rank, code in enumerate(others)}
     tokenizer = Tokenizer.from_str(model)
     names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    return Side(json_encoder(model, True), pa.array([bytes(map(byte_of.__getitem__, name)) for name in names], pa.large_binary()))
+    return Side(json_encoder(model, True, CACHED_STEMS), pa.array([bytes(map(byte_of.__getitem__, name)) for name in names], pa.large_binary()))
 
 
 @lru_cache(maxsize=1)
@@ -64,7 +68,7 @@ def piece_side(model: bytes) -> Side:
         bytes([int(name[3:5], 16)]) if pieces.is_byte(at) else name.replace("\u2581", " ").encode()
         for at, name in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
     ]
-    return Side(piece_encoder(model), pa.array(tokens, pa.large_binary()))
+    return Side(piece_encoder(model, CACHED_STEMS), pa.array(tokens, pa.large_binary()))
 
 
 @dataclass
@@ -228,6 +232,9 @@ def _count_links(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
     kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # tokenizers are done with, and their memory is needed here
+        for loaded in (byte_level_side, piece_side, json_encoder, piece_encoder, _labels):
+            loaded.cache_clear()
         keys, times, best = sent.value
         for batch in batches:
             for at in range(len(batch)):
@@ -273,7 +280,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
         a, b = byte_level_side(models.value[0]), piece_side(models.value[1])
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for row, texts in text_parts(batch.column("text")):
+            for row, texts in text_parts(batch.column("text"), ALIGNED_BYTES):
                 found = _align(a, b, texts)
                 found["doc_id"] = batch.column("doc_id").slice(row, len(texts)).cast(pa.int64())
                 lists = [pa.array([found[name]], _ARROW[kind]) for name, kind in BLOCK.items() if name != "block"]

@@ -22,11 +22,11 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: Stems of words in each of the two generations whose ids a worker process remembers.
-CACHED_STEMS = 250_000
+CACHED_STEMS = 400_000
 #: New stems that go to the tokenizer together, whose answer takes far more memory than the ids.
 ENCODED_AT_ONCE = 5_000
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 
 MARKS = ".,;:!?#$%&*()"
 #: A letter and a mark or white space after it are never joined; İ is lower-cased to a letter with an accent.
@@ -48,16 +48,17 @@ class WordEncoder:
     word's first token or drops white space.  Texts that match ``long_space`` are not cut at blanks.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_blanks: bool, long_space: str = LONG_SPACE):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_blanks: bool, cached_stems: int, long_space: str = LONG_SPACE):
         self.encode_strings = encode
         self.keeps_blanks = keeps_blanks
         self.long_space = long_space
+        self.cached_stems = cached_stems
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
     def _look_up(self, stems: list[str]) -> list[bytes]:
         """Ids of each stem, new ones by the tokenizer."""
-        if len(self.known) > CACHED_STEMS:
+        if len(self.known) > self.cached_stems:
             self.known, self.older = {"": b""}, self.known
         known, older = self.known, self.older
         found = list(map(known.get, stems))
@@ -123,24 +124,24 @@ class WordEncoder:
 
     def blocks(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """First row, ids and places of a bounded number of ``texts`` at a time; a null text is empty."""
-        for row, part in text_parts(texts):
+        for row, part in text_parts(texts, BLOCK_BYTES):
             yield row, *self.encode(part)
 
 
-def text_parts(texts: pa.Array) -> Iterator[tuple[int, pa.LargeStringArray]]:
-    """``texts`` in parts of up to ``BLOCK_BYTES``, or of one longer text, with the row where each begins; nulls are empty."""
+def text_parts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, pa.LargeStringArray]]:
+    """``texts`` in parts of up to ``max_bytes``, or of one longer text, with the row where each begins; nulls are empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(texts):
         before = ends[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        end = max(row + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield row, pa.concat_arrays([texts.slice(row, end - row)])
         row = end
 
 
 @lru_cache(maxsize=2)
-def json_encoder(model: str, keeps_blanks: bool) -> WordEncoder:
+def json_encoder(model: str, keeps_blanks: bool, cached_stems: int = CACHED_STEMS) -> WordEncoder:
     """The worker process's encoder for a tokenizer in JSON, which keeps its words from task to task.
 
     Special tokens inside texts are plain text.
@@ -148,11 +149,12 @@ def json_encoder(model: str, keeps_blanks: bool) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda texts: [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], keeps_blanks)
+    encode = lambda texts: [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return WordEncoder(encode, keeps_blanks, cached_stems)
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(model: bytes) -> WordEncoder:
+def piece_encoder(model: bytes, cached_stems: int = CACHED_STEMS) -> WordEncoder:
     """The worker process's encoder for a SentencePiece model, for texts that begin with the blank that the model would add.
 
     The model's pieces must join neither two words nor a letter and a mark after it.
@@ -162,4 +164,5 @@ def piece_encoder(model: bytes) -> WordEncoder:
     if crossing := [piece for piece in map(pieces.id_to_piece, range(pieces.get_piece_size())) if joined.search(piece)]:
         raise ValueError(f"pieces go beyond words: {crossing[:5]}")
     # nothing joins a line feed, so what comes after one is encoded as inside a text
-    return WordEncoder(lambda texts: [ids[2:] for ids in pieces.encode(["\n" + text for text in texts], num_threads=1)], True, "  ")
+    encode = lambda texts: [ids[2:] for ids in pieces.encode(["\n" + text for text in texts], num_threads=1)]
+    return WordEncoder(encode, True, cached_stems, "  ")
