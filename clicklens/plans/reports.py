@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicklens.operators import ads, attribution, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions
+from clicklens.operators import ads, attribution, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions, together
 from clicklens.operators.tasks import TaskFilter, load_filters, task_params as decode_tasks
 from clicklens.sources import tables
 
@@ -97,6 +97,11 @@ def search_term_report(spark: SparkSession, root: str) -> DataFrame:
     return searches.search_terms(actions_ingest(spark, root))
 
 
+def product_also_clicked(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products most closely tied to each product by being clicked in the same sessions."""
+    return together.also_clicked(actions_ingest(spark, root), tables.products(spark, root))
+
+
 # -- sessions ---------------------------------------------------------------
 
 def session_metrics(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
