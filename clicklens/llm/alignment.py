@@ -235,6 +235,8 @@ def _count_links(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
         # tokenizers are done with, and their memory is needed here
         for loaded in (byte_level_side, piece_side, json_encoder, piece_encoder, _labels):
             loaded.cache_clear()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         keys, times, best = sent.value
         for batch in batches:
             for at in range(len(batch)):

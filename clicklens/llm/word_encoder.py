@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: Stems of words in each of the two generations whose ids a worker process remembers.
-CACHED_STEMS = 400_000
+CACHED_STEMS = 300_000
 #: New stems that go to the tokenizer together, whose answer takes far more memory than the ids.
 ENCODED_AT_ONCE = 5_000
 #: Bytes of text whose words are looked up together.
