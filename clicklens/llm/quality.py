@@ -155,17 +155,17 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel.fit(counts, sums, products)
 
 
-def with_score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good; it replaces a column of that name.
+def with_score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the probability that a text is good; it replaces a column of that name.
 
     Null and empty texts are scored by their statistics like any other text.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(column)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [model.score(statistics(block)) for block in text_blocks(batch)]
             scores = pa.array(np.concatenate(parts) if parts else [], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, column])
 
-    return docs.mapInArrow(scan, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(scan, StructType([*docs.schema.fields, StructField(column, DoubleType())]))

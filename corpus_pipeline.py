@@ -21,7 +21,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     """Drop the texts that the quality classifier, fitted to the labelled ones, rejects."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     model = quality.train(docs, labels.where(~is_held_out()))
-    return quality.with_score(docs, model).where(F.col("score") >= MIN_QUALITY).select(docs.columns)
+    scored = quality.with_score(docs, model, "__quality")
+    return scored.where(F.col("__quality") >= MIN_QUALITY).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
