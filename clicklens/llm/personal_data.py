@@ -170,7 +170,7 @@ def _confident_patterns(strings: DataFrame, texts: DataFrame) -> DataFrame:
     )
     held = edges.groupBy("form", "word").agg(F.sum("places").alias("places"), F.count("*").alias("values")).where(F.col("values") >= MIN_TRUSTED)
     words = texts.select(F.explode(F.split(F.lower("text"), BETWEEN_WORDS)).alias("word"))
-    everywhere = words.join(held.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("all_places"))
+    everywhere = words.groupBy("word").agg(F.count("*").alias("all_places"))
     leading = held.join(everywhere, "word").where(F.col("places") >= MIN_SHARE * F.col("all_places")).select("form", "word")
     edges = edges.join(leading, ["form", "word"]).select("form", "word", "value", "known").checkpoint()
     scored = edges.withColumn("trust", F.col("known").cast("double"))
