@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicklens.operators import ads, attribution, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions, together
+from clicklens.operators import ads, attribution, categories, cohort, ingest, pages, products, retention, sampling, searches, sessions, together, unpaid
 from clicklens.operators.tasks import TaskFilter, load_filters, task_params as decode_tasks
 from clicklens.sources import tables
 
@@ -102,6 +102,11 @@ def product_also_clicked(spark: SparkSession, root: str) -> DataFrame:
     return together.also_clicked(actions_ingest(spark, root), tables.products(spark, root))
 
 
+def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The products that each user ordered but has not paid for."""
+    return unpaid.unpaid_orders(actions_ingest(spark, root))
+
+
 # -- sessions ---------------------------------------------------------------
 
 def session_metrics(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ SAME_NAME = [
     "area_top3_products", "hot_products_all_tasks", "ad_clicks_parsed", "ad_click_rejects", "ad_click_time_keys",
     "ad_user_click_count", "ad_blacklist", "ad_clean_clicks", "ad_stat", "ad_province_rollup", "ad_province_top3",
     "ad_province_top3_all_days", "ad_click_trend", "ad_click_last_hour",
-    "ad_order_attribution", "product_also_clicked",
+    "ad_order_attribution", "product_also_clicked", "unpaid_orders",
 ]
 
 CASES = [(getattr(reports, n), n, {}) for n in SAME_NAME] + [
