@@ -25,6 +25,9 @@ rewrites identical rows and a restart from the checkpoint never double counts.
 Reads of the totals are pruned to the days and hours the batch touched, and
 every ``COMPACT_EVERY`` batches the committed ones are folded into a snapshot,
 so a batch reads one snapshot plus a bounded tail of recent batches.
+
+Where one table of clean clicks is wanted, ``ClickSink`` only stores each micro-batch's clicks,
+which takes one short job, and ``clean_clicks`` finds from their batch ids whom a ban covers.
 """
 
 from __future__ import annotations
@@ -230,21 +233,24 @@ class AdTrafficSink:
             batch.unpersist()
 
 
-class TrendSink(AdTrafficSink):
-    """``foreachBatch`` handler that keeps only the clean minute trend, and the counts and bans it needs."""
-
-    TABLES = ("user_click_count", "blacklist", "click_trend")
+class ClickSink(AdTrafficSink):
+    """``foreachBatch`` handler that keeps the parsed clicks of each batch, from which :func:`clean_clicks` applies the bans."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _compact(self.store, spark, self.TABLES, batch_id, self.compact_every)
-        logs = {name: self.store.log(spark, name) for name in self.TABLES}
-        keyed = ads.with_time_keys(ads.parsed_clicks(batch, dedupe=False), self.zone).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            days = _values(keyed, "date")
-            self._add_trend(self._clean(keyed, logs, days, batch_id), logs, days, batch_id)
-        finally:
-            keyed.unpersist()
+        self.store.log(batch.sparkSession, "parsed").write(ads.parsed_clicks(batch, dedupe=False), batch_id)
+
+
+def clean_clicks(store: AdTrafficStore, spark: SparkSession, threshold: int = ads.DEFAULT_THRESHOLD,
+                 zone: str = ads.DEFAULT_ZONE) -> DataFrame:
+    """The stored clicks that count: those of a banned user only up to the micro-batch that banned them."""
+    clicks = ads.with_time_keys(store.log(spark, "parsed").read(), zone)
+    heavy = ads.user_click_counts(clicks).where(F.col("click_count") > F.lit(threshold)).select(*USER_COUNT_KEYS)
+    added = clicks.join(heavy, USER_COUNT_KEYS, "left_semi").groupBy(*USER_COUNT_KEYS, "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy(*USER_COUNT_KEYS).orderBy("batch_id"))
+    bans = (added.withColumn("so_far", so_far).where(F.col("so_far") > F.lit(threshold))
+            .groupBy("user_id").agg(F.min("batch_id").alias("banned_batch")))
+    return (clicks.join(bans, "user_id", "left")
+            .where(F.col("banned_batch").isNull() | (F.col("batch_id") <= F.col("banned_batch"))))
 
 
 def default_store(spark: SparkSession, name: str) -> str:

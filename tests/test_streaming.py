@@ -184,3 +184,19 @@ def test_replay_in_arrival_order_applies_bans_to_later_days(spark, tmp_path):
     found = {(r.window_start.astimezone(dt.timezone.utc).strftime("%H:%M"), r.click_count) for r in windows.collect()}
     assert found == {("09:01", 3), ("10:01", 2)} | {
         ((dt.datetime(2026, 3, 1, 9, 2) + dt.timedelta(minutes=i)).strftime("%H:%M"), 5) for i in range(59)}
+
+
+def test_replay_of_many_days_starts_one_query_and_applies_bans(spark, tmp_path, monkeypatch):
+    # made-up clicks: user 1 passes the threshold on the second day; what comes on the third is not counted
+    messages = [(0, 10 * day + i, dt.datetime(2026, 3, day, 10), f"{MS + i} p c {user} 9")
+                for day, users in ((1, [1, 2]), (2, [1, 1]), (3, [1, 2])) for i, user in enumerate(users)]
+    spark.createDataFrame(messages, "topic_partition int, log_offset long, received_at timestamp_ntz, value string") \
+        .write.parquet(str(tmp_path / "ad_click_log.parquet"))
+    started, start = [], at.start_ad_traffic
+    monkeypatch.setattr(at, "start_ad_traffic", lambda *args, **kw: started.append(start(*args, **kw)) or started[-1])
+    store = streams.run_ad_traffic(spark, str(tmp_path), threshold=2, days_per_batch=1, sink=at.ClickSink)
+    clean = at.clean_clicks(store, spark, threshold=2)
+    assert sorted((r.user_id, r.batch_id) for r in clean.collect()) == [(1, 0), (1, 1), (1, 1), (2, 0), (2, 2)]
+    assert len(started) == 1
+    again = streams.run_ad_traffic(spark, str(tmp_path), threshold=2, store=store.root, days_per_batch=1, sink=at.ClickSink)
+    assert at.clean_clicks(again, spark, threshold=2).count() == 5
