@@ -18,6 +18,8 @@ from clicklens.schemas import COHORT_COLUMNS
 DEFAULT_SAMPLE_SIZE = 1000
 # Rows per hash bucket when locating drawn rows of a busy hour.
 DEFAULT_BUCKET_ROWS = 100_000
+# Rows per slice of a bucket: only slices with drawn rows are ranked.
+SLICE_ROWS = 500
 
 
 def hex60(digest: Column) -> Column:
@@ -89,9 +91,11 @@ def sample_actions_with_replacement(cohort: DataFrame, n: int = DEFAULT_SAMPLE_S
     """Each hour's floored quota of uniformly drawn cohort rows, with replacement.
 
     Rows of an hour are ordered by (bucket, row key), where the bucket is a
-    hash of the row key modulo ceil(rows / bucket_rows).  A draw picks an index
-    in that order; bucket sizes turn the index into (bucket, offset), so only
-    the buckets holding drawn rows are ranked, each in its own task.
+    hash of the row key modulo ceil(rows / bucket_rows).  Leading digits of the key
+    cut a bucket into slices, which keeps that order.  A draw picks an index
+    in it; slice sizes turn the index into (bucket, slice, offset), so only
+    the slices holding drawn rows are shuffled and ranked.  What is sent to all
+    tasks has a row for each task's hour or draw.
     """
     value_cols = [c for c in cohort.columns if c != "task_id"]
     rows = cohort.select("task_id", hour_start(F.col("action_time")).alias("hour"),
@@ -103,13 +107,18 @@ def sample_actions_with_replacement(cohort: DataFrame, n: int = DEFAULT_SAMPLE_S
     hours = hours.select(
         "task_id", "hour", "rows",
         F.call_function("div", F.least(F.lit(n).cast("long"), total) * F.col("rows"), total).alias("quota"),
-        (F.call_function("div", F.col("rows") - 1, F.lit(bucket_rows)) + 1).alias("buckets"))
-
-    bucketed = rows.join(hours.select("task_id", "hour", "buckets"), ["task_id", "hour"]) \
-        .withColumn("bucket", F.pmod(hex60(F.col("__key")), F.col("buckets")))
-    sizes = bucketed.groupBy("task_id", "hour", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    in_hour = Window.partitionBy("task_id", "hour").orderBy("bucket")
-    starts = sizes.select("task_id", "hour", "bucket",
+        (F.call_function("div", F.col("rows") - 1, F.lit(bucket_rows)) + 1).alias("buckets")).checkpoint()
+
+    slices = F.call_function("div", F.col("rows"), F.col("buckets") * SLICE_ROWS) + 1
+    group = ["task_id", "hour", "bucket", "slice"]
+    bucketed = (rows.join(F.broadcast(hours.select("task_id", "hour", "buckets", slices.alias("slices"))), ["task_id", "hour"])
+                .withColumn("__hash", hex60(F.col("__key")))
+                .withColumn("bucket", F.pmod("__hash", "buckets"))
+                .withColumn("slice", F.shiftright(F.shiftright("__hash", 30) * F.col("slices"), 30))
+                .drop("__hash", "buckets", "slices"))
+    sizes = bucketed.groupBy(*group).agg(F.count(F.lit(1)).alias("size"))
+    in_hour = Window.partitionBy("task_id", "hour").orderBy("bucket", "slice")
+    starts = sizes.select(*group,
                           (F.sum("size").over(in_hour) - F.col("size")).alias("pos"))
 
     hour_text = F.col("hour").cast("string")
@@ -120,24 +129,24 @@ def sample_actions_with_replacement(cohort: DataFrame, n: int = DEFAULT_SAMPLE_S
                      F.pmod(hash60(F.concat_ws("|", F.lit(str(seed)), F.col("task_id").cast("string"),
                                                F.col("__hour_text"), F.col("draw").cast("string"))),
                             F.col("rows")).alias("pos")))
-    # Locate each draw's bucket: the last bucket starting at or before its index.
-    marks = starts.select("task_id", "hour", "pos", "bucket", F.col("pos").alias("start"),
+    # Locate each draw's slice: the last one starting at or before its index.
+    marks = starts.select("task_id", "hour", "pos", "bucket", "slice", F.col("pos").alias("start"),
                           F.lit(None).cast("long").alias("draw"))
     picks = draws.select("task_id", "hour", "pos", F.lit(None).cast("long").alias("bucket"),
-                         F.lit(None).cast("long").alias("start"), "draw")
+                         F.lit(None).cast("long").alias("slice"), F.lit(None).cast("long").alias("start"), "draw")
     upto = Window.partitionBy("task_id", "hour").orderBy("pos", F.col("draw").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (marks.unionByName(picks)
                .select("task_id", "hour", "draw", "pos",
                        F.last("bucket", ignorenulls=True).over(upto).alias("bucket"),
+                       F.last("slice", ignorenulls=True).over(upto).alias("slice"),
                        F.last("start", ignorenulls=True).over(upto).alias("start"))
                .where(F.col("draw").isNotNull())
-               .select("task_id", "hour", "bucket", "draw", (F.col("pos") - F.col("start")).alias("offset")))
+               .select(*group, "draw", (F.col("pos") - F.col("start")).alias("offset"))).checkpoint()
 
-    wanted = located.select("task_id", "hour", "bucket").distinct()
-    in_bucket = Window.partitionBy("task_id", "hour", "bucket").orderBy("__key")
-    ranked = (bucketed.join(wanted, ["task_id", "hour", "bucket"], "left_semi")
-              .withColumn("offset", F.row_number().over(in_bucket) - 1))
-    return (located.join(ranked, ["task_id", "hour", "bucket", "offset"])
+    in_slice = Window.partitionBy(*group).orderBy("__key")
+    ranked = (bucketed.join(F.broadcast(located.select(*group).distinct()), group, "left_semi")
+              .withColumn("offset", F.row_number().over(in_slice) - 1))
+    return (F.broadcast(located).join(ranked, [*group, "offset"])
             .select("task_id", "hour", F.col("draw").cast("int").alias("draw"),
                     "session_id", "page_id", "action_time", "search_keyword"))

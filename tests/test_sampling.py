@@ -1,6 +1,8 @@
 """Draws with replacement: the distributed locator must pick exactly the rows a brute-force index gives."""
 
 
+import hashlib
+
 import pytest
 
 from clicklens.operators import sampling
@@ -28,3 +30,19 @@ def test_draw_counts_follow_floored_quotas(spark):
     expected = {h.hour: m * h.actions // total for h in hours if m * h.actions // total > 0}
     got = {r.hour: r["count"] for r in draws.groupBy("hour").count().collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("bucket_rows", [700, 100000])
+def test_only_slices_with_draws_are_ranked(spark, bucket_rows):
+    """An hour of many rows: the draws are those of its whole order, whatever the slices."""
+    columns = {"session_id": "cast(id as string)", "page_id": "id", "action_time": "timestamp_ntz'2026-03-01 10:00:00'", "search_keyword": "''"}
+    rows = spark.range(5000).selectExpr("1 as task_id", *[f"{value} as {name}" for name, value in columns.items()])
+    draws = sampling.sample_actions_with_replacement(rows, n=40, seed=1, bucket_rows=bucket_rows)
+    found = {r.draw: r.page_id for r in draws.collect()}
+    digest = lambda text: hashlib.md5(text.encode()).hexdigest()
+    keys = [(digest("\x01".join([str(i), str(i), "2026-03-01 10:00:00", ""])), i) for i in range(5000)]
+    order = sorted(keys, key=lambda one: (int(one[0][:15], 16) % ((5000 - 1) // bucket_rows + 1), one[0]))
+    wanted = {draw: order[int(digest(f"1|1|2026-03-01 10:00:00|{draw}")[:15], 16) % 5000][1] for draw in range(1, 41)}
+    assert found == wanted
+    plan = draws._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice" in plan and "LeftSemi" in plan
