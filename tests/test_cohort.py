@@ -72,3 +72,21 @@ def test_plan_size_does_not_grow_with_the_tasks(spark):
         plan = cohorts.totals(cohorts.actions, ["page_id"], n=cohort.row_count())._jdf.queryExecution().analyzed()
         return plan.treeString().count("\n")
     assert size(2) == size(2000)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sessions_are_counted_before_their_users_are_joined(spark):
+    cohorts = cohort.Cohorts(actions(spark, [{}]), users(spark, [{}]), [TaskFilter(1)])
+    plan = _plan(cohorts.totals(cohorts.actions, ["session_id"], n=cohort.row_count()))
+    assert "Aggregate" in plan[plan.index("Join Inner"):]
+
+
+def test_a_session_of_several_users_has_only_the_rows_of_the_tasks_own_users(spark):
+    acts = actions(spark, [{"user_id": 1}, {"user_id": 1}, {"user_id": 2}, {"user_id": 3}])
+    people = users(spark, [{"user_id": 1, "age": 20}, {"user_id": 2, "age": 40}])
+    cohorts = cohort.Cohorts(acts, people, [TaskFilter(1, age_lo=10, age_hi=30), TaskFilter(2)])
+    got = cohorts.totals(cohorts.actions, ["session_id"], n=cohort.row_count()).collect()
+    assert {(r.task_id, r.session_id): r.n for r in got} == {(1, "s1"): 2, (2, "s1"): 3}
