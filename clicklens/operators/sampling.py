@@ -20,6 +20,8 @@ DEFAULT_SAMPLE_SIZE = 1000
 DEFAULT_BUCKET_ROWS = 100_000
 # Rows per slice of a bucket: only slices with drawn rows are ranked.
 SLICE_ROWS = 500
+# Listed sessions up to which the list is sent to every task that reads actions.
+SENT_SESSIONS = 500_000
 
 
 def hex60(digest: Column) -> Column:
@@ -74,10 +76,13 @@ def session_sample(metrics: DataFrame, n: int = DEFAULT_SAMPLE_SIZE, seed: int =
 def rows_of_sessions(cohorts: Cohorts, sessions: DataFrame) -> DataFrame:
     """Cohort rows of the listed sessions, each as often as in the cohort.
 
-    Rows of other sessions are left out before the rest is copied to its tasks.
+    Rows of other sessions are left out where they are read, unless very many are listed.
     """
-    listed = cohorts.actions.join(sessions.select("session_id"), "session_id", "left_semi")
-    own = cohorts.by_task(listed).join(sessions.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
+    sessions = sessions.select("task_id", "session_id").distinct().checkpoint()
+    if sessions.count() <= SENT_SESSIONS:
+        sessions = F.broadcast(sessions)
+    listed = cohorts.actions.join(sessions, "session_id", "left_semi")
+    own = cohorts.by_task(listed).join(sessions, ["task_id", "session_id"], "left_semi")
     return own.select(*COHORT_COLUMNS)
 
 

@@ -6,9 +6,12 @@ import hashlib
 import pytest
 
 from clicklens.operators import sampling
+from clicklens.operators.cohort import Cohorts
+from clicklens.operators.tasks import TaskFilter
 from clicklens.plans import reports
 from clicklens.plans.reference import reference_sql
 from tests.compare import data_dir, duck, duck_rows, spark_rows
+from tests.factories import actions, users
 
 
 @pytest.mark.parametrize("bucket_rows", [1, 7, 100000])
@@ -46,3 +49,14 @@ def test_only_slices_with_draws_are_ranked(spark, bucket_rows):
     assert found == wanted
     plan = draws._jdf.queryExecution().optimizedPlan().toString()
     assert "slice" in plan and "LeftSemi" in plan
+
+
+@pytest.mark.parametrize("sent", [0, sampling.SENT_SESSIONS])
+def test_other_sessions_are_left_out_before_users_are_joined(spark, monkeypatch, sent):
+    monkeypatch.setattr(sampling, "SENT_SESSIONS", sent)
+    acts = actions(spark, [{"session_id": "a"}, {"session_id": "a"}, {"session_id": "b"}])
+    cohorts = Cohorts(acts, users(spark, [{}]), [TaskFilter(1), TaskFilter(2)])
+    found = sampling.rows_of_sessions(cohorts, spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "task_id int, session_id string"))
+    assert sorted((r.task_id, r.session_id) for r in found.collect()) == [(1, "a"), (1, "a"), (2, "b")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.rindex("Join LeftSemi")
