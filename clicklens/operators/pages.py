@@ -56,9 +56,7 @@ def sessions_in_order(cohorts: Cohorts, steps: DataFrame) -> DataFrame:
     reduced to its different times on flow pages before it is followed in one row.
     """
     viewed = cohorts.actions.join(steps.select("page_id"), "page_id", "left_semi")
-    times = (cohorts.totals(viewed, ["session_id", "action_time", "page_id"])
-             .groupBy("task_id", "session_id")
-             .agg(F.array_sort(F.collect_list(F.struct("action_time", "page_id"))).alias("views")))
+    times = cohorts.sequences(viewed, ["action_time", "page_id"])
     flows = (steps.groupBy("task_id").agg(F.array_sort(F.collect_list(F.struct("step", "page_id"))).alias("flow"))
              .select("task_id", F.col("flow.page_id").alias("flow")))
     start = F.struct(F.lit(0).alias("reached"), F.lit(None).cast("timestamp_ntz").alias("at"))
@@ -69,7 +67,7 @@ def sessions_in_order(cohorts: Cohorts, steps: DataFrame) -> DataFrame:
         onward = F.struct((state["reached"] + 1).alias("reached"), view["action_time"].alias("at"))
         return F.when(is_next & is_later, onward).otherwise(state)
 
-    reached = times.join(flows, "task_id").select("task_id", F.aggregate("views", start, follow)["reached"].alias("reached"))
+    reached = times.join(F.broadcast(flows), "task_id").select("task_id", F.aggregate("found", start, follow)["reached"].alias("reached"))
     return (reached.where("reached > 0").select("task_id", F.explode(F.sequence(F.lit(1), "reached")).alias("step"))
             .groupBy("task_id", "step").agg(F.count(F.lit(1)).alias("sessions")))
 

@@ -39,3 +39,17 @@ def test_sessions_reach_flow_pages_only_in_order_and_later(spark):
     assert {(r.step, r.sessions) for r in reached.collect()} == {(1, 5), (2, 3), (3, 1)}
     funnel = pages.session_funnel(pages.split_convert_rate(pages.page_views(cohorts, steps)), reached).orderBy("step")
     assert [(r.step, r.from_sessions, r.to_sessions, r.session_rate) for r in funnel.collect()] == [(1, 5, 3, 0.6), (2, 3, 1, 0.33333)]
+
+
+def test_a_flow_is_followed_in_each_tasks_own_part_of_a_session(spark):
+    views = [(1, 1, "10:00:00"), (2, 2, "10:00:01"), (1, 3, "10:00:02"), (1, 2, "11:00:00"), (1, 3, "11:00:01")]
+    acts = actions(spark, [{"user_id": user, "page_id": page, "action_time": f"2026-03-01 {time}"} for user, page, time in views])
+    people = users(spark, [{"user_id": 1, "age": 20}, {"user_id": 2, "age": 40}])
+    flow = (1, 2, 3)
+    filters = [TaskFilter(1, page_flow=flow, end_time=dt.datetime(2026, 3, 1, 10, 30)),
+               TaskFilter(2, page_flow=flow, age_lo=10, age_hi=30, end_time=dt.datetime(2026, 3, 1, 10, 30)),
+               TaskFilter(3, page_flow=flow, age_lo=10, age_hi=30)]
+    reached = pages.sessions_in_order(Cohorts(acts, people, filters), pages.flow_steps(spark, filters))
+    plan = reached._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.task_id, r.step) for r in reached.collect()} == {(1, 1), (1, 2), (1, 3), (2, 1), (3, 1), (3, 2), (3, 3)}
+    assert "Generate" not in plan[plan.index("collect_set"):], "views are gathered before they are copied to tasks"
