@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from clicklens import schemas
 from clicklens.operators import cohort
 from clicklens.operators.tasks import TaskFilter
 from tests.factories import actions, users
@@ -90,3 +93,20 @@ def test_a_session_of_several_users_has_only_the_rows_of_the_tasks_own_users(spa
     cohorts = cohort.Cohorts(acts, people, [TaskFilter(1, age_lo=10, age_hi=30), TaskFilter(2)])
     got = cohorts.totals(cohorts.actions, ["session_id"], n=cohort.row_count()).collect()
     assert {(r.task_id, r.session_id): r.n for r in got} == {(1, "s1"): 2, (2, "s1"): 3}
+
+
+def test_gathered_rows_are_shuffled_once_for_all_tasks(spark):
+    acts = actions(spark, [{"user_id": 1, "page_id": 5}] * 2 + [{"user_id": 2, "page_id": 5}, {"user_id": 2, "page_id": 6}])
+    people = users(spark, [{"user_id": 1, "age": 20}, {"user_id": 2, "age": 40}])
+    cohorts = cohort.Cohorts(acts, people, [TaskFilter(1, age_lo=10, age_hi=30), TaskFilter(2)])
+    found = cohorts.gathered(cohorts.by_period(cohorts.actions, ["page_id"], F.count(F.lit(1)).alias("n")), ["page_id"])
+    assert {(r.task_id, r.page_id): sum(part.n for part in r.parts) for r in found.collect()} == {(1, 5): 2, (2, 5): 3, (2, 6): 1}
+
+
+def test_area_clicks_are_copied_to_tasks_after_the_last_grouping(spark, tmp_path):
+    from clicklens.plans import reports
+    cities = spark.createDataFrame([(1, "B", "north")], schemas.CITIES)
+    for name, rows in {"user_visit_action": actions(spark, [{}]), "user_info": users(spark, [{}]), "city_info": cities}.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    plan = _plan(reports.area_clicks(spark, str(tmp_path), [TaskFilter(1), TaskFilter(2)]))
+    assert "Aggregate" not in plan[:plan.index("Generate")]
