@@ -51,6 +51,18 @@ def test_words_give_the_ids_of_whole_texts(monkeypatch, name, keeps_blanks):
     assert got == [one.ids for one in tokenizer(name).encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
+def test_a_bounded_number_of_words_are_strings_at_a_time(monkeypatch):
+    monkeypatch.setattr(word_encoder, "WORDS_AT_ONCE", 100)
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = word_encoder.json_encoder(file.read(), True, 1000)
+    sizes, cut_words = [], encoder.cut_words
+    monkeypatch.setattr(encoder, "cut_words", lambda words: sizes.append(len(words)) or cut_words(words))
+    text = " ".join(f"word{n}, next" for n in range(950))
+    [(_, ids, _)] = encoder.blocks(pa.array([text]))
+    assert ids.tolist() == tokenizer("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 951 and max(sizes) == 100
+
+
 def test_token_files_give_back_every_document(spark, tmp_path):
     texts = odd_texts(50)
     docs = frame(spark, texts)
