@@ -26,8 +26,8 @@ def category_clicks(cohorts: Cohorts) -> DataFrame:
     return cohorts.totals(_clicks(cohorts), ["category_id"], click_count=row_count())
 
 
-def _steps(cohorts: Cohorts, keys: list[str]) -> DataFrame:
-    """Clicks, orders and payments per task and ``keys``, which may name ``category_id``."""
+def category_funnel(cohorts: Cohorts) -> DataFrame:
+    """(task_id, category_id, click/order/pay counts) for every clicked category."""
     pair = "array<struct<category_id:bigint,kind:string>>"
 
     def tagged(ids, kind):
@@ -41,24 +41,9 @@ def _steps(cohorts: Cohorts, keys: list[str]) -> DataFrame:
     def counted(kind):
         return F.count_if(F.col("kind") == kind), F.sum
 
-    return cohorts.totals(cohorts.actions.select("*", F.inline(pairs)), keys, click_count=counted("c"),
-                          order_count=counted("o"), pay_count=counted("p"))
-
-
-def category_funnel(cohorts: Cohorts) -> DataFrame:
-    """(task_id, category_id, click/order/pay counts) for every clicked category."""
-    return _steps(cohorts, ["category_id"]).where("click_count > 0")
-
-
-def category_sessions(cohorts: Cohorts) -> DataFrame:
-    """The same counts for every session and category, from which both rankings can be made."""
-    return _steps(cohorts, ["category_id", "session_id"])
-
-
-def funnel_of_sessions(per_session: DataFrame) -> DataFrame:
-    """The category funnel from ``category_sessions``."""
-    counts = [F.sum(name).alias(name) for name in ("click_count", "order_count", "pay_count")]
-    return per_session.groupBy("task_id", "category_id").agg(*counts).where("click_count > 0")
+    found = cohorts.totals(cohorts.actions.select("*", F.inline(pairs)), ["category_id"], click_count=counted("c"),
+                           order_count=counted("o"), pay_count=counted("p"))
+    return found.where("click_count > 0")
 
 
 def top_categories(funnel: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
@@ -69,13 +54,20 @@ def top_categories(funnel: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
             .select("task_id", "rank", "category_id", "click_count", "order_count", "pay_count"))
 
 
-def category_session_clicks(cohorts: Cohorts) -> DataFrame:
-    return cohorts.totals(_clicks(cohorts), ["category_id", "session_id"], click_count=row_count())
+def category_session_clicks(cohorts: Cohorts, top: DataFrame | None = None) -> DataFrame:
+    """Clicks per task, category and session, of all categories or those that lead in some task.
+
+    Clicks on other categories are left out where they are read, so ``top`` should be stored.
+    """
+    clicks = _clicks(cohorts)
+    if top is not None:
+        clicks = clicks.join(F.broadcast(top.select("category_id").distinct()), "category_id", "left_semi")
+    return cohorts.totals(clicks, ["category_id", "session_id"], click_count=row_count())
 
 
 def top_category_sessions(session_clicks: DataFrame, top: DataFrame, n: int = TOP_SESSIONS) -> DataFrame:
     """The n sessions clicking each top category most, ties to the lower session id."""
-    leaders = session_clicks.where("click_count > 0").join(top.select("task_id", "category_id"), ["task_id", "category_id"], "left_semi")
+    leaders = session_clicks.join(top.select("task_id", "category_id"), ["task_id", "category_id"], "left_semi")
     order = Window.partitionBy("task_id", "category_id").orderBy(F.col("click_count").desc(),
                                                                  F.col("session_id").asc())
     return (leaders.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)

@@ -35,6 +35,13 @@ def test_top_sessions_per_category(spark):
     assert got == [(1, "a", 2), (2, "c", 2), (3, "b", 1)]
 
 
+def test_only_sessions_of_leading_categories_are_counted(spark):
+    c = _cohort(spark, [{"session_id": s, "click_category_id": n} for s, n in [("a", 1), ("a", 1), ("b", 1), ("a", 2), ("b", None)]])
+    top = categories.top_categories(categories.category_funnel(c), 1)
+    got = {(r.category_id, r.session_id): r.click_count for r in categories.category_session_clicks(c, top).collect()}
+    assert got == {(1, "a"): 2, (1, "b"): 1}
+
+
 def _views(spark, flow, counts):
     steps = pages.flow_steps(spark, [TaskFilter(1, page_flow=tuple(flow))])
     rows = [{"page_id": p} for p, n in counts.items() for _ in range(n)]
